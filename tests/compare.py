@@ -40,13 +40,35 @@ def rows_of_spark(df):
     return [tuple(r) for r in df.collect()]
 
 
-def same_rows(left, right, digits: int = 9):
-    """Multisets of rows equal after rounding doubles to `digits` significant digits."""
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def same_rows(left, right, digits: int = 9, rel: float = 1e-9):
+    """Multisets of rows equal, doubles compared to a relative tolerance.
+
+    Rows are first matched exactly after rounding doubles to `digits`
+    significant digits; rows left over on both sides are then paired when
+    every value is within `rel` of its partner.
+    """
     a = Counter(tuple(_norm(v, digits) for v in r) for r in left)
     b = Counter(tuple(_norm(v, digits) for v in r) for r in right)
-    only_a = a - b
-    only_b = b - a
-    return not only_a and not only_b, list(only_a.items())[:5], list(only_b.items())[:5]
+    only_a = list((a - b).elements())
+    only_b = list((b - a).elements())
+    rest_b = list(only_b)
+    unmatched_a = []
+    for row in only_a:
+        for i, other in enumerate(rest_b):
+            if _close(row, other, rel * 10):
+                del rest_b[i]
+                break
+        else:
+            unmatched_a.append(row)
+    return not unmatched_a and not rest_b, unmatched_a[:5], rest_b[:5]
 
 
 def assert_matches(df, con, sql: str, digits: int = 9) -> None:

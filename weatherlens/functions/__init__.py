@@ -105,3 +105,35 @@ def days_in_year(year: Column | str) -> Column:
     y = _col(year)
     leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
     return F.when(leap, F.lit(366)).otherwise(F.lit(365))
+
+
+# Fixed-point arithmetic for measures. Readings carry a few decimals, so sums
+# and means are taken exactly in millionths, with one rounding at the end;
+# a group holding any value that is not such a short decimal (more decimals,
+# NaN, infinity or a huge magnitude) falls back to plain floating point.
+SCALE = 1_000_000
+_MAX_EXACT = 1e6
+
+
+def fixed_point(c: Column | str) -> Column:
+    """The value in millionths as a long, or null when it is not a short finite decimal."""
+    x = _col(c)
+    scaled = x * F.lit(float(SCALE))
+    r = F.round(scaled)
+    ok = is_finite(x) & (F.abs(x) < _MAX_EXACT) & (F.abs(scaled - r) < 1e-3)
+    return F.when(ok, r.cast("long"))
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Aggregate: sum of non-null values, exact for short decimals."""
+    x = _col(c)
+    q = fixed_point(x)
+    return F.when(F.count(x) == F.count(q), F.sum(q) / F.lit(float(SCALE))).otherwise(F.sum(x))
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Aggregate: mean of non-null values, exact before its one final rounding for short decimals."""
+    x = _col(c)
+    q = fixed_point(x)
+    exact = F.count(x) == F.count(q)
+    return F.when(exact, F.try_divide(F.sum(q).cast("double"), F.count(x) * F.lit(float(SCALE)))).otherwise(F.avg(x))

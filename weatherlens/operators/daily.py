@@ -6,8 +6,8 @@ count each time. Both kinds are computed in one pass over the readings:
 
 1. A broadcast list of multi-file cities flags each reading.
 2. Stage one groups by (city, day, merge key), where the merge key is the
-   timestamp text for multi-file cities and null otherwise. It keeps sums,
-   counts and maxima per measure, so single-file readings collapse to one
+   timestamp text for multi-file cities and null otherwise. It keeps sums
+   (exact, in millionths, for short decimals), counts and maxima per measure, so single-file readings collapse to one
    row per city-day before the shuffle (partial aggregation), and multi-file
    readings collapse to one row per timestamp.
 3. Stage two groups by (city, day). For single-file cities the sums and
@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherlens.functions import season_of
+from weatherlens.functions import SCALE, fixed_point, season_of
 from weatherlens.operators.clean import clean_mapping, drop_pressure, fill_missing, with_calendar, with_city
 from weatherlens.operators.reconcile import multi_file_cities
 from weatherlens.plans import guarded_broadcast
@@ -83,13 +83,18 @@ def daily_rollup(
             rad = F.radians(name)
             first += [F.sum(F.sin(rad)).alias(f"ss_{name}"), F.sum(F.cos(rad)).alias(f"sc_{name}")]
         else:
-            first.append(F.sum(name).alias(f"s_{name}"))
+            first += [
+                F.sum(fixed_point(name)).alias(f"sq_{name}"),
+                F.count(fixed_point(name)).alias(f"cq_{name}"),
+                F.sum(name).alias(f"sd_{name}"),
+            ]
         first.append(F.count(name).alias(f"c_{name}"))
         if how == "max":
             first.append(F.max(name).alias(f"x_{name}"))
     stage1 = flagged.groupBy("city", "day", "is_multi", merge_key).agg(*first)
 
     multi_row = F.col("is_multi")
+    scale = F.lit(float(SCALE))
     second = []
     for name, how in reducers:
         c = F.col(f"c_{name}")
@@ -103,16 +108,19 @@ def daily_rollup(
                 _circular(F.try_divide(F.sum(num_sin), F.sum(den)), F.try_divide(F.sum(num_cos), F.sum(den))).alias(name)
             )
             continue
-        s = F.col(f"s_{name}")
-        stamp = F.try_divide(s, c)
+        # Values in millionths: exact sums where every reading is a short decimal.
+        exact = c == F.col(f"cq_{name}")
+        sq, sd = F.col(f"sq_{name}").cast("double"), F.col(f"sd_{name}")
+        group_total = F.when(exact, sq).otherwise(sd * scale)
+        stamp = F.try_divide(group_total, c)
+        num = F.when(multi_row, stamp).otherwise(group_total)
         if how == "mean":
-            num = F.when(multi_row, stamp).otherwise(s)
             den = F.when(multi_row, (c > 0).cast("long")).otherwise(c)
-            second.append(F.try_divide(F.sum(num), F.sum(den)).alias(name))
+            second.append(F.try_divide(F.sum(num), F.sum(den) * scale).alias(name))
         elif how == "sum":
-            second.append(F.sum(F.when(multi_row, stamp).otherwise(s)).alias(name))
+            second.append((F.sum(num) / scale).alias(name))
         else:
-            second.append(F.max(F.when(multi_row, stamp).otherwise(F.col(f"x_{name}"))).alias(name))
+            second.append(F.max(F.when(multi_row, stamp / scale).otherwise(F.col(f"x_{name}"))).alias(name))
     daily = stage1.groupBy("city", "day").agg(*second)
     return daily.select(
         "city",
@@ -192,18 +200,28 @@ def order_daily(daily: DataFrame) -> DataFrame:
     return daily.orderBy("date", "city")
 
 
-def city_days(readings: DataFrame, mapping: DataFrame, *, keys: tuple[str, ...] = ("state",)) -> DataFrame:
-    """Daily rows with a date, kept once per (state, city, date).
+def city_days(
+    readings: DataFrame,
+    mapping: DataFrame,
+    *,
+    keys: tuple[str, ...] = ("state",),
+    include_null_dates: bool = False,
+) -> DataFrame:
+    """Daily rows kept once per (state, city, date), by default only those with a date.
 
     Repeated list rows of one city and state only repeat identical measures,
     so instead of removing duplicates from the daily table (a shuffle of every
     city-day), the city list is reduced to its distinct (city, state) pairs
     before the join. `keys` may add 'region' to keep one row per
-    (region, state, city, date) instead.
+    (region, state, city, date) instead. Rows carry their season.
     """
-    daily = daily_measures(readings).where(F.col("date").isNotNull())
+    daily = daily_measures(readings)
+    if not include_null_dates:
+        daily = daily.where(F.col("date").isNotNull())
     geo = clean_mapping(mapping).where(F.col("city").isNotNull()).select("city", *keys).distinct()
-    return daily.join(guarded_broadcast(geo), "city", "left").select("state", *[k for k in keys if k != "state"], *daily.columns)
+    joined = daily.join(guarded_broadcast(geo), "city", "left")
+    extra = [k for k in keys if k != "state"]
+    return joined.select("state", *extra, *daily.columns).withColumn("season", season_of("month"))
 
 
 def city_days_any_state(readings: DataFrame) -> DataFrame:

@@ -54,24 +54,51 @@ def _circ(sin_expr: str, cos_expr: str) -> str:
     )
 
 
+def fixed_point_sql(x: str) -> str:
+    """DuckDB expression: the value in millionths when it is a short finite decimal, else null."""
+    return (
+        f"CASE WHEN isfinite({x}) AND abs({x}) < 1e6 AND abs({x} * 1e6 - round({x} * 1e6)) < 1e-3 "
+        f"THEN round({x} * 1e6) END"
+    )
+
+
+def exact_sum_sql(x: str) -> str:
+    """DuckDB aggregate: sum, exact for short decimals."""
+    q = fixed_point_sql(x)
+    return f"(CASE WHEN count({x}) = count({q}) THEN sum({q}) / 1e6 ELSE sum({x}) END)"
+
+
+def exact_avg_sql(x: str) -> str:
+    """DuckDB aggregate: mean, exact before its final rounding for short decimals."""
+    q = fixed_point_sql(x)
+    return f"(CASE WHEN count({x}) = count({q}) THEN sum({q}) / (count({x}) * 1e6) ELSE avg({x}) END)"
+
+
 def _daily_sql(offset_minutes: int = 0, depth: str = "sum", circular: bool = False, unique: bool = False) -> str:
-    merge_cols = []
+    # Hourly values: in millionths (exact for short decimals) except circular directions,
+    # which stay in degrees, and `gmax`, the gust value the daily peak is taken over.
+    merge_cols, single_cols = [], []
     for m in _ORDER:
         if circular and m in _DIRS:
             merge_cols.append(f"{_circ(f'avg(sin(radians({m})))', f'avg(cos(radians({m})))')} AS {m}")
+            single_cols.append(m)
         else:
-            merge_cols.append(f"avg({m}) AS {m}")
+            q = fixed_point_sql(m)
+            merge_cols.append(f"CASE WHEN count({m}) = count({q}) THEN sum({q}) / count({m}) ELSE sum({m}) * 1e6 / count({m}) END AS {m}")
+            single_cols.append(f"coalesce({q}, {m} * 1e6) AS {m}")
+    merge_cols.append("wind_gusts_10m / 1e6 AS gmax")
+    single_cols.append("wind_gusts_10m / 1e6 AS gmax")
     day_cols = []
     for m in _ORDER:
         if circular and m in _DIRS:
             day_cols.append(f"{_circ(f'avg(sin(radians({m})))', f'avg(cos(radians({m})))')} AS {m}")
         elif m in _MEANS or m in _DIRS or (m == "snow_depth" and depth == "mean"):
-            day_cols.append(f"avg({m}) AS {m}")
+            day_cols.append(f"sum({m}) / (count({m}) * 1e6) AS {m}")
         elif m in _SUMS:
-            day_cols.append(f"sum({m}) AS {m}")
+            day_cols.append(f"sum({m}) / 1e6 AS {m}")
         else:
-            day_cols.append(f"max({m}) AS {m}")
-    cols = ", ".join(_ORDER)
+            day_cols.append(f"max(gmax) AS {m}")
+    cols = ", ".join(_ORDER) + ", gmax"
     shift = f" + INTERVAL {offset_minutes} MINUTE" if offset_minutes else ""
     if unique:
         geo_src = """(SELECT city, state, latitude, longitude, region FROM (
@@ -86,14 +113,19 @@ def _daily_sql(offset_minutes: int = 0, depth: str = "sum", circular: bool = Fal
   FROM readings WHERE file_only IS NOT NULL
 ),
 prof AS (SELECT city, count(DISTINCT file_only) AS n_files FROM obs GROUP BY city),
-merged AS (
-  SELECT city, date, {", ".join(merge_cols)}
+merged0 AS (
+  SELECT city, date, {", ".join(merge_cols[:-1])}
   FROM obs WHERE city IN (SELECT city FROM prof WHERE n_files > 1) GROUP BY city, date
 ),
+merged AS (SELECT *, {merge_cols[-1]} FROM merged0),
+single AS (
+  SELECT city, date, {", ".join(single_cols[:-1])}, wind_gusts_10m AS gmax
+  FROM obs WHERE city IN (SELECT city FROM prof WHERE n_files = 1)
+),
 hourly AS (
   SELECT city, date, {cols} FROM merged
   UNION ALL
-  SELECT city, date, {cols} FROM obs WHERE city IN (SELECT city FROM prof WHERE n_files = 1)
+  SELECT city, date, {cols} FROM single
 ),
 stamped AS (SELECT *, CAST(({INSTANT_SQL}){shift} AS DATE) AS day FROM hourly),
 daily AS (
@@ -132,3 +164,16 @@ CITY_DAYS_SQL = """,
 city_days AS (
   SELECT DISTINCT ON (state, city, date) * FROM daily_weather WHERE date IS NOT NULL
 )"""
+
+# Complete queries returning the daily table and its variants.
+BUILD_DAILY_WEATHER_SQL = DAILY_WEATHER_SQL + "\nSELECT * FROM daily_weather"
+LOCAL_DAYS_DAILY_WEATHER_SQL = DAILY_WEATHER_LOCAL_DAYS_SQL + "\nSELECT * FROM daily_weather"
+DEPTH_AS_LEVEL_DAILY_WEATHER_SQL = DAILY_WEATHER_DEPTH_AS_LEVEL_SQL + "\nSELECT * FROM daily_weather"
+CIRCULAR_WIND_DAILY_WEATHER_SQL = DAILY_WEATHER_CIRCULAR_WIND_SQL + "\nSELECT * FROM daily_weather"
+UNIQUE_MAPPING_DAILY_WEATHER_SQL = DAILY_WEATHER_UNIQUE_MAPPING_SQL + "\nSELECT * FROM daily_weather"
+
+# The cleaned city list.
+CLEAN_CITY_MAPPING_SQL = f"""SELECT {city_key_sql("city")} AS city, {initcap_sql("state")} AS state,
+  TRY_CAST(trim(latitude) AS DOUBLE) AS latitude, TRY_CAST(trim(longitude) AS DOUBLE) AS longitude,
+  {initcap_sql("region")} AS region
+FROM city_mapping"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherlens.functions import city_from_path, zero_if_missing
+from weatherlens.operators.daily_sql import CITY_FROM_PATH_SQL
 from weatherlens.schema import DAILY_MEASURES
 
 
@@ -66,3 +67,21 @@ def merged_hourly_readings(readings: DataFrame) -> DataFrame:
             F.min("file_only").alias("file_only"),
         )
     )
+
+
+# Reference SQL for DuckDB over `readings`.
+
+CITY_FILE_PROFILE_SQL = f"""SELECT city, n_files, n_rows,
+  CASE WHEN n_files > 1 THEN 'multi' WHEN n_files = 1 THEN 'single' ELSE 'none' END AS kind
+FROM (SELECT {CITY_FROM_PATH_SQL} AS city, count(DISTINCT file_only) AS n_files, count(*) AS n_rows
+      FROM readings GROUP BY 1)"""
+
+MERGED_HOURLY_READINGS_SQL = f"""WITH obs AS (
+  SELECT * REPLACE (CASE WHEN snow_depth IS NULL OR isnan(snow_depth) THEN 0.0 ELSE snow_depth END AS snow_depth),
+    {CITY_FROM_PATH_SQL} AS city FROM readings WHERE file_only IS NOT NULL),
+prof AS (SELECT city FROM obs GROUP BY city HAVING count(DISTINCT file_only) > 1)
+SELECT city, date, count(*) AS n_rows, avg(temperature_2m), avg(relative_humidity_2m), avg(dew_point_2m),
+  avg(apparent_temperature), avg(precipitation), avg(rain), avg(snowfall), avg(snow_depth), avg(cloud_cover),
+  avg(cloud_cover_low), avg(cloud_cover_mid), avg(cloud_cover_high), avg(wind_speed_10m), avg(wind_speed_100m),
+  avg(wind_direction_10m), avg(wind_direction_100m), avg(wind_gusts_10m), min(file_only)
+FROM obs WHERE city IN (SELECT city FROM prof) GROUP BY city, date"""
