@@ -260,3 +260,10 @@ def approx_top_cities_by_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def wind_rose(spark: SparkSession, root: str) -> DataFrame:
     return quality.wind_rose(readings_of(spark, root))
+
+
+def ingest_city_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Typed readings from the raw CSV lines stored in `csv_lines.parquet`."""
+    from weatherlens.sources.csv_ingest import ingest_lines
+
+    return ingest_lines(spark.read.parquet(f"{root}/csv_lines.parquet"))

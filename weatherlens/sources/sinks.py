@@ -46,7 +46,10 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     """
     if "." in name:
         db = name.split(".", 1)[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+        if not spark.catalog.databaseExists(db):
+            from weatherlens.plans import shared_dir
+
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{shared_dir(spark)}/warehouse/{db}.db'")
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
     else:
