@@ -480,3 +480,20 @@ def approx_temperature_quantiles(days: DataFrame, accuracy: int = 10000) -> Data
     q = F.percentile_approx(t, [0.05, 0.5, 0.95], accuracy)
     out = days.where(is_number(t)).groupBy("state").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return out.select("state", "n", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95"))
+
+
+
+# Reference SQL for DuckDB: each city's five closest yearly temperature cycles, comparing every pair.
+SIMILAR_CLIMATE_CITIES_SQL = CITY_CLIMATE_NORMALS_SQL.replace(
+    "SELECT a.state, a.city, a.month, a.n_years, a.mean_temp, a.mean_humidity, b.mean_monthly_precipitation\nFROM a JOIN b",
+    """, n AS (SELECT a.state, a.city, a.month, a.mean_temp FROM a),
+v AS (SELECT state, city, list(mean_temp ORDER BY month) AS vec FROM n WHERE mean_temp IS NOT NULL
+      GROUP BY state, city HAVING count(*) = 12),
+d AS (SELECT x.state, x.city, y.state AS other_state, y.city AS other_city, list_distance(x.vec, y.vec) AS distance
+      FROM v x JOIN v y ON NOT (x.state IS NOT DISTINCT FROM y.state AND x.city = y.city))
+SELECT state, city, rank, other_state, other_city, distance FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY state, city ORDER BY distance, other_state ASC NULLS FIRST, other_city) AS INTEGER) AS rank
+  FROM d) WHERE rank <= 5
+-- unused: FROM a JOIN b""",
+    1,
+)

@@ -267,3 +267,15 @@ def ingest_city_csv(spark: SparkSession, root: str) -> DataFrame:
     from weatherlens.sources.csv_ingest import ingest_lines
 
     return ingest_lines(spark.read.parquet(f"{root}/csv_lines.parquet"))
+
+
+def nearby_city_pairs(spark: SparkSession, root: str) -> DataFrame:
+    from weatherlens.operators import spatial
+
+    return spatial.nearby_city_pairs(mapping_of(spark, root))
+
+
+def similar_climate_cities(spark: SparkSession, root: str) -> DataFrame:
+    from weatherlens.operators import spatial
+
+    return spatial.similar_climate_cities(kpi.city_climate_normals(_days(spark, root)))
