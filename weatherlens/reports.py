@@ -279,3 +279,33 @@ def similar_climate_cities(spark: SparkSession, root: str) -> DataFrame:
     from weatherlens.operators import spatial
 
     return spatial.similar_climate_cities(kpi.city_climate_normals(_days(spark, root)))
+
+
+def climate_zone_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from weatherlens.operators import models
+
+    return models.climate_zone_clusters(kpi.city_climate_normals(_days(spark, root))).drop("raw")
+
+
+def next_day_rain_model(spark: SparkSession, root: str) -> DataFrame:
+    from weatherlens.operators import models
+
+    return models.next_day_rain_model(_days(spark, root))
+
+
+def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from weatherlens.operators import models
+
+    return models.temperature_forecast(_days(spark, root))
+
+
+def sensor_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    from weatherlens.operators import models
+
+    return models.sensor_anomaly_model(readings_of(spark, root))
+
+
+def fill_missing_days_model(spark: SparkSession, root: str) -> DataFrame:
+    from weatherlens.operators import models
+
+    return models.fill_missing_days_model(_days(spark, root), mapping_of(spark, root))
