@@ -29,7 +29,7 @@ DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 
 def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Raw lines of CSV files: (file_path, line_number, line), numbered from 1."""
-    whole = spark.read.option("wholetext", True).text(list(paths))
+    whole = spark.read.text(list(paths), wholetext=True)
     body = F.regexp_replace("value", "\n$", "")
     return whole.select(
         F.col("_metadata.file_path").alias("file_path"),
