@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 # '.csv' extension and one trailing '_<digits>' file number.
 CITY_FILE_PATTERN = r"/([^/]+?)(?:_\d+)?\.csv$"
 
-# Timestamp spellings without an offset; they are read as UTC.
-_NO_OFFSET = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
-_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
-
 SECONDS_PER_DAY = 86400
 # Fixed offset of Indian Standard Time, UTC+05:30.
 IST_OFFSET_SECONDS = 19800
@@ -44,14 +40,24 @@ def city_from_path(path: Column | str) -> Column:
 def parse_instant(text: Column | str) -> Column:
     """Reading time as an instant: stated offsets are honoured, none means UTC.
 
-    Junk, impossible calendar values and other spellings give null. The result
-    does not depend on the session time zone.
+    Accepted spellings are `YYYY-MM-DD HH:MM:SS` or `YYYY-MM-DDTHH:MM:SS`
+    (UTC), the same with `Z`, and the same with a `+HH:MM` or `-HH:MM` offset.
+    The shape is checked by position and the text is then read by Spark's
+    own timestamp cast, which rejects impossible dates and hours; anything
+    else gives null. The result does not depend on the session time zone.
     """
     t = _col(text)
-    normalised = F.when(
-        t.rlike(_NO_OFFSET), F.concat(F.replace(t, F.lit(" "), F.lit("T")), F.lit("Z"))
-    ).otherwise(t)
-    return F.try_to_timestamp(normalised, F.lit(_INSTANT_FORMAT))
+    n = F.length(t)
+
+    def at(pos: int) -> Column:
+        return F.substring(t, pos, 1)
+
+    frame = (at(5) == "-") & (at(8) == "-") & (at(14) == ":") & (at(17) == ":")
+    plain = (n == 19) & at(11).isin(" ", "T")
+    zulu = (n == 20) & (at(11) == "T") & (at(20) == "Z")
+    offset = (n == 25) & (at(11) == "T") & at(20).isin("+", "-") & (at(23) == ":")
+    text_utc = F.when(frame & plain, F.concat(t, F.lit("Z"))).when(frame & (zulu | offset), t)
+    return text_utc.try_cast("timestamp")
 
 
 def day_of(instant: Column | str, offset_seconds: int = 0) -> Column:
@@ -119,7 +125,7 @@ def fixed_point(c: Column | str) -> Column:
     """The value in millionths as a long, or null when it is not a short finite decimal."""
     x = _col(c)
     scaled = x * F.lit(float(SCALE))
-    r = F.round(scaled)
+    r = F.rint(scaled)
     ok = is_finite(x) & (F.abs(x) < _MAX_EXACT) & (F.abs(scaled - r) < 1e-3)
     return F.when(ok, r.cast("long"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherlens.functions import city_from_path, city_key, day_of, parse_instant
@@ -14,9 +14,28 @@ def drop_pressure(obs: DataFrame) -> DataFrame:
     return obs.drop(*DROPPED_MEASURES)
 
 
-def with_city(obs: DataFrame, path_col: str = "file_only") -> DataFrame:
-    """Add `city`, the join key derived from the source file path."""
-    return obs.withColumn("city", city_from_path(path_col))
+def file_cities(readings: DataFrame) -> DataFrame:
+    """One row per distinct non-null source path: its city and whether that city has several files.
+
+    Paths repeat on every reading of a file, so the string rule runs here
+    once per file instead of once per reading; the table is as small as the
+    list of files.
+    """
+    files = readings.select("file_only").where(F.col("file_only").isNotNull()).distinct()
+    files = files.withColumn("city", city_from_path("file_only"))
+    n_files = F.count(F.lit(1)).over(Window.partitionBy("city"))
+    return files.withColumn("is_multi", n_files > 1)
+
+
+def with_city(obs: DataFrame) -> DataFrame:
+    """Add `city` (from the source path) and `is_multi` (the city has more than one file).
+
+    The per-file table is joined back, broadcast when its measured size
+    allows. Rows without a path get null for both.
+    """
+    from weatherlens.plans import guarded_broadcast
+
+    return obs.join(guarded_broadcast(file_cities(obs)), "file_only", "left")
 
 
 def fill_missing(obs: DataFrame, defaults: dict[str, float] | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ Cities with several source files are first averaged per exact timestamp text;
 single-file cities are rolled up as they are, so their repeated readings
 count each time. Both kinds are computed in one pass over the readings:
 
-1. A broadcast list of multi-file cities flags each reading.
+1. A table of the distinct source files gives each reading its city and
+   whether the city has several files (broadcast when its size allows).
 2. Stage one groups by (city, day, merge key), where the merge key is the
    timestamp text for multi-file cities and null otherwise. It keeps sums
    (exact, in millionths, for short decimals), counts and maxima per measure, so single-file readings collapse to one
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 
 from weatherlens.functions import SCALE, fixed_point, season_of
 from weatherlens.operators.clean import clean_mapping, drop_pressure, fill_missing, with_calendar, with_city
-from weatherlens.operators.reconcile import multi_file_cities
 from weatherlens.plans import guarded_broadcast
 from weatherlens.schema import DAILY_COLUMNS, DAILY_MEASURES, DAILY_REDUCERS, GEOGRAPHY, WIND_DIRECTIONS
 
@@ -61,20 +61,16 @@ def prepare_readings(obs: DataFrame, offset_seconds: int = 0) -> DataFrame:
 
 def daily_rollup(
     obs: DataFrame,
-    multi: DataFrame,
     *,
     depth_as_level: bool = False,
     circular_wind: bool = False,
 ) -> DataFrame:
-    """Daily measures per city from prepared readings and the multi-file city list.
+    """Daily measures per city from prepared readings.
 
-    `obs` carries city, date text, day and the 17 measures; `multi` has one
-    row (city, is_multi) per multi-file city.
+    `obs` carries city, is_multi, date text, day and the 17 measures.
     """
     reducers = _reducers(depth_as_level, circular_wind)
-    flagged = obs.join(guarded_broadcast(multi), "city", "left").withColumn(
-        "is_multi", F.coalesce("is_multi", F.lit(False))
-    )
+    flagged = obs
     merge_key = F.when(F.col("is_multi"), F.col("date")).alias("merge_key")
 
     first = []
@@ -139,9 +135,8 @@ def daily_measures(
     circular_wind: bool = False,
 ) -> DataFrame:
     """Daily measures per city and day, before geography is added."""
-    obs = prepare_readings(readings, offset_seconds).select("city", "file_only", "date", "day", *DAILY_MEASURES)
-    multi = multi_file_cities(obs)
-    return daily_rollup(obs.drop("file_only"), multi, depth_as_level=depth_as_level, circular_wind=circular_wind)
+    obs = prepare_readings(readings, offset_seconds).select("city", "is_multi", "date", "day", *DAILY_MEASURES)
+    return daily_rollup(obs, depth_as_level=depth_as_level, circular_wind=circular_wind)
 
 
 def unique_geography(geo: DataFrame) -> DataFrame:

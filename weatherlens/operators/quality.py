@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherlens.functions import city_from_path, day_of, hour_of, is_number, parse_instant, zero_if_missing
-from weatherlens.operators.clean import clean_mapping
+from weatherlens.functions import day_of, hour_of, is_number, parse_instant, zero_if_missing
+from weatherlens.operators.clean import clean_mapping, with_city
 from weatherlens.operators.daily_sql import CITY_FROM_PATH_SQL, INSTANT_SQL, city_key_sql
-from weatherlens.operators.reconcile import multi_file_cities
 from weatherlens.plans import guarded_broadcast
 from weatherlens.schema import MEASURES, READINGS_SCHEMA
 
@@ -16,12 +15,8 @@ from weatherlens.schema import MEASURES, READINGS_SCHEMA
 def readable(readings: DataFrame) -> DataFrame:
     """Readings with a path and a readable instant, with city, UTC day and hour."""
     inst = parse_instant("date")
-    return (
-        readings.where(F.col("file_only").isNotNull())
-        .withColumn("instant", inst)
-        .where(F.col("instant").isNotNull())
-        .withColumns({"city": city_from_path("file_only"), "day": day_of("instant"), "hour": hour_of("instant")})
-    )
+    rows = readings.where(F.col("file_only").isNotNull()).withColumn("instant", inst).where(F.col("instant").isNotNull())
+    return with_city(rows).withColumns({"day": day_of("instant"), "hour": hour_of("instant")})
 
 
 def diurnal_temperature_range(readings: DataFrame) -> DataFrame:
@@ -131,9 +126,7 @@ def unmapped_cities(readings: DataFrame, mapping: DataFrame) -> DataFrame:
     Readings are first reduced to one row per city, then anti-joined against
     the list's keys.
     """
-    rows = readings.where(F.col("file_only").isNotNull()).withColumns(
-        {"city": city_from_path("file_only"), "day": day_of(parse_instant("date"))}
-    )
+    rows = with_city(readings.where(F.col("file_only").isNotNull())).withColumn("day", day_of(parse_instant("date")))
     per_city = rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("file_only").alias("n_files"),
@@ -174,8 +167,8 @@ def source_agreement(readings: DataFrame) -> DataFrame:
     each file's extremes against the best extreme of the other files.
     """
     t = F.col("temperature_2m")
-    rows = readings.where(F.col("file_only").isNotNull() & F.col("date").isNotNull()).select(
-        city_from_path("file_only").alias("city"), "date", "file_only", F.when(is_number(t), t).alias("x")
+    rows = with_city(readings.where(F.col("file_only").isNotNull() & F.col("date").isNotNull())).select(
+        "city", "date", "file_only", F.when(is_number(t), t).alias("x")
     )
     rows = rows.repartition("city", "date")
     g, gf = ["city", "date"], ["city", "date", "file_only"]
@@ -306,8 +299,8 @@ def approx_top_cities_by_readings(readings: DataFrame, min_share: float = 0.01)
     city and task whatever the skew, and the counts come out exact, which
     meets any error allowance.
     """
-    rows = readings.where(F.col("file_only").isNotNull()).select(city_from_path("file_only").alias("city"))
-    counts = rows.groupBy("city").agg(F.count(F.lit(1)).alias("approx_rows"))
+    per_file = readings.where(F.col("file_only").isNotNull()).groupBy("file_only").agg(F.count(F.lit(1)).alias("n"))
+    counts = with_city(per_file).groupBy("city").agg(F.sum("n").cast("long").alias("approx_rows"))
     total = counts.select(F.sum("approx_rows")).scalar()
     return counts.where(F.col("approx_rows") >= total * min_share).withColumn(
         "share", F.col("approx_rows") / total
@@ -327,15 +320,10 @@ def wind_rose(readings: DataFrame) -> DataFrame:
     readings per timestamp first.
     """
     obs = readings.where(F.col("file_only").isNotNull()).select(
-        city_from_path("file_only").alias("city"),
-        "file_only",
-        "date",
-        F.col("wind_direction_10m").alias("d"),
-        F.col("wind_speed_10m").alias("s"),
+        "file_only", "date", F.col("wind_direction_10m").alias("d"), F.col("wind_speed_10m").alias("s")
     )
     d = F.col("d")
-    multi = multi_file_cities(obs)
-    flagged = obs.join(guarded_broadcast(multi), "city", "left").withColumn("is_multi", F.coalesce("is_multi", F.lit(False)))
+    flagged = with_city(obs)
 
     def sector(x: Column) -> Column:
         return F.floor(F.pmod(x + 22.5, F.lit(360.0)) / 45).cast("int")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherlens.functions import city_from_path, zero_if_missing
+from weatherlens.functions import exact_avg, zero_if_missing
+from weatherlens.operators.clean import with_city
 from weatherlens.operators.daily_sql import CITY_FROM_PATH_SQL
 from weatherlens.schema import DAILY_MEASURES
 
@@ -15,60 +16,32 @@ def city_file_profile(readings: DataFrame) -> DataFrame:
 
     Rows with a null path form one group with a null city; unmatched paths form
     the group ''. `kind` is 'multi' for more than one distinct file, 'single'
-    for one and 'none' for none.
-
-    The distinct count is planned as two aggregations, the first keyed by
-    (city, file), so even a city holding a third of all rows reduces to a few
-    rows per task before any shuffle.
+    for one and 'none' for none. Rows are first counted per file (a few rows
+    per task after partial aggregation), then files are rolled up per city.
     """
-    prof = (
-        readings.select("file_only")
-        .withColumn("city", city_from_path("file_only"))
-        .groupBy("city")
-        .agg(F.count_distinct("file_only").alias("n_files"), F.count(F.lit(1)).alias("n_rows"))
+    per_file = readings.groupBy("file_only").agg(F.count(F.lit(1)).alias("n"))
+    prof = with_city(per_file).groupBy("city").agg(
+        F.count("file_only").alias("n_files"), F.sum("n").cast("long").alias("n_rows")
     )
     kind = F.when(F.col("n_files") > 1, "multi").when(F.col("n_files") == 1, "single").otherwise("none")
     return prof.withColumn("kind", kind)
 
 
-def multi_file_cities(obs: DataFrame) -> DataFrame:
-    """Cities with more than one distinct non-null source file; `obs` carries `city`."""
-    return (
-        obs.where(F.col("file_only").isNotNull())
-        .groupBy("city")
-        .agg(F.count_distinct("file_only").alias("n_files"))
-        .where(F.col("n_files") > 1)
-        .select("city", F.lit(True).alias("is_multi"))
-    )
-
-
 def merged_hourly_readings(readings: DataFrame) -> DataFrame:
     """One averaged reading per multi-file city and exact timestamp text.
 
-    Null and NaN snow depth become 0 first. Means skip nulls and propagate NaN;
-    `file_only` is the least path of the group. Two spellings of one instant
-    stay apart, as does the null date.
+    Null and NaN snow depth become 0 first. Means skip nulls and propagate NaN
+    (exact for short decimals); `file_only` is the least path of the group.
+    Two spellings of one instant stay apart, as does the null date.
     """
-    from weatherlens.plans import guarded_broadcast
-
-    obs = (
-        readings.where(F.col("file_only").isNotNull())
-        .select("date", "file_only", *DAILY_MEASURES)
-        .withColumn("city", city_from_path("file_only"))
-        .withColumn("snow_depth", zero_if_missing("snow_depth"))
-    )
-    multi = guarded_broadcast(multi_file_cities(obs).select("city"))
-    return (
-        obs.join(multi, "city", "left_semi")
-        .groupBy("city", "date")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            *[F.avg(m).alias(m) for m in DAILY_MEASURES],
-            F.min("file_only").alias("file_only"),
-        )
+    obs = with_city(readings.where(F.col("file_only").isNotNull()).select("date", "file_only", *DAILY_MEASURES))
+    obs = obs.where(F.col("is_multi")).withColumn("snow_depth", zero_if_missing("snow_depth"))
+    return obs.groupBy("city", "date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[exact_avg(m).alias(m) for m in DAILY_MEASURES],
+        F.min("file_only").alias("file_only"),
     )
 
-
 # Reference SQL for DuckDB over `readings`.
 
 CITY_FILE_PROFILE_SQL = f"""SELECT city, n_files, n_rows,

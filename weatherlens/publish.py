@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlens.functions import city_from_path
+from weatherlens.operators.clean import with_city
 from weatherlens.operators.daily import build_daily
 from weatherlens.operators.daily_sql import BUILD_DAILY_WEATHER_SQL, DAILY_WEATHER_SQL
 from weatherlens.plans import guarded_broadcast, scratch_path
@@ -106,9 +107,7 @@ def upsert_feed(
     touched = guarded_broadcast(
         fresh.where(F.col("file_only").isNotNull()).select(city_from_path("file_only").alias("city")).distinct()
     )
-    base = readings.withColumn("_city", city_from_path("file_only")).join(
-        touched.withColumnRenamed("city", "_city"), "_city", "left_semi"
-    ).drop("_city")
+    base = with_city(readings).join(touched, "city", "left_semi").select(*readings.columns)
     rebuilt = build_daily(base.unionByName(fresh), mapping, **options)
 
     stored = spark.table(table).select(*DAILY_COLUMNS)
