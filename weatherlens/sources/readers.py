@@ -18,13 +18,14 @@ def require_columns(df: DataFrame, needed, what: str) -> None:
 def read_observations(spark: SparkSession, *paths: str) -> DataFrame:
     """Read one or more Parquet roots of readings as one table, repeats kept.
 
-    Columns are taken from the files; numeric measures are cast to double and
-    a measure that a root lacks reads as null, so roots written at different
-    times still union.
+    Columns are taken from the files (footers merged when there are several
+    roots); numeric measures are cast to double and a measure that a root
+    lacks reads as null, so roots written at different times still union.
     """
     if not paths:
         raise ValueError("no reading roots given")
-    df = spark.read.option("mergeSchema", "true").parquet(*paths)
+    reader = spark.read.option("mergeSchema", "true") if len(paths) > 1 else spark.read
+    df = reader.parquet(*paths)
     require_columns(df, ("date", "file_only"), "readings")
     cols = []
     for field in READINGS_SCHEMA.fields:
