@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherlens.functions import day_of, hour_of, is_number, parse_instant, zero_if_missing
+from weatherlens.functions import day_of, hour_of, is_number, parse_instant
 from weatherlens.operators.clean import clean_mapping, with_city
 from weatherlens.operators.daily_sql import CITY_FROM_PATH_SQL, INSTANT_SQL, city_key_sql
 from weatherlens.plans import guarded_broadcast
@@ -355,11 +355,6 @@ def wind_rose(readings: DataFrame) -> DataFrame:
     )
 
 
-def snow_filled(readings: DataFrame) -> DataFrame:
-    """Readings with null and NaN snow depth set to 0."""
-    return readings.withColumn("snow_depth", zero_if_missing("snow_depth"))
-
-
 # Reference SQL for DuckDB over `readings` and `city_mapping`.
 
 _READABLE_SQL = f"""WITH r0 AS (
