@@ -79,10 +79,11 @@ def daily_rollup(
             rad = F.radians(name)
             first += [F.sum(F.sin(rad)).alias(f"ss_{name}"), F.sum(F.cos(rad)).alias(f"sc_{name}")]
         else:
+            q = fixed_point(name)
+            # Exact sum of short decimals; values that are not (NaN, more decimals) are summed apart.
             first += [
-                F.sum(fixed_point(name)).alias(f"sq_{name}"),
-                F.count(fixed_point(name)).alias(f"cq_{name}"),
-                F.sum(name).alias(f"sd_{name}"),
+                F.sum(q).alias(f"sq_{name}"),
+                F.sum(F.when(q.isNull(), F.col(name))).alias(f"sb_{name}"),
             ]
         first.append(F.count(name).alias(f"c_{name}"))
         if how == "max":
@@ -104,10 +105,9 @@ def daily_rollup(
                 _circular(F.try_divide(F.sum(num_sin), F.sum(den)), F.try_divide(F.sum(num_cos), F.sum(den))).alias(name)
             )
             continue
-        # Values in millionths: exact sums where every reading is a short decimal.
-        exact = c == F.col(f"cq_{name}")
-        sq, sd = F.col(f"sq_{name}").cast("double"), F.col(f"sd_{name}")
-        group_total = F.when(exact, sq).otherwise(sd * scale)
+        # Values in millionths: exact where every reading is a short decimal.
+        sq, sb = F.col(f"sq_{name}").cast("double"), F.col(f"sb_{name}")
+        group_total = F.when(sb.isNull(), sq).otherwise(F.coalesce(sq, F.lit(0.0)) + sb * scale)
         stamp = F.try_divide(group_total, c)
         num = F.when(multi_row, stamp).otherwise(group_total)
         if how == "mean":
