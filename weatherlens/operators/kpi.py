@@ -497,3 +497,21 @@ SELECT state, city, rank, other_state, other_city, distance FROM (
 -- unused: FROM a JOIN b""",
     1,
 )
+
+
+def heat_stress_days(days: DataFrame, threshold: float = 40.0) -> DataFrame:
+    """Days per city and month whose mean apparent temperature reaches `threshold` (°C), with the month's peak."""
+    a = F.col("apparent_temperature")
+    return days.groupBy(*CITY, "year", "month").agg(
+        F.count_if(is_number(a) & (a >= threshold)).alias("heat_days"),
+        F.max(F.when(is_number(a), a)).alias("max_apparent_temperature"),
+        F.count(F.lit(1)).alias("n_days"),
+    )
+
+
+HEAT_STRESS_DAYS_SQL = DAILY_WEATHER_SQL + CITY_DAYS_SQL + """
+SELECT state, city, year, month,
+  CAST(count_if(apparent_temperature >= 40 AND NOT isnan(apparent_temperature)) AS BIGINT) AS heat_days,
+  max(CASE WHEN NOT isnan(apparent_temperature) THEN apparent_temperature END) AS max_apparent_temperature,
+  count(*) AS n_days
+FROM city_days GROUP BY ALL"""

@@ -309,3 +309,7 @@ def fill_missing_days_model(spark: SparkSession, root: str) -> DataFrame:
     from weatherlens.operators import models
 
     return models.fill_missing_days_model(_days(spark, root), mapping_of(spark, root))
+
+
+def heat_stress_days(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.heat_stress_days(_days(spark, root))
