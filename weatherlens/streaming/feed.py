@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +52,7 @@ def _progress_before(spark: SparkSession, progress_path: str, batch_id: int):
     """Greatest feed_seq seen by batches before `batch_id`, from the progress log."""
     try:
         prog = spark.read.parquet(progress_path)
-    except Exception:  # no batch committed yet
+    except AnalysisException:  # no batch committed yet
         return None
     return prog.where(F.col("batch_id") < batch_id).agg(F.max("max_seq")).first()[0]
 
@@ -168,7 +169,7 @@ def current_table(spark: SparkSession, table_path: str, before: int | None = Non
     """The newest complete version of the current-conditions table (older than `before` if given)."""
     try:
         versions = spark.read.parquet(table_path)
-    except Exception:  # nothing written yet
+    except AnalysisException:  # nothing written yet
         return None
     if before is not None:
         versions = versions.where(F.col("version") < before)
