@@ -15,7 +15,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlens.functions import city_from_path
 from weatherlens.operators.clean import with_city
 from weatherlens.operators.daily import build_daily
 from weatherlens.operators.daily_sql import BUILD_DAILY_WEATHER_SQL, DAILY_WEATHER_SQL
@@ -104,11 +103,13 @@ def upsert_feed(
     mapping = read_city_mapping(spark, mapping_path)
     fresh = feed_as_readings(feed)
 
-    touched = guarded_broadcast(
-        fresh.where(F.col("file_only").isNotNull()).select(city_from_path("file_only").alias("city")).distinct()
-    )
+    touched = guarded_broadcast(with_city(fresh.where(F.col("file_only").isNotNull())).select("city").distinct())
     base = with_city(readings).join(touched, "city", "left_semi").select(*readings.columns)
-    rebuilt = build_daily(base.unionByName(fresh), mapping, **options)
+    # The rebuilt city-days are written once to the shared scratch folder: both the
+    # comparison and the rewrite read them from there instead of recomputing them.
+    staging = scratch_path(spark, f"upsert-{uuid.uuid4().hex[:8]}")
+    build_daily(base.unionByName(fresh), mapping, **options).write.mode("overwrite").parquet(f"{staging}/rebuilt")
+    rebuilt = spark.read.parquet(f"{staging}/rebuilt").select(*DAILY_COLUMNS)
 
     stored = spark.table(table).select(*DAILY_COLUMNS)
     stored_touched = stored.join(touched, "city", "left_semi")
@@ -125,9 +126,8 @@ def upsert_feed(
     replacement = kept.unionByName(rebuilt.where(state_set))
 
     # Stage the new partitions first: the table cannot be read while it is overwritten.
-    staging = scratch_path(spark, f"upsert-{uuid.uuid4().hex[:8]}")
-    replacement.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging).select(*DAILY_COLUMNS)
+    replacement.write.mode("overwrite").parquet(f"{staging}/replacement")
+    staged = spark.read.parquet(f"{staging}/replacement").select(*DAILY_COLUMNS)
     write_daily(staged, path, dynamic=True)
     register_table(spark, table, path)
     return states
