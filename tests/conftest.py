@@ -46,10 +46,9 @@ def sf001(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_dir) -> str:
-    path = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
-    if not os.path.isdir(path):
-        path = f"{data_dir}/sf0.001"
-    return path
+    """Small tables with nulls, repeated rows and repeated keys, beside the scaled ones."""
+    path = f"{data_dir}/odd"
+    return path if os.path.isdir(path) else f"{data_dir}/sf0.001"
 
 
 @pytest.fixture()
