@@ -3,13 +3,13 @@
 A word's character n-grams hash to embeddings. A text's logits are the mean of its
 n-grams' embeddings times the output weights. Both are learnt by stochastic
 gradient descent on short runs of words. The product of embeddings and weights is
-then taken once, so scoring a text only adds up what its words contribute, and
-workers remember that for every word they meet.
+then taken once, so scoring a text only counts its n-grams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 14
+BUCKET_BITS = 14
+BUCKETS = 1 << BUCKET_BITS
 DIMENSIONS = 16
-NGRAMS = (1, 2, 3)
 # Labelled documents that training reads at most, and the words it takes from each, spread evenly over the text.
 TRAINING_DOCUMENTS = 3000
 TRAINING_WORDS = 40
@@ -27,7 +27,8 @@ EPOCHS = 5
 # Share of rightly labelled short runs that may fall below the score at which a text is rejected.
 REJECTED_SHARE = 0.001
 UNKNOWN = "und"
-_MEMORY_WORDS = 400_000
+# Longer texts are added up in stretches of so many characters.
+STRETCH = 1 << 20
 _LONGEST_WORD = 64
 
 
@@ -41,21 +42,27 @@ class Model(NamedTuple):
     least_score: float
 
 
-def letters(text: str) -> str:
-    """The text in lower case with everything but letters turned into spaces."""
-    return "".join(c if c.isalpha() else " " for c in text.lower())
+@lru_cache(maxsize=1)
+def _letter_codes() -> np.ndarray:
+    """Every character code as itself if it is a letter, else 0."""
+    return np.array([code if chr(code).isalpha() else 0 for code in range(0x110000)], np.uint32)
 
 
-def buckets(word: str) -> np.ndarray:
-    """Buckets of the n-grams in a word of letters; its ends count as characters."""
-    codes = np.frombuffer(f"<{word}>".encode("utf-32-le"), np.uint32).astype(np.uint64)
-    found, value = [], np.zeros(len(codes), np.uint64)
-    for n in range(1, max(NGRAMS) + 1):
-        value = (value[: len(codes) - n + 1] + codes[n - 1 :] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
-        value ^= value >> np.uint64(29)
-        if n in NGRAMS:
-            found.append(value)
-    return (np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int64)
+def buckets(text: str) -> np.ndarray:
+    """Buckets of all runs of one to three characters in a text's words.
+
+    Words are runs of letters in lower case, and their two ends count as
+    characters. A text without letters has none.
+    """
+    codes = _letter_codes()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), "<u4")]
+    codes = codes[np.append(True, (codes[1:] > 0) | (codes[:-1] > 0))]  # one mark between words
+    single = codes * np.uint32(0x9E3779B1)
+    double = (single[:-1] ^ (single[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + codes[1:]
+    triple = (double[:-1] ^ (double[:-1] >> np.uint32(13))) * np.uint32(0xC2B2AE3D) + codes[2:]
+    if len(codes) < 3:
+        return np.zeros(0, np.uint32)
+    found = np.concatenate([single[codes > 0], double * np.uint32(0x27D4EB2F), triple[codes[1:-1] > 0] * np.uint32(0x165667B1)])
+    return (found ^ (found >> np.uint32(16))) * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS)
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -73,11 +80,12 @@ def train(samples: list[tuple[str, str]], seed: int = 11) -> Model:
     languages = sorted({language for _, language in samples})
     runs, labels = [], []
     for text, language in samples:
-        words = letters(text).split()
+        words = text.split()
         for size in (len(words), 12, 4):
             start = int(rng.integers(0, max(1, len(words) - size + 1)))
-            if chosen := words[start : start + size]:
-                runs.append(np.concatenate([buckets(word) for word in chosen]))
+            found = buckets(" ".join(words[start : start + size]))
+            if len(found):
+                runs.append(found)
                 labels.append(languages.index(language))
     if not runs:
         return Model(languages, np.zeros((BUCKETS, len(languages))), np.zeros(len(languages)), 1.0, 0.0)
@@ -107,58 +115,37 @@ def train(samples: list[tuple[str, str]], seed: int = 11) -> Model:
     scores = softmax(sharpness * raw)
     correct = scores.max(axis=1)[scores.argmax(axis=1) == right]
     least = min(0.5, float(np.quantile(correct, REJECTED_SHARE))) if len(correct) else 0.0  # a language with the majority is never rejected
-    return Model(languages, logits.astype(np.float32), bias, sharpness, least)
-
-
-class Scorer:
-    """Applies a model, remembering what each word adds."""
-
-    def __init__(self, model: Model):
-        self.model = model
-        self.rows: dict[str, int] = {}
-        self.added = np.zeros((_MEMORY_WORDS, len(model.languages) + 1), np.float32)  # by word: logits and number of n-grams
-
-    def _add(self, unit: str) -> np.ndarray:
-        found = [buckets(word) for word in letters(unit).split()]
-        if not found:
-            return np.zeros(self.added.shape[1], np.float32)
-        ids = np.concatenate(found)
-        return np.append(self.model.logits[ids].sum(axis=0), len(ids))
-
-    def score(self, text: str | None) -> tuple[str, float]:
-        """Language and score of a whole text; (`und`, 0) without letters."""
-        total = np.zeros(self.added.shape[1])
-        units = (text or "").split()
-        for start in range(0, len(units), _MEMORY_WORDS // 4):
-            part = units[start : start + _MEMORY_WORDS // 4]
-            if len(self.rows) + len(part) > _MEMORY_WORDS:
-                self.rows.clear()
-            known = []
-            for unit in part:
-                row = self.rows.get(unit)
-                if row is None:
-                    if len(unit) > _LONGEST_WORD:
-                        total += self._add(unit)
-                        continue
-                    row = self.rows[unit] = len(self.rows)
-                    self.added[row] = self._add(unit)
-                known.append(row)
-            total += self.added[known].sum(axis=0, dtype=np.float64)
-        if not total[-1] or not self.model.languages:
-            return UNKNOWN, 0.0
-        scores = softmax(self.model.sharpness * (total[:-1] / total[-1] + self.model.bias))
-        best = int(scores.argmax())
-        return self.model.languages[best], float(scores[best])
+    return Model(languages, logits, bias, sharpness, least)
+
+
+def identify(model: Model, text: str | None) -> tuple[str, float]:
+    """Language and score of a whole text; (`und`, 0) if it is null or has no letter."""
+    counts = np.zeros(BUCKETS)
+    for start in range(0, len(text or ""), STRETCH):
+        counts += np.bincount(buckets(text[start : start + STRETCH]), minlength=BUCKETS)
+    n = counts.sum()
+    if not n or not model.languages:
+        return UNKNOWN, 0.0
+    scores = softmax(model.sharpness * (counts @ model.logits / n + model.bias))
+    best = int(scores.argmax())
+    return model.languages[best], float(scores[best])
 
 
 def training_sample(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", size: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
     """At most `size` labelled texts in an order fixed by their hash, each as some words from all over it."""
-    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
-    chosen = labelled.select("lang", F.xxhash64("text").alias("order"), F.filter(F.split("text", r"\s+"), lambda word: word != "").alias("words"))
-    step = F.greatest(F.lit(1), F.floor(F.size("words") / TRAINING_WORDS)).cast("int")
-    spread = F.transform(F.sequence(F.lit(0), F.greatest(F.least(F.size("words"), F.lit(TRAINING_WORDS)) - 1, F.lit(0))), lambda i: F.substring(F.get("words", i * step), 1, _LONGEST_WORD))
-    rows = chosen.select("lang", "order", F.array_join(spread, " ").alias("text")).orderBy("order", "text", "lang").limit(size)
-    return [(row["text"], row["lang"]) for row in rows.collect()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            samples = []
+            for text in batch.column(2):
+                words = text.as_py().split()
+                samples.append(" ".join(word[:_LONGEST_WORD] for word in words[:: max(1, len(words) // TRAINING_WORDS)][:TRAINING_WORDS]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(samples, pa.string())], ["lang", "order", "words"])
+
+    text = F.col(text_col).cast("string")
+    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text).alias("order"), text.alias("text")).dropna()
+    rows = labelled.mapInArrow(run, "lang string, order long, words string").orderBy("order", "words", "lang").limit(size)
+    return [(row["words"], row["lang"]) for row in rows.collect()]
 
 
 def language_column(spark: SparkSession, model: Model, text: Column) -> Column:
@@ -170,11 +157,10 @@ def language_column(spark: SparkSession, model: Model, text: Column) -> Column:
     shared = spark.sparkContext.broadcast(model)  # one megabyte, whatever the input
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = Scorer(shared.value)
         for texts in batches:
-            found = [scorer.score(value.as_py()) for value in texts]
+            found = [identify(shared.value, value.as_py()) for value in texts]
             langs, scores = [lang for lang, _ in found], np.array([score for _, score in found], float)
-            accepted = (scores >= scorer.model.least_score) & np.array([lang != UNKNOWN for lang in langs], bool)
+            accepted = (scores >= shared.value.least_score) & np.array([lang != UNKNOWN for lang in langs], bool)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores), pa.array(accepted)], ["lang", "score", "accepted"])
 
     return F.arrow_udf(run, "lang string, score double, accepted boolean")(text)
