@@ -154,7 +154,9 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield _rows(rows)
 
-    located = files.select("file", before.alias("start")).repartition("file")
+    # A stated number of partitions: by the size of this list alone, Spark would read all files in one task.
+    readers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    located = files.select("file", before.alias("start")).repartition(readers, "file")
     return located.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
