@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -65,6 +65,10 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextEncoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids, as the tokenizers library does in one call.
 
@@ -84,29 +88,31 @@ class TextEncoder:
         self.pattern = regex.compile(json.loads(patterns[0]) if patterns else _BYTE_LEVEL_PATTERN)
         self.bytes = byte_alphabet()
         model = self.tokenizer.model
-        self.piece_ids = Memory(encode_piece or (lambda piece: [token.id for token in model.tokenize(piece)]))
-        self.ignores_space = not self._unit_ids(" ")
-        self.plain = Memory(lambda unit: np.array(self._unit_ids(unit), "<u4").tobytes())
-        self.spaced = Memory(lambda unit: np.array(self._unit_ids(" " + unit), "<u4").tobytes())
-
-    def _pieces(self, text: str) -> list[str]:
-        if text.isascii() and text.isprintable():
-            return self.pattern.findall(text.lower() if self.lowers else text) if " " not in text else [p.replace(" ", self.bytes[32]) for p in self.pattern.findall(text.lower() if self.lowers else text)]
+        piece_ids = encode_piece or (lambda piece: [token.id for token in model.tokenize(piece)])
+        self.pieces = Memory(lambda piece: _packed(piece_ids(piece)))
+        self.ignores_space = not self._encode_unit(" ")
+        self.plain = Memory(self._encode_unit)
+        self.spaced = Memory(lambda unit: self._encode_unit(" " + unit))
+
+    def _split(self, text: str) -> list[str]:
+        """Pieces of a short string in the byte alphabet."""
         if _SETTLED.fullmatch(text):
-            return [p.encode().decode("latin-1").translate(self.bytes) for p in self.pattern.findall(text.lower() if self.lowers else text)]
+            pieces = self.pattern.findall(text.lower() if self.lowers else text)
+            if text.isascii():
+                return [piece.translate(self.bytes) for piece in pieces]
+            return [piece.encode().decode("latin-1").translate(self.bytes) for piece in pieces]
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    def _unit_ids(self, unit: str) -> list[int]:
-        ids: list[int] = []
+    def _encode_unit(self, unit: str) -> bytes:
+        ids: list[bytes] = []
         for part in self.special_split.split(unit) if "<" in unit and self.special_split else [unit]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(_packed([self.special[part]]))
             elif part:
-                for piece in self._pieces(part):
-                    ids += self.piece_ids[piece]
-        return ids
+                ids += map(self.pieces.__getitem__, self._split(part))
+        return b"".join(ids)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text; null and empty texts have none."""
