@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from weatherlens.functions import city_from_path, city_key, day_of, fixed_point, hour_of, parse_instant, season_of
+from weatherlens.functions import city_from_path, city_key, day_of, decimal_number, fixed_point, hour_of, parse_instant, season_of
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -66,3 +66,19 @@ def test_fixed_point_only_for_short_decimals(spark):
     df = spark.createDataFrame([(20.2,), (0.1234567,), (float("nan"),), (None,), (-999.0,), (1e12,)], "v double")
     got = [r[0] for r in df.select(fixed_point("v")).collect()]
     assert got == [20200000, None, None, None, -999000000, None]
+
+
+def test_parse_instant_other_readable_spellings(spark):
+    midnight = [
+        "2010-01-01 00:00:00+00:00", "2010-01-01 00:00:00Z", "2010-01-01 00:00", "2010-01-01", "2010-01-01T05:30:00+0530",
+        "2010-01-01T05:30+05:30", "2010-01-01 00:00:00.000",
+    ]
+    for text in midnight:
+        assert _one(spark, F.unix_seconds(parse_instant(F.col("v"))), text) == 1262304000, text
+    for text in ("2010-01", "2010-1-1", "2010-01-01 25:00", "2010-02-30", "12:00", "2010-01-01 00:00:00 x"):
+        assert _one(spark, parse_instant(F.col("v")), text) is None, text
+
+
+def test_decimal_number(spark):
+    for text, value in ((" 1e-05 ", 1e-5), ("-3.5", -3.5), (".5", 0.5), ("NaN", None), ("inf", None), ("1.5f", None), ("2d", None), ("1,5", None), ("", None)):
+        assert _one(spark, decimal_number(F.col("v")), text) == value, text

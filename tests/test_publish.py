@@ -6,9 +6,11 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from weatherlens.publish import query_state_daily, run_daily_job, upsert_feed
+from weatherlens.operators.clean import with_city
+from weatherlens.operators.daily import build_daily
+from weatherlens.publish import feed_as_readings, query_state_daily, run_daily_job, upsert_feed
 from weatherlens.schema import DAILY_COLUMNS
-from weatherlens.sources import read_city_mapping, write_daily
+from weatherlens.sources import read_city_mapping, read_observations, write_daily
 
 
 def _csv_mapping(spark, odd_dir, workdir):
@@ -58,3 +60,34 @@ def test_upsert_rewrites_changed_states_once(spark, sf001, workdir):
     assert untouched.exceptAll(after).count() == 0
     # Running it again with the same feed changes nothing.
     assert upsert_feed(spark, name, roots, mapping, feed) == []
+
+
+def test_feeds_in_turn_equal_one_build_and_a_moved_table_is_read_anew(spark, sf001, workdir):
+    mapping, name = f"{sf001}/city_mapping.parquet", f"weather.v_{uuid.uuid4().hex[:8]}"
+    roots = [f"{sf001}/readings.parquet"]
+    run_daily_job(spark, roots, mapping, f"{workdir}/first", name)
+    feed = spark.read.parquet(f"{sf001}/reading_feed.parquet")
+    for half in (0, 1):
+        upsert_feed(spark, name, roots, mapping, feed.where(F.col("feed_seq") % 2 == half))
+    stored = spark.table(name).select(*DAILY_COLUMNS)
+    feed_as_readings(feed).write.parquet(f"{workdir}/more")
+    whole = build_daily(read_observations(spark, *roots, f"{workdir}/more"), read_city_mapping(spark, mapping))
+    rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in whole.dtypes]
+    one, other = stored.select(rounded), whole.select(rounded)
+    assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
+
+    # The same name with another folder gives the new folder's rows.
+    one_city = spark.read.parquet(roots[0]).limit(50)
+    one_city.write.parquet(f"{workdir}/few")
+    moved = run_daily_job(spark, [f"{workdir}/few"], mapping, f"{workdir}/second", name)
+    assert 0 < moved.count() < stored.count() + 1 and moved.count() <= 100
+
+
+def test_new_file_gets_its_city_and_roots_may_differ_in_types(spark, workdir):
+    rows = "date string, file_only string, temperature_2m {}"
+    spark.createDataFrame([("2020-01-01 00:00:00", "/a/Aro.csv", 1)], rows.format("int")).write.parquet(f"{workdir}/a")
+    spark.createDataFrame([("2020-01-01 00:00:00", "/a/Bel.csv", 2.5)], rows.format("double")).write.parquet(f"{workdir}/b")
+    assert with_city(read_observations(spark, f"{workdir}/a")).select("city").collect() == [("Aro",)]
+    spark.createDataFrame([("2020-01-01 00:00:00", "/a/Cyr.csv", 3)], rows.format("int")).write.mode("append").parquet(f"{workdir}/a")
+    found = with_city(read_observations(spark, f"{workdir}/a", f"{workdir}/b"))
+    assert sorted(found.select("city", "temperature_2m").collect()) == [("Aro", 1.0), ("Bel", 2.5), ("Cyr", 3.0)]

@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 # '.csv' extension and one trailing '_<digits>' file number.
 CITY_FILE_PATTERN = r"/([^/]+?)(?:_\d+)?\.csv$"
 
+# A decimal number, optionally signed and with an exponent, with surrounding spaces.
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+_DATE_ONLY = r"^\s*\d{4}-\d{2}-\d{2}\s*$"
+_DATE_TIME = r"^\s*\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*$"
+_DATE_TIME_ZONE = r"^\s*\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})\s*$"
+
 SECONDS_PER_DAY = 86400
 # Fixed offset of Indian Standard Time, UTC+05:30.
 IST_OFFSET_SECONDS = 19800
@@ -40,24 +47,30 @@ def city_from_path(path: Column | str) -> Column:
 def parse_instant(text: Column | str) -> Column:
     """Reading time as an instant: stated offsets are honoured, none means UTC.
 
-    Accepted spellings are `YYYY-MM-DD HH:MM:SS` or `YYYY-MM-DDTHH:MM:SS`
-    (UTC), the same with `Z`, and the same with a `+HH:MM` or `-HH:MM` offset.
-    The shape is checked by position and the text is then read by Spark's
-    own timestamp cast, which rejects impossible dates and hours; anything
-    else gives null. The result does not depend on the session time zone.
+    A full date `YYYY-MM-DD` is required. A time may follow after a space or
+    `T`, with or without seconds and their fraction, and then a zone: `Z`,
+    `+HH:MM` or `+HHMM`. The text is read by Spark's own timestamp cast, which
+    rejects impossible dates and hours; anything else gives null. The result
+    does not depend on the session time zone.
     """
     t = _col(text)
-    n = F.length(t)
+    # Most texts have one of three lengths, told apart without a pattern.
+    plain = (F.length(t) == 19) & (F.substring(t, 5, 1) == "-") & (F.substring(t, 14, 1) == ":") & (F.substring(t, 17, 1) == ":")
+    spelt = F.regexp_replace(F.trim(t), r"^(.{13}:\d{2})(?!:)", "$1:00")  # the cast wants seconds in front of a zone
+    zoned = F.regexp_replace(spelt, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    text_utc = (
+        F.when(plain, F.concat(t, F.lit("Z")))
+        .when(F.rlike(t, F.lit(_DATE_ONLY)), F.concat(F.trim(t), F.lit("T00:00:00Z")))
+        .when(F.rlike(t, F.lit(_DATE_TIME_ZONE)), zoned)
+        .when(F.rlike(t, F.lit(_DATE_TIME)), F.concat(spelt, F.lit("Z")))
+    )
+    return text_utc.try_cast("timestamp")
 
-    def at(pos: int) -> Column:
-        return F.substring(t, pos, 1)
 
-    frame = (at(5) == "-") & (at(8) == "-") & (at(14) == ":") & (at(17) == ":")
-    plain = (n == 19) & at(11).isin(" ", "T")
-    zulu = (n == 20) & (at(11) == "T") & (at(20) == "Z")
-    offset = (n == 25) & (at(11) == "T") & at(20).isin("+", "-") & (at(23) == ":")
-    text_utc = F.when(frame & plain, F.concat(t, F.lit("Z"))).when(frame & (zulu | offset), t)
-    return text_utc.try_cast("timestamp")
+def decimal_number(text: Column | str) -> Column:
+    """A decimal number as a double, spaces around it allowed; any other text, also 'NaN' or '1.5f', gives null."""
+    t = _col(text)
+    return F.when(F.rlike(t, F.lit(DECIMAL_TEXT)), F.trim(t).try_cast("double"))
 
 
 def day_of(instant: Column | str, offset_seconds: int = 0) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherlens.functions import city_from_path, city_key, day_of, parse_instant
+from weatherlens.functions import city_from_path, city_key, day_of, decimal_number, parse_instant
+from weatherlens.plans import broadcast_if_small, guarded_broadcast
 from weatherlens.schema import DROPPED_MEASURES
 
 
@@ -30,12 +31,19 @@ def file_cities(readings: DataFrame) -> DataFrame:
 def with_city(obs: DataFrame) -> DataFrame:
     """Add `city` (from the source path) and `is_multi` (the city has more than one file).
 
-    The per-file table is joined back, broadcast when its measured size
-    allows. Rows without a path get null for both.
+    The per-file table is joined back if it is small enough to broadcast.
+    With more files than that, each row derives its own city and only the names of
+    multi-file cities are joined, so readings are not shuffled to learn it. Rows
+    without a path get null for both.
     """
-    from weatherlens.plans import guarded_broadcast
-
-    return obs.join(guarded_broadcast(file_cities(obs)), "file_only", "left")
+    files = file_cities(obs)
+    small = broadcast_if_small(files)
+    if small is not None:
+        return obs.join(small, "file_only", "left")
+    several = guarded_broadcast(files.where("is_multi").select("city").distinct().withColumn("several", F.lit(True)))
+    placed = obs.withColumn("city", F.when(F.col("file_only").isNotNull(), city_from_path("file_only")))
+    flag = F.when(F.col("file_only").isNotNull(), F.coalesce("several", F.lit(False)))
+    return placed.join(several, "city", "left").withColumn("is_multi", flag).drop("several")
 
 
 def fill_missing(obs: DataFrame, defaults: dict[str, float] | None = None) -> DataFrame:
@@ -64,7 +72,7 @@ def clean_mapping(mapping: DataFrame) -> DataFrame:
     return mapping.select(
         city_key("city").alias("city"),
         F.initcap("state").alias("state"),
-        F.trim("latitude").try_cast("double").alias("latitude"),
-        F.trim("longitude").try_cast("double").alias("longitude"),
+        decimal_number("latitude").alias("latitude"),
+        decimal_number("longitude").alias("longitude"),
         F.initcap("region").alias("region"),
     )

@@ -9,11 +9,14 @@ smaller, so no task holds more than one city's days whatever the data size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherlens.functions import SCALE, exact_sum, fixed_point, is_finite
-from weatherlens.operators.daily_sql import CITY_DAYS_SQL, DAILY_WEATHER_SQL, exact_sum_sql, fixed_point_sql
+from weatherlens.operators.clean import with_calendar, with_city
+from weatherlens.operators.daily_sql import CITY_DAYS_SQL, CITY_FROM_PATH_SQL, DAILY_WEATHER_SQL, INSTANT_SQL, exact_sum_sql, fixed_point_sql
 
 CITY = ("state", "city")
 
@@ -221,3 +224,70 @@ SELECT CAST(row_number() OVER (ORDER BY total_precipitation DESC, state ASC NULL
 FROM (SELECT state, city, {exact_sum_sql("precipitation")} AS total_precipitation, count(*) AS n_days FROM city_days
       GROUP BY state, city HAVING count(precipitation) > 0)
 ORDER BY rank LIMIT 10"""
+
+
+def daily_pressure_profile(readings: DataFrame) -> DataFrame:
+    """Daily mean of both pressures per city, and the range of the sea-level one, in hPa.
+
+    The daily table leaves pressure out; days, cities and the merge of cities
+    with several files follow it, so the rows line up by city and date. Null and NaN
+    are ignored, and a day without any value keeps its row.
+    """
+    measures = ("pressure_msl", "surface_pressure")
+    obs = with_calendar(with_city(readings.where(F.col("file_only").isNotNull()).select("date", "file_only", *measures))).where(F.col("day").isNotNull())
+    values = obs.select("city", "day", "is_multi", F.when(F.col("is_multi"), F.col("date")).alias("stamp"), *[F.when(~F.isnan(m), F.col(m)).alias(m) for m in measures])
+    # Cities with one file collapse to a row a day here, others to one a timestamp.
+    merged = values.groupBy("city", "day", "is_multi", "stamp").agg(
+        *[F.sum(m).alias(f"sum_{m}") for m in measures], *[F.count(m).alias(f"n_{m}") for m in measures],
+        F.min("pressure_msl").alias("low"), F.max("pressure_msl").alias("high"),
+    )
+
+    def mean(m: str) -> Column:
+        total, n = F.col(f"sum_{m}"), F.col(f"n_{m}")
+        several = F.col("is_multi")
+        return F.try_divide(F.sum(F.when(several, F.try_divide(total, n)).otherwise(total)), F.sum(F.when(several, (n > 0).cast("long")).otherwise(n)))
+
+    stamp = F.try_divide(F.col("sum_pressure_msl"), F.col("n_pressure_msl"))
+    return merged.groupBy("city", F.col("day").alias("date")).agg(
+        *[mean(m).alias(m) for m in measures],
+        F.min(F.when(F.col("is_multi"), stamp).otherwise(F.col("low"))).alias("min_pressure_msl"),
+        F.max(F.when(F.col("is_multi"), stamp).otherwise(F.col("high"))).alias("max_pressure_msl"),
+    )
+
+
+RETURN_YEARS = (2, 10, 50, 100)
+# A year's greatest day counts if the year has at least this many days.
+COMPLETE_YEAR_DAYS = 360
+
+
+def rainfall_return_levels(days: DataFrame) -> DataFrame:
+    """Daily precipitation that each city must expect once in 2, 10, 50 and 100 years.
+
+    A Gumbel distribution is fitted by moments to the greatest daily precipitation of each
+    complete year. Cities with fewer than two such years have no level.
+    """
+    p = F.when(~F.isnan("precipitation"), F.col("precipitation"))
+    years = days.groupBy("state", "city", "year").agg(F.count(F.lit(1)).alias("n_days"), F.max(p).alias("greatest"))
+    counted = F.when(F.col("n_days") >= COMPLETE_YEAR_DAYS, F.col("greatest"))
+    fits = years.groupBy("state", "city").agg(F.count(counted).alias("n_years"), F.avg(counted).alias("m"), F.stddev_samp(counted).alias("s"))
+    t = F.explode(F.lit(list(RETURN_YEARS)))
+    level = F.col("m") - F.col("s") * (6**0.5 / math.pi) * (0.5772156649 + F.log(-F.log(1 - 1 / F.col("return_years"))))
+    return fits.withColumn("return_years", t).select("state", "city", "return_years", "n_years", F.when(F.col("n_years") >= 2, level).alias("level_mm"))
+
+
+DAILY_PRESSURE_PROFILE_SQL = f"""WITH obs AS (
+  SELECT *, {CITY_FROM_PATH_SQL} AS city, CAST({INSTANT_SQL} AS DATE) AS day,
+    CASE WHEN NOT isnan(pressure_msl) THEN pressure_msl END AS msl, CASE WHEN NOT isnan(surface_pressure) THEN surface_pressure END AS surface
+  FROM readings WHERE file_only IS NOT NULL),
+multi AS (SELECT city FROM obs GROUP BY city HAVING count(DISTINCT file_only) > 1),
+used AS (
+  SELECT city, day, msl, surface FROM obs WHERE city NOT IN (SELECT city FROM multi)
+  UNION ALL
+  SELECT city, day, avg(msl), avg(surface) FROM obs WHERE city IN (SELECT city FROM multi) GROUP BY city, date, day)
+SELECT city, day AS date, avg(msl), avg(surface), min(msl), max(msl) FROM used WHERE day IS NOT NULL GROUP BY city, day"""
+
+RAINFALL_RETURN_LEVELS_SQL = DAILY_WEATHER_SQL + CITY_DAYS_SQL + """,
+years AS (SELECT state, city, year, count(*) AS n, max(CASE WHEN NOT isnan(precipitation) THEN precipitation END) AS top FROM city_days GROUP BY ALL),
+fits AS (SELECT state, city, count(top) FILTER (n >= 360) AS n_years, avg(top) FILTER (n >= 360) AS m, stddev_samp(top) FILTER (n >= 360) AS s FROM years GROUP BY ALL)
+SELECT state, city, t AS return_years, n_years, CASE WHEN n_years >= 2 THEN m - s * sqrt(6) / pi() * (0.5772156649 + ln(-ln(1 - 1.0 / t))) END AS level_mm
+FROM fits, (SELECT unnest([2, 10, 50, 100]) AS t)"""

@@ -37,8 +37,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 def measured_bytes(df: DataFrame) -> int:
     """Size of a small frame: one aggregate job over its rows.
 
-    Strings are charged by length, other columns by a fixed overhead. The frame
-    should be cached by the caller so the count is not computed twice.
+    Strings are charged by length, other columns by a fixed overhead.
     """
     strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     total_len = F.lit(0)
@@ -50,35 +49,50 @@ def measured_bytes(df: DataFrame) -> int:
     return int(n * (ROW_OVERHEAD_BYTES + width) + chars)
 
 
-def guarded_broadcast(small: DataFrame, limit: int | None = None) -> DataFrame:
-    """Broadcast `small` only when its measured size is under the limit.
+def broadcast_if_small(small: DataFrame, limit: int | None = None) -> DataFrame | None:
+    """`small` marked for broadcast if its measured size is under the limit, else None.
 
-    Beyond the limit the frame is returned as it is, so Spark plans a shuffle
-    join and adaptive execution splits any skewed key.
+    Its rows are computed once, into the shared checkpoint folder. They are not
+    cached: Spark would hand a cached frame to later reads of the same paths,
+    which may hold new files by then.
     """
     spark = small.sparkSession
     limit = broadcast_limit(spark) if limit is None else limit
     if limit < 0:
-        return small
-    small = small.cache()
+        return None
+    shared_dir(spark)
+    small = small.checkpoint()
     size = measured_bytes(small)
     if size <= limit:
         log.info("broadcasting %d bytes", size)
         return F.broadcast(small)
-    log.info("side of %d bytes exceeds %d; shuffle join", size, limit)
-    return small
+    log.info("side of %d bytes exceeds %d", size, limit)
+    return None
+
+
+def guarded_broadcast(small: DataFrame, limit: int | None = None) -> DataFrame:
+    """Broadcast `small` only when its measured size is under the limit.
+
+    Beyond the limit the frame is returned as it is, so Spark plans a shuffle
+    join and adaptive execution splits any skewed key.
+    """
+    marked = broadcast_if_small(small, limit)
+    return small if marked is None else marked
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, from `spark.checkpoint.dir`.
 
-    Only when the session names none (local runs and tests) is a fresh local
-    folder created and set as the checkpoint folder.
+    Only when a local session names none is a fresh local folder created and
+    set as the checkpoint folder. On a cluster that would be a folder of one
+    machine, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="weatherlens-")
     sc.setCheckpointDir(local)
     return local

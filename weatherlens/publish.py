@@ -12,6 +12,7 @@ import datetime as dt
 import logging
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,27 @@ def feed_as_readings(feed: DataFrame) -> DataFrame:
     return feed.select([F.col(f.name).cast(f.dataType) for f in READINGS_SCHEMA.fields]).dropDuplicates()
 
 
+def remember_feed(spark: SparkSession, store: str, fresh: DataFrame) -> DataFrame:
+    """Add feed readings to the table's feed store and return all that it holds.
+
+    Readings the store has already are not added again, so a later feed builds on
+    the earlier ones and a repeated feed changes nothing.
+    """
+    try:
+        known = spark.read.schema(READINGS_SCHEMA).parquet(store)
+        fresh = fresh.exceptAll(known.distinct())
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    fresh.write.mode("append").parquet(store)
+    return spark.read.schema(READINGS_SCHEMA).parquet(store)
+
+
+def _rounded(daily: DataFrame) -> DataFrame:
+    """Daily rows with measures cut to six decimals, for comparison."""
+    return daily.select([F.round(name, 6).alias(name) if kind == "double" else F.col(name) for name, kind in daily.dtypes])
+
+
 def upsert_feed(
     spark: SparkSession,
     table: str,
@@ -96,14 +118,16 @@ def upsert_feed(
     over readings and feed. Rebuilt rows are compared with the stored rows of
     those cities; only states with a differing row are rewritten, each with
     its untouched cities' rows kept. Running it again with the same feed
-    changes nothing. Returns the states rewritten.
+    changes nothing, and feeds folded in earlier stay in: their readings are
+    kept beside the table, in `<table folder>_feed`. Returns the states rewritten.
     """
     path = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
     readings = read_observations(spark, *reading_roots)
     mapping = read_city_mapping(spark, mapping_path)
-    fresh = feed_as_readings(feed)
+    fresh = remember_feed(spark, f"{path.rstrip('/')}_feed", feed_as_readings(feed))
 
-    touched = guarded_broadcast(with_city(fresh.where(F.col("file_only").isNotNull())).select("city").distinct())
+    touched = guarded_broadcast(with_city(feed.where(F.col("file_only").isNotNull())).select("city").distinct())
+    fresh = with_city(fresh).join(touched, "city", "left_semi").select(*readings.columns)
     base = with_city(readings).join(touched, "city", "left_semi").select(*readings.columns)
     # The rebuilt city-days are written once to the shared scratch folder: both the
     # comparison and the rewrite read them from there instead of recomputing them.
@@ -113,7 +137,9 @@ def upsert_feed(
 
     stored = spark.table(table).select(*DAILY_COLUMNS)
     stored_touched = stored.join(touched, "city", "left_semi")
-    changed = rebuilt.exceptAll(stored_touched).unionByName(stored_touched.exceptAll(rebuilt))
+    # Means of disagreeing files may differ in the last bits from run to run; that is no change.
+    steady, steady_stored = _rounded(rebuilt), _rounded(stored_touched)
+    changed = steady.exceptAll(steady_stored).unionByName(steady_stored.exceptAll(steady))
     states = [r["state"] for r in changed.select("state").distinct().collect()]
     if not states:
         log.info("feed changes no city-day")

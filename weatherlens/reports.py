@@ -313,3 +313,13 @@ def fill_missing_days_model(spark: SparkSession, root: str) -> DataFrame:
 
 def heat_stress_days(spark: SparkSession, root: str) -> DataFrame:
     return kpi.heat_stress_days(_days(spark, root))
+
+
+def daily_pressure_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Daily air pressure per city, for storm and fog analyses."""
+    return climate.daily_pressure_profile(readings_of(spark, root))
+
+
+def rainfall_return_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Daily precipitation expected once in 2, 10, 50 and 100 years per city."""
+    return climate.rainfall_return_levels(_days(spark, root))

@@ -18,13 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherlens.functions import DECIMAL_TEXT
 from weatherlens.plans import guarded_broadcast
 from weatherlens.schema import MEASURES, READINGS_SCHEMA
 
 # Names a header may carry: the timestamp and the measures.
 CSV_COLUMNS = ("date", *MEASURES)
-# A plain decimal number, optionally signed, with surrounding spaces.
-DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 
 
 def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:

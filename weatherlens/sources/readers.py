@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +20,19 @@ def require_columns(df: DataFrame, needed, what: str) -> None:
 def read_observations(spark: SparkSession, *paths: str) -> DataFrame:
     """Read one or more Parquet roots of readings as one table, repeats kept.
 
-    Columns are taken from the files (footers merged when there are several
-    roots); numeric measures are cast to double and a measure that a root
-    lacks reads as null, so roots written at different times still union.
+    Each root is read by its own schema. Numeric measures are cast to double
+    and a measure that a root lacks reads as null, so roots written at
+    different times or with other number types still union.
     """
     if not paths:
         raise ValueError("no reading roots given")
-    reader = spark.read.option("mergeSchema", "true") if len(paths) > 1 else spark.read
-    df = reader.parquet(*paths)
-    require_columns(df, ("date", "file_only"), "readings")
-    cols = []
-    for field in READINGS_SCHEMA.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+
+    def read(path: str) -> DataFrame:
+        df = spark.read.parquet(path)
+        require_columns(df, ("date", "file_only"), "readings")
+        return df.select([(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in READINGS_SCHEMA.fields])
+
+    return reduce(DataFrame.unionByName, map(read, paths))
 
 
 def read_city_mapping(spark: SparkSession, path: str) -> DataFrame:

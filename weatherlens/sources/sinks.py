@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,24 +42,32 @@ def write_daily(
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Register a state-partitioned Parquet folder as a catalog table.
 
-    `name` may carry a database ('weather.daily'); the database is created if
-    needed. Existing partitions on disk are recovered, without which the table
-    reads as empty.
+    `name` may carry a database ('weather.daily'), which is created in the
+    session's warehouse if needed. A table already registered for this folder
+    has its partitions brought in line with the disk; one registered for
+    another folder is registered anew, which leaves its files alone.
     """
     if "." in name:
-        db = name.split(".", 1)[0]
-        if not spark.catalog.databaseExists(db):
-            from weatherlens.plans import shared_dir
-
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{shared_dir(spark)}/warehouse/{db}.db'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.', 1)[0]}`")
     if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
+        described = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE FORMATTED {name}").collect()}
+        if _same_folder(described["Location"], path):
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+            spark.catalog.refreshTable(name)
+            return
+        if described["Type"] != "EXTERNAL":
+            raise ValueError(f"{name} is a table that holds its own files")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
 
+def _same_folder(one: str, other: str) -> bool:
+    """Whether two spellings of a local path or URI name one folder."""
+    return re.sub("^file:/*", "/", one).rstrip("/") == re.sub("^file:/*", "/", other).rstrip("/")
+
+
 def read_daily_table(spark: SparkSession, name: str) -> DataFrame:
     """The registered daily table with its columns in published order."""
     return spark.table(name).select(*[F.col(c) for c in DAILY_COLUMNS])

@@ -48,26 +48,22 @@ def _batch_dir(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
-def _progress_before(spark: SparkSession, progress_path: str, batch_id: int):
-    """Greatest feed_seq seen by batches before `batch_id`, from the progress log."""
-    try:
-        prog = spark.read.parquet(progress_path)
-    except AnalysisException:  # no batch committed yet
-        return None
-    return prog.where(F.col("batch_id") < batch_id).agg(F.max("max_seq")).first()[0]
-
-
-def first_copies(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: per reading content, its earliest feed row and the newest feed_seq seen.
+def _unseen(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """The batch's feed rows, one per reading content, that no earlier batch has written.
 
-    State is one small row per distinct content, kept so that a copy arriving
-    any time later is still recognised.
+    Of copies within the batch the one with the smallest feed_seq stays.
+    `key` and `check` together identify a content in 128 bits.
     """
-    rows = feed.where(F.col("feed_seq").isNotNull()).withColumn("content_key", content_key())
-    return rows.groupBy("content_key").agg(
-        F.min(F.struct(*[F.col(c) for c in FEED_COLUMNS])).alias("first"),
-        F.max("feed_seq").alias("max_seq"),
-    )
+    text = F.col("content")
+    rows = batch.withColumn("content", content_key()).groupBy("content").agg(F.min(F.struct(*FEED_COLUMNS)).alias("first"))
+    keyed = rows.select("first.*", F.xxhash64(text).alias("key"), F.xxhash64(F.lit("check"), text).alias("check"))
+    try:
+        seen = batch.sparkSession.read.parquet(seen_path).where(F.col("batch_id") < batch_id)
+    except AnalysisException as e:  # no batch committed yet
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return keyed
+    return keyed.join(seen, ["key", "check"], "left_anti")
 
 
 ALERT_RULES = (
@@ -100,29 +96,24 @@ def append_feed(
 ) -> StreamingQuery:
     """Append the feed to a readings store exactly once, dropping re-sent copies.
 
-    Each content is written once, as its earliest feed row: the streaming
-    aggregate emits every content touched by a batch, and only those whose
-    earliest feed_seq is newer than everything seen before are new. The
-    progress log records the newest feed_seq per batch. Optionally the new
-    rows' threshold alerts go to an append-only alerts table.
+    Each content is written once. Every batch notes the contents it wrote, and
+    later batches leave those out, however long a copy takes to arrive and in
+    whatever order feed_seq comes. A replayed batch ignores its own note. Optionally the
+    new rows' threshold alerts go to an append-only alerts table.
     """
-    spark = feed.sparkSession
-    progress = f"{checkpoint}/_feed_progress"
+    seen = f"{checkpoint}/_feed_contents"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = _progress_before(spark, progress, batch_id)
-        out = batch.select("first.*", "max_seq")
-        if before is not None:
-            out = out.where(F.col("feed_seq") > F.lit(before))
-        new = out.select(*FEED_COLUMNS).cache()
+        new = _unseen(batch, seen, batch_id).cache()
+        rows = new.select(*FEED_COLUMNS)
         if readings_path:
-            new.write.mode("overwrite").parquet(_batch_dir(readings_path, batch_id))
+            rows.write.mode("overwrite").parquet(_batch_dir(readings_path, batch_id))
         if alerts_path:
-            threshold_alerts(new).write.mode("overwrite").parquet(_batch_dir(alerts_path, batch_id))
-        batch.agg(F.max("max_seq").alias("max_seq")).write.mode("overwrite").parquet(_batch_dir(progress, batch_id))
+            threshold_alerts(rows).write.mode("overwrite").parquet(_batch_dir(alerts_path, batch_id))
+        new.select("key", "check").write.mode("overwrite").parquet(_batch_dir(seen, batch_id))
         new.unpersist()
 
-    writer = first_copies(feed).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = feed.where(F.col("feed_seq").isNotNull()).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, trigger)
 
 
