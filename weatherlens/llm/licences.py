@@ -63,8 +63,7 @@ _ISC = (
 # Whole licence texts: identifier, text. Titles and copyright lines may be absent.
 TEXTS = [("MIT", _GRANT), ("MIT", "MIT License\n" + _GRANT), ("MIT", "The MIT License (MIT)\n" + _GRANT), ("ISC", _ISC), ("ISC", "ISC License\n" + _ISC)]
 
-# Every known text holds one of these words in its canonical form, so texts without them need no digest.
-MARKS = ("license", "licence", "licensed", "released", "distributed", "permission")
+# Every known text holds one of these, so texts without them need no digest.
 _MARK_PATTERN = "(?i)licen[sc]e|released under|distributed under|permission"
 
 
