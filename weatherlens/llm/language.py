@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherlens.llm.samples import hash_order, may_be_chosen
+
 BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS
 DIMENSIONS = 16
@@ -131,8 +133,8 @@ def identify(model: Model, text: str | None) -> tuple[str, float]:
     return model.languages[best], float(scores[best])
 
 
-def training_sample(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", size: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
-    """At most `size` labelled texts in an order fixed by their hash, each as some words from all over it."""
+def training_sample(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", size: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
+    """At most `size` labelled texts, each as some words from all over it. Ids only spread the choice, so that copies don't crowd it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,9 +144,9 @@ def training_sample(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                 samples.append(" ".join(word[:_LONGEST_WORD] for word in words[:: max(1, len(words) // TRAINING_WORDS)][:TRAINING_WORDS]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(samples, pa.string())], ["lang", "order", "words"])
 
-    text = F.col(text_col).cast("string")
-    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text).alias("order"), text.alias("text")).dropna()
-    rows = labelled.mapInArrow(run, "lang string, order long, words string").orderBy("order", "words", "lang").limit(size)
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).where("lang is not null")
+    chosen = labelled.where("text is not null").select("lang", hash_order("id", "text").alias("order"), "text").where(may_be_chosen(F.col("order"), size, labelled.count()))
+    rows = chosen.mapInArrow(run, "lang string, order long, words string").orderBy("order", "words", "lang").limit(size)
     return [(row["words"], row["lang"]) for row in rows.collect()]
 
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherlens.llm.samples import hashed_sample
+
 # Labelled documents that training reads at most.
 TRAINING_DOCUMENTS = 20_000
 TREES = 24
@@ -161,7 +163,7 @@ def fit_rules(x: np.ndarray, y: np.ndarray, seed: int = 5) -> RuleEnsemble:
 def learn_quality(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) -> RuleEnsemble:
     """Fit the ensemble to documents with a `quality` label, at most `size` of them in an order fixed by their ids."""
     marked = labels.select("doc_id", F.col("quality").cast("double").alias("quality")).where("doc_id is not null and quality in (0, 1)")
-    chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(size)
+    chosen = hashed_sample(marked, size, marked.count(), "doc_id", "quality")
     # The sample's bound keeps this side under a megabyte.
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = known.select("doc_id", "quality", statistics_column(F.col("text")).alias("s")).select("doc_id", "quality", "s.*").toPandas().sort_values(["doc_id", *STATISTICS])

@@ -19,7 +19,7 @@ import regex
 from tokenizers import Tokenizer
 
 # Entries kept per worker process before a memory starts afresh, and the longest string kept.
-MEMORY_ENTRIES = 700_000
+MEMORY_ENTRIES = 600_000
 MEMORY_CHARS = 48
 
 # The characters that tokenizer patterns call white space. Python's split()
