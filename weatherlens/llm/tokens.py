@@ -19,7 +19,7 @@ import regex
 from tokenizers import Tokenizer
 
 # Entries kept per worker process before a memory starts afresh, and the longest string kept.
-MEMORY_ENTRIES = 600_000
+MEMORY_ENTRIES = 900_000
 MEMORY_CHARS = 48
 
 # The characters that tokenizer patterns call white space. Python's split()
@@ -96,10 +96,11 @@ class TextEncoder:
 
     def _split(self, text: str) -> list[str]:
         """Pieces of a short string in the byte alphabet."""
+        if text.isascii() and text.isprintable():  # of these characters only the space is spelt otherwise
+            pieces = self.pattern.findall(text.lower() if self.lowers else text)
+            return [piece.replace(" ", self.bytes[32]) for piece in pieces] if " " in text else pieces
         if _SETTLED.fullmatch(text):
             pieces = self.pattern.findall(text.lower() if self.lowers else text)
-            if text.isascii():
-                return [piece.translate(self.bytes) for piece in pieces]
             return [piece.encode().decode("latin-1").translate(self.bytes) for piece in pieces]
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
