@@ -113,7 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
     spark = docs.sparkSession
     stored = scratch_path(spark, "token-pieces")
     # Written once: a piece's rank must not change between counting and placing.
-    cut_pieces(docs, tokenizer_path, capacity, id_col, text_col, end_id).write.option("compression", "zstd").parquet(stored)
+    cut_pieces(docs, tokenizer_path, capacity, id_col, text_col, end_id).write.parquet(stored)
     pieces = spark.read.parquet(stored)
 
     by_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))

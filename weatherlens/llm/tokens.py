@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import struct
+from codecs import charmap_decode
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -86,7 +87,7 @@ class TextEncoder:
         self.lowers = "Lowercase" in text
         patterns = re.findall(r'"Regex": ("(?:[^"\\]|\\.)*")', json.dumps(described["pre_tokenizer"]))
         self.pattern = regex.compile(json.loads(patterns[0]) if patterns else _BYTE_LEVEL_PATTERN)
-        self.bytes = byte_alphabet()
+        self.bytes = "".join(character for _, character in sorted(byte_alphabet().items()))
         model = self.tokenizer.model
         piece_ids = encode_piece or (lambda piece: [token.id for token in model.tokenize(piece)])
         self.pieces = Memory(lambda piece: _packed(piece_ids(piece)))
@@ -101,7 +102,7 @@ class TextEncoder:
             return [piece.replace(" ", self.bytes[32]) for piece in pieces] if " " in text else pieces
         if _SETTLED.fullmatch(text):
             pieces = self.pattern.findall(text.lower() if self.lowers else text)
-            return [piece.encode().decode("latin-1").translate(self.bytes) for piece in pieces]
+            return [charmap_decode(piece.encode(), "strict", self.bytes)[0] for piece in pieces]
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
