@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+from compare import same_rows
 from pyspark.sql import functions as F
 
+from weatherlens import publish, reports
 from weatherlens.operators.clean import with_city
 from weatherlens.operators.daily import build_daily
 from weatherlens.publish import feed_as_readings, query_state_daily, run_daily_job, upsert_feed
@@ -91,3 +93,18 @@ def test_new_file_gets_its_city_and_roots_may_differ_in_types(spark, workdir):
     spark.createDataFrame([("2020-01-01 00:00:00", "/a/Cyr.csv", 3)], rows.format("int")).write.mode("append").parquet(f"{workdir}/a")
     found = with_city(read_observations(spark, f"{workdir}/a", f"{workdir}/b"))
     assert sorted(found.select("city", "temperature_2m").collect()) == [("Aro", 1.0), ("Bel", 2.5), ("Cyr", 3.0)]
+
+
+def test_dashboard_from_the_published_table_equals_the_reports(spark, odd_dir):
+    stored = publish.published_dashboard(spark, odd_dir).collect()
+    names = "solar_potential climate_trend rainfall_risk average_humidity temperature_anomaly ideal_travel_days precipitation_trend".split()
+    assert {row["kpi"] for row in stored} == set(names)
+    for name in names:
+        rows = [row.asDict() for row in getattr(reports, name)(spark, odd_dir).collect()]
+        keys = ("state", "city", "year", "month", "date")
+        want = [
+            (measure, *(row.get(key) for key in keys), None if value is None else float(value), row.get("year_class"))
+            for row in rows for measure, value in row.items() if measure not in (*keys, "year_class") and not isinstance(value, str)
+        ]
+        got = [tuple(row)[1:] for row in stored if row["kpi"] == name]
+        assert same_rows(got, want)[0], name

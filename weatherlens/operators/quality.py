@@ -137,6 +137,33 @@ def unmapped_cities(readings: DataFrame, mapping: DataFrame) -> DataFrame:
     return per_city.join(guarded_broadcast(keys), "city", "left_anti")
 
 
+def _shortened(names: Column, rounds: int) -> Column:
+    """All texts left of a name after deleting up to `rounds` characters, the name included."""
+    found = F.array(names)
+    for _ in range(rounds):
+        less = F.flatten(F.transform(found, lambda text: F.when(
+            F.length(text) > 0, F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))),
+        ).otherwise(F.array().cast("array<string>"))))
+        found = F.array_union(found, less)
+    return found
+
+
+def suggest_city_matches(readings: DataFrame, mapping: DataFrame, max_distance: int = 2) -> DataFrame:
+    """The listed cities whose names are nearest to each unlisted city's, at most `max_distance` edits away.
+
+    Names within that distance become equal once at most that many characters are deleted
+    from each, so only cities that share such a shortened name are compared. A
+    city without a suggestion keeps one row with nulls.
+    """
+    unlisted = unmapped_cities(readings, mapping).where("city != ''").select("city", "n_rows").checkpoint()
+    listed = clean_mapping(mapping).where("city != ''").select(F.col("city").alias("candidate")).distinct()
+    ours = unlisted.select("city", F.explode(_shortened(F.lower("city"), max_distance)).alias("short"))
+    theirs = listed.select("candidate", F.explode(_shortened(F.lower("candidate"), max_distance)).alias("short"))
+    pairs = ours.join(theirs, "short").select("city", "candidate").distinct().withColumn("distance", F.levenshtein(F.lower("city"), F.lower("candidate")))
+    near = pairs.where(F.col("distance") <= max_distance).withColumn("least", F.min("distance").over(Window.partitionBy("city"))).where("distance = least")
+    return unlisted.join(near, "city", "left").select("city", "candidate", "distance", "n_rows")
+
+
 def ambiguous_city_mappings(mapping: DataFrame) -> DataFrame:
     """City keys the cleaned list maps more than once."""
     geo = clean_mapping(mapping).where(F.col("city").isNotNull())
@@ -278,9 +305,7 @@ def validate_readings(readings: DataFrame) -> DataFrame:
 def split_readings(readings: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write clean rows and quarantined rows (with reason) as Parquet; return row counts per reason.
 
-    The checks run once: the tagged rows are written to the quarantine
-    location partitioned by pass/fail and read back per side, so the two
-    outputs together are exactly the input.
+    Each row has a reason or none, so the two outputs together are exactly the input.
     """
     cols = [f.name for f in READINGS_SCHEMA.fields]
     tagged = with_reason(readings)
@@ -414,6 +439,12 @@ SELECT city, count(*) AS n_rows, count(DISTINCT file_only) AS n_files, min(day)
 FROM r WHERE city NOT IN (SELECT {city_key_sql("city")} FROM city_mapping WHERE city IS NOT NULL)
 GROUP BY city"""
 
+SUGGEST_CITY_MATCHES_SQL = f"""WITH u AS ({UNMAPPED_CITIES_SQL}),
+g AS (SELECT DISTINCT {city_key_sql('city')} AS candidate FROM city_mapping),
+p AS (SELECT u.city, candidate, levenshtein(lower(u.city), lower(candidate)) AS distance FROM u JOIN g ON candidate <> ''),
+n AS (SELECT * FROM p WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY city))
+SELECT u.city, candidate, distance, n_rows FROM u LEFT JOIN n USING (city) WHERE u.city <> ''"""
+
 AMBIGUOUS_CITY_MAPPINGS_SQL = f"""WITH g AS (
   SELECT {city_key_sql("city")} AS city,
     array_to_string(list_transform(string_split(state, ' '), lambda w: concat(upper(w[1]), lower(w[2:]))), ' ') AS state,

@@ -11,11 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from weatherlens.operators import kpi
 from weatherlens.operators.clean import with_city
 from weatherlens.operators.daily import build_daily
 from weatherlens.operators.daily_sql import BUILD_DAILY_WEATHER_SQL, DAILY_WEATHER_SQL
@@ -159,6 +162,57 @@ def upsert_feed(
     return states
 
 
+def published_days(daily: DataFrame, *keys: str) -> DataFrame:
+    """Rows of the published table with a date, once per `keys` and date: a city listed twice must not count twice."""
+    named = daily.withColumn("state", F.when(F.col("state") != "", F.col("state")))
+    return named.where(F.col("date").isNotNull()).dropDuplicates([*keys, "date"])
+
+
+def dashboard_kpis(daily: DataFrame) -> DataFrame:
+    """The dashboard's seven indicators as one long table, computed from the published daily table.
+
+    One row per indicator row and numeric column: kpi, measure, the indicator's keys (null
+    where it has none of that name), the value as a double, and a label for the wet or dry class of a year.
+    """
+    days, all_days = published_days(daily, "state", "city"), published_days(daily, "city")
+    tables = {
+        "solar_potential": kpi.solar_potential(days),
+        "climate_trend": kpi.climate_trend(all_days),
+        "rainfall_risk": kpi.rainfall_risk(days),
+        "average_humidity": kpi.average_humidity(all_days),
+        "temperature_anomaly": kpi.temperature_anomaly(days),
+        "ideal_travel_days": kpi.ideal_travel_days(days),
+        "precipitation_trend": kpi.precipitation_trend(days),
+    }
+    keys = {"state": "string", "city": "string", "year": "int", "month": "int", "date": "date"}
+    parts = []
+    for name, table in tables.items():
+        measures = [f.name for f in table.schema.fields if isinstance(f.dataType, NumericType) and f.name not in keys]
+        values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]))
+        own = [(F.col(key) if key in table.columns else F.lit(None)).cast(kind).alias(key) for key, kind in keys.items()]
+        label = F.col("year_class") if "year_class" in table.columns else F.lit(None)
+        parts.append(table.select(F.lit(name).alias("kpi"), *own, label.cast("string").alias("label"), values.alias("m")))
+    return reduce(DataFrame.unionByName, parts).select("kpi", "m.measure", *keys, "m.value", "label")
+
+
+def publish_dashboard(spark: SparkSession, daily_table: str, path: str, table: str) -> DataFrame:
+    """Write the dashboard's indicators as `table`, one partition each, replacing the earlier ones.
+
+    Every refresh takes a new `path`; readers see the old figures until the catalog
+    entry changes.
+    """
+    dashboard_kpis(read_daily_table(spark, daily_table)).repartition("kpi").write.partitionBy("kpi").parquet(path)
+    register_table(spark, table, path)
+    return spark.table(table).select("kpi", "measure", "state", "city", "year", "month", "date", "value", "label")
+
+
+def published_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the daily table for a folder of tables, then the dashboard's indicators from it."""
+    name = f"weather.daily_{uuid.uuid4().hex[:12]}"
+    run_daily_job(spark, [f"{root}/readings.parquet"], f"{root}/city_mapping.parquet", scratch_path(spark, "daily-weather"), name)
+    return publish_dashboard(spark, name, scratch_path(spark, "dashboard"), f"{name}_kpis")
+
+
 def published_daily(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch job over a folder of tables into a fresh scratch folder and return the table."""
     out = scratch_path(spark, "daily-weather")

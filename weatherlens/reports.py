@@ -9,12 +9,17 @@ form each analysis is defined on.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weatherlens.operators import climate, daily, kpi, quality, reconcile
 from weatherlens.operators.clean import clean_mapping
+from weatherlens.plans import scratch_path
 from weatherlens.sources import read_city_mapping, read_observations
 
+log = logging.getLogger(__name__)
+
 
 def readings_of(spark: SparkSession, root: str) -> DataFrame:
     return read_observations(spark, f"{root}/readings.parquet")
@@ -238,6 +243,10 @@ def unmapped_cities(spark: SparkSession, root: str) -> DataFrame:
     return quality.unmapped_cities(readings_of(spark, root), mapping_of(spark, root))
 
 
+def suggest_city_matches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.suggest_city_matches(readings_of(spark, root), mapping_of(spark, root))
+
+
 def ambiguous_city_mappings(spark: SparkSession, root: str) -> DataFrame:
     return quality.ambiguous_city_mappings(mapping_of(spark, root))
 
@@ -251,7 +260,11 @@ def gap_fill_hourly_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_readings(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_readings(readings_of(spark, root))
+    """Split the readings into stored clean rows and quarantined rows, log the counts per reason, and return the quarantined ones."""
+    clean, quarantine = scratch_path(spark, "clean-readings"), scratch_path(spark, "quarantined-readings")
+    counts = quality.split_readings(readings_of(spark, root), clean, quarantine)
+    log.info("readings per reason: %s", {row["reason"]: row["n_rows"] for row in counts.collect()})
+    return spark.read.parquet(quarantine)
 
 
 def approx_top_cities_by_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -263,10 +276,11 @@ def wind_rose(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_city_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Typed readings from the raw CSV lines stored in `csv_lines.parquet`."""
-    from weatherlens.sources.csv_ingest import ingest_lines
+    """Store the raw CSV lines of `csv_lines.parquet` as typed readings, with malformed lines and faulty headers beside them."""
+    from weatherlens.sources.csv_ingest import store_lines
 
-    return ingest_lines(spark.read.parquet(f"{root}/csv_lines.parquet"))
+    stored = scratch_path(spark, "ingested")
+    return store_lines(spark.read.parquet(f"{root}/csv_lines.parquet"), f"{stored}/readings", f"{stored}/quarantine", f"{stored}/headers")
 
 
 def nearby_city_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -323,3 +337,10 @@ def daily_pressure_profile(spark: SparkSession, root: str) -> DataFrame:
 def rainfall_return_levels(spark: SparkSession, root: str) -> DataFrame:
     """Daily precipitation expected once in 2, 10, 50 and 100 years per city."""
     return climate.rainfall_return_levels(_days(spark, root))
+
+
+def heavy_rain_events(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy rain joined into events across neighbouring cities and days, for flood analysis."""
+    from weatherlens.operators import events
+
+    return events.heavy_rain_events(daily_weather_unique_mapping(spark, root))

@@ -97,22 +97,17 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return data.select("file_path", "line_number", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def ingest_city_csv(
-    spark: SparkSession,
-    paths: list[str],
-    output_path: str,
-    quarantine_path: str,
-    report_path: str,
-) -> DataFrame:
-    """Read per-city CSV files by header and write readings, quarantined lines and the header report as Parquet.
-
-    Returns the written readings.
-    """
-    lines = read_csv_lines(spark, *paths)
+def store_lines(lines: DataFrame, output_path: str, quarantine_path: str, report_path: str) -> DataFrame:
+    """Write readings, quarantined lines and the header report of raw CSV lines as Parquet; returns the written readings."""
     ingest_lines(lines).write.mode("overwrite").parquet(output_path)
     quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_path)
     header_report(lines).write.mode("overwrite").parquet(report_path)
-    return spark.read.parquet(output_path)
+    return lines.sparkSession.read.parquet(output_path)
+
+
+def ingest_city_csv(spark: SparkSession, paths: list[str], output_path: str, quarantine_path: str, report_path: str) -> DataFrame:
+    """Read per-city CSV files by header and store what they hold, as `store_lines` does."""
+    return store_lines(read_csv_lines(spark, *paths), output_path, quarantine_path, report_path)
 
 
 def _measure_sql(name: str) -> str:
