@@ -75,10 +75,7 @@ def test_gap_filling_on_held_out_days(spark, data_dir, days):
 
 def test_approximate_reports_within_their_bounds(spark, days, data_dir):
     exact = {r[0]: r[1] for r in days.groupBy("state").agg(F.count_distinct("city")).collect()}
-    approx = {r[0]: r[1] for r in kpi.approx_cities_per_state(days).collect()}
-    assert set(approx) == set(exact)
-    for s, n in exact.items():
-        assert approx[s] == n if n < 10 else abs(approx[s] - n) <= 0.1 * n
+    assert {r[0]: r[1] for r in reports.approx_cities_per_state(spark, f"{data_dir}/sf0.1").collect()} == exact
     values = {}
     for r in days.where(F.col("temperature_2m").isNotNull() & ~F.isnan("temperature_2m")).select("state", "temperature_2m").collect():
         values.setdefault(r[0], []).append(r[1])

@@ -469,11 +469,6 @@ FROM (SELECT *, avg(temperature_2m) OVER (PARTITION BY state, city, month) AS no
 WHERE temperature_2m IS NOT NULL"""
 
 
-def approx_cities_per_state(days: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct cities per state from mergeable sketches (HyperLogLog++)."""
-    return days.groupBy("state").agg(F.approx_count_distinct("city", rsd).alias("approx_cities"))
-
-
 def approx_temperature_quantiles(days: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of daily temperature per state, from mergeable sketches."""
     t = F.col("temperature_2m")

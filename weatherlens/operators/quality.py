@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weatherlens.functions import day_of, hour_of, is_number, parse_instant
 from weatherlens.operators.clean import clean_mapping, with_city
-from weatherlens.operators.daily_sql import CITY_FROM_PATH_SQL, INSTANT_SQL, city_key_sql
+from weatherlens.operators.daily_sql import CITY_FROM_PATH_SQL, DAILY_WEATHER_SQL, INSTANT_SQL, city_key_sql
 from weatherlens.plans import guarded_broadcast
 from weatherlens.schema import MEASURES, READINGS_SCHEMA
 
@@ -137,6 +137,17 @@ def unmapped_cities(readings: DataFrame, mapping: DataFrame) -> DataFrame:
     return per_city.join(guarded_broadcast(keys), "city", "left_anti")
 
 
+def cities_per_state(readings: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Number of cities with a dated reading per state; unlisted cities count under the null state.
+
+    Readings shrink to one row per city before any shuffle, so counting exactly costs no more than a sketch.
+    """
+    rows = with_city(readings.where(F.col("file_only").isNotNull()).select("file_only", "date"))
+    cities = rows.where(parse_instant("date").isNotNull()).select("city").distinct()
+    listed = clean_mapping(mapping).where(F.col("city").isNotNull()).select("city", "state").distinct()
+    return cities.join(guarded_broadcast(listed), "city", "left").groupBy("state").agg(F.count(F.lit(1)).alias("approx_cities"))
+
+
 def _shortened(names: Column, rounds: int) -> Column:
     """All texts left of a name after deleting up to `rounds` characters, the name included."""
     found = F.array(names)
@@ -439,6 +450,9 @@ SELECT city, count(*) AS n_rows, count(DISTINCT file_only) AS n_files, min(day)
 FROM r WHERE city NOT IN (SELECT {city_key_sql("city")} FROM city_mapping WHERE city IS NOT NULL)
 GROUP BY city"""
 
+# Reference SQL for DuckDB: distinct cities per state in the daily table.
+CITIES_PER_STATE_SQL = DAILY_WEATHER_SQL + "\nSELECT state, count(DISTINCT city) FROM daily_weather WHERE date IS NOT NULL GROUP BY state"
+
 SUGGEST_CITY_MATCHES_SQL = f"""WITH u AS ({UNMAPPED_CITIES_SQL}),
 g AS (SELECT DISTINCT {city_key_sql('city')} AS candidate FROM city_mapping),
 p AS (SELECT u.city, candidate, levenshtein(lower(u.city), lower(candidate)) AS distance FROM u JOIN g ON candidate <> ''),

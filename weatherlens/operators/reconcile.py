@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherlens.functions import exact_avg, zero_if_missing
+from weatherlens.functions import day_of, exact_avg, is_number, parse_instant, zero_if_missing
 from weatherlens.operators.clean import with_city
-from weatherlens.operators.daily_sql import CITY_FROM_PATH_SQL
+from weatherlens.operators.daily_sql import CITY_FROM_PATH_SQL, INSTANT_SQL
 from weatherlens.schema import DAILY_MEASURES
 
 
@@ -42,8 +42,56 @@ def merged_hourly_readings(readings: DataFrame) -> DataFrame:
         F.min("file_only").alias("file_only"),
     )
 
+
+def _greatest_gap(files: Column, measure: str) -> Column:
+    """Greatest difference between values of two different files; `files` holds each file's highest and lowest values.
+
+    It involves the file with the highest value or the one with the lowest, each against all others.
+    """
+    numbered = F.transform(files, lambda file, i: F.struct(file["high"][measure].alias("high"), file["low"][measure].alias("low"), i.alias("i")))
+    known = F.filter(numbered, lambda file: file["high"].isNotNull())
+    top = F.array_max(F.transform(known, lambda file: F.struct(file["high"].alias("value"), file["i"].alias("i"))))
+    bottom = F.array_min(F.transform(known, lambda file: F.struct(file["low"].alias("value"), file["i"].alias("i"))))
+    below = top["value"] - F.array_min(F.transform(F.filter(known, lambda file: file["i"] != top["i"]), lambda file: file["low"]))
+    above = F.array_max(F.transform(F.filter(known, lambda file: file["i"] != bottom["i"]), lambda file: file["high"])) - bottom["value"]
+    return F.greatest(below, above)
+
+
+def city_day_reconciliation(readings: DataFrame) -> DataFrame:
+    """Audit of the merge of overlapping files: per multi-file city and day, timestamps merged and how far files disagreed.
+
+    Readings are first reduced to each file's range per timestamp, so a
+    timestamp gathers one small entry per file that reports it.
+    """
+    obs = with_city(readings.where(F.col("file_only").isNotNull()).select("date", "file_only", *DAILY_MEASURES)).where("is_multi")
+    obs = obs.withColumn("snow_depth", zero_if_missing("snow_depth")).withColumn("day", day_of(parse_instant("date"))).where("day is not null")
+    known = {m: F.when(is_number(m), F.col(m)) for m in DAILY_MEASURES}
+    per_file = obs.groupBy("city", "day", "date", "file_only").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(x).alias(f"high_{m}") for m, x in known.items()], *[F.min(x).alias(f"low_{m}") for m, x in known.items()]
+    )
+    sides = [F.struct(*[F.col(f"{side}_{m}").alias(m) for m in DAILY_MEASURES]).alias(side) for side in ("high", "low")]
+    stamps = per_file.groupBy("city", "day", "date").agg(F.sum("n").alias("n"), F.collect_list(F.struct(*sides)).alias("files"))
+    shared = F.size("files") > 1
+    gaps = stamps.select("city", "day", "n", shared.alias("shared"), *[F.when(shared, _greatest_gap(F.col("files"), m)).alias(m) for m in DAILY_MEASURES])
+    return gaps.groupBy("city", F.col("day").alias("date")).agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_timestamps"), F.count_if(F.col("n") > 1).alias("merged_timestamps"), F.count_if("shared").alias("shared_timestamps"),
+        *[F.max(m).alias(f"{m}_diff") for m in DAILY_MEASURES],
+    )
+
+
 # Reference SQL for DuckDB over `readings`.
 
+# Every pair of rows from different files at one timestamp.
+CITY_DAY_RECONCILIATION_SQL = f"""WITH r AS (
+  SELECT * REPLACE (CASE WHEN snow_depth IS NULL OR isnan(snow_depth) THEN 0.0 ELSE snow_depth END AS snow_depth),
+    {CITY_FROM_PATH_SQL} AS city, CAST({INSTANT_SQL} AS DATE) AS day FROM readings WHERE file_only IS NOT NULL),
+o AS (SELECT * FROM r WHERE day IS NOT NULL AND city IN (SELECT city FROM r GROUP BY city HAVING count(DISTINCT file_only) > 1)),
+s AS (SELECT city, day, date, count(*) AS n, count(DISTINCT file_only) AS files FROM o GROUP BY ALL),
+c AS (SELECT city, day, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS stamps, count(*) FILTER (n > 1) AS merged, count(*) FILTER (files > 1) AS shared FROM s GROUP BY ALL),
+p AS (SELECT a.city, a.day, {", ".join(f"max(abs(a.{m} - b.{m})) FILTER (NOT isnan(a.{m}) AND NOT isnan(b.{m})) AS {m}" for m in DAILY_MEASURES)}
+  FROM o a JOIN o b ON a.city = b.city AND a.date = b.date AND a.file_only < b.file_only GROUP BY ALL)
+SELECT c.*, p.* EXCLUDE (city, day) FROM c LEFT JOIN p USING (city, day)"""
+
 CITY_FILE_PROFILE_SQL = f"""SELECT city, n_files, n_rows,
   CASE WHEN n_files > 1 THEN 'multi' WHEN n_files = 1 THEN 'single' ELSE 'none' END AS kind
 FROM (SELECT {CITY_FROM_PATH_SQL} AS city, count(DISTINCT file_only) AS n_files, count(*) AS n_rows

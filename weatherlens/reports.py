@@ -83,6 +83,10 @@ def merged_hourly_readings(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.merged_hourly_readings(readings_of(spark, root))
 
 
+def city_day_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.city_day_reconciliation(readings_of(spark, root))
+
+
 def clean_city_mapping(spark: SparkSession, root: str) -> DataFrame:
     return clean_mapping(mapping_of(spark, root))
 
@@ -168,7 +172,7 @@ def daily_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_cities_per_state(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.approx_cities_per_state(_days(spark, root))
+    return quality.cities_per_state(readings_of(spark, root), mapping_of(spark, root))
 
 
 def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
