@@ -18,7 +18,7 @@ def days(spark, data_dir):
 
 def test_zones_assign_each_city_to_its_nearest_centre(spark, days):
     zones = models.climate_zone_clusters(kpi.city_climate_normals(days), k=4).collect()
-    assert len(zones) > 4
+    assert len(zones) == days.select("state", "city").distinct().count()
     raw = [r["raw"] for r in zones]
     dims = len(raw[0])
     means = [sum(v[i] for v in raw) / len(raw) for i in range(dims)]
@@ -57,11 +57,12 @@ def test_sensor_anomalies_catch_sentinels(spark, data_dir):
 
 def test_gap_filling_on_held_out_days(spark, data_dir, days):
     mapping = reports.mapping_of(spark, f"{data_dir}/sf0.1")
-    held = days.where((F.pmod(F.xxhash64("city", "date"), F.lit(10)) == 3) & F.col("temperature_2m").between(-60, 60))
+    sound = models.without_faults(days).where("temperature_2m is not null")
+    held = sound.where(F.pmod(F.xxhash64("city", "date"), F.lit(10)) == 3)
     train = days.join(held.select("state", "city", "date"), ["state", "city", "date"], "left_anti")
     est = models.fill_missing_days_model(train, mapping)
     truth = held.select("state", "city", "date", F.col("temperature_2m").alias("actual"))
-    normal = train.groupBy("state", "city", "month").agg(F.avg("temperature_2m").alias("normal"))
+    normal = sound.join(held, ["state", "city", "date"], "left_anti").groupBy("state", "city", "month").agg(F.avg("temperature_2m").alias("normal"))
     cmp = est.join(truth, ["state", "city", "date"]).withColumn("month", F.month("date")).join(normal, ["state", "city", "month"])
     row = cmp.agg(
         F.count(F.lit(1)).alias("n"),
@@ -70,7 +71,7 @@ def test_gap_filling_on_held_out_days(spark, data_dir, days):
     ).first()
     # Held-out days at either end of a city's record lie outside its span and are not gaps.
     assert 0.9 * held.count() <= row["n"] <= held.count()
-    assert row["model"] <= row["climatology"] * 1.01
+    assert row["model"] < row["climatology"], row
 
 
 def test_approximate_reports_within_their_bounds(spark, days, data_dir):
