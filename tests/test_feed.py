@@ -6,12 +6,11 @@ import datetime as dt
 
 from weatherlens.schema import FEED_SCHEMA
 from weatherlens.sources import read_feed_stream
-from weatherlens.streaming.feed import append_feed, read_batches
+from weatherlens.streaming.feed import append_feed, read_batches, rollup_feed
 
 
-def _arrive(spark, folder, rows):
+def _arrive(spark, folder, rows, at=dt.datetime(2024, 12, 1)):
     """Feed files made up for the test: (feed_seq, temperature) readings of one station."""
-    at = dt.datetime(2024, 12, 1)
     named = [{"feed_seq": seq, "arrived_at": at, "date": "2024-12-01 00:00:00", "temperature_2m": t, "file_only": "/live/Aro_1.csv"} for seq, t in rows]
     full = [tuple(row.get(f.name) for f in FEED_SCHEMA.fields) for row in named]
     spark.createDataFrame(full, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
@@ -23,3 +22,20 @@ def test_late_sequence_numbers_are_stored_and_copies_are_not(spark, workdir):
         _arrive(spark, landing, rows)
         append_feed(read_feed_stream(spark, landing, 1), checkpoint, readings_path=out).awaitTermination()
     assert sorted(r["feed_seq"] for r in read_batches(spark, out).select("feed_seq").collect()) == [1, 2, 3, 4]
+
+
+def test_a_day_closes_once_with_what_arrived_in_time(spark, workdir):
+    landing, out, checkpoint = f"{workdir}/landing", f"{workdir}/out", f"{workdir}/checkpoint"
+    arrivals = [
+        (dt.datetime(2024, 12, 1, 12), [(1, 10.0), (2, 20.0)]),
+        (dt.datetime(2024, 12, 3, 12), [(3, 10.0), (4, 60.0)]),  # a copy, and a late reading within 48 hours
+        (dt.datetime(2024, 12, 5, 12), [(5, 99.0)]),  # too late
+        (dt.datetime(2024, 12, 9), [(None, None)]),  # a clock tick
+    ]
+    closed = []
+    for at, rows in arrivals:
+        _arrive(spark, landing, rows, at)
+        rollup_feed(read_feed_stream(spark, landing, 1), checkpoint, out).awaitTermination()
+        closed.append([(r["date"], r["n_readings"], r["temperature_2m"]) for r in read_batches(spark, out).collect()])
+    day = (dt.date(2024, 12, 1), 3, 30.0)
+    assert closed == [[], [], [day], [day]]

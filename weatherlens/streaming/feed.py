@@ -13,15 +13,10 @@ quiet (or, in a bounded replay, at its end).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from weatherlens.functions import city_from_path, day_of, parse_instant
 from weatherlens.schema import FEED_SCHEMA, MEASURES, READINGS_SCHEMA
@@ -201,109 +196,59 @@ def monitor_arrivals(feed: DataFrame, checkpoint: str, path: str, trigger: str =
     return _run(writer, trigger)
 
 
-# Daily roll-up of the feed: one row per city and day, closed 48 hours after the day ends.
+# A city's day takes readings that arrive up to this long after it ends.
 LATENESS_HOURS = 48
-ROLLUP_SCHEMA = T.StructType(
-    [
-        T.StructField("city", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("n_readings", T.LongType()),
-        T.StructField("temperature_2m", T.DoubleType()),
-        T.StructField("relative_humidity_2m", T.DoubleType()),
-        T.StructField("precipitation", T.DoubleType()),
-        T.StructField("rain", T.DoubleType()),
-        T.StructField("wind_gusts_10m", T.DoubleType()),
-    ]
+_DAY_SCHEMA = (
+    "city string, key long, check long, closes long, temperature_2m double, relative_humidity_2m double, "
+    "precipitation double, rain double, wind_gusts_10m double, date date, batch_id long"
 )
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("keys", T.ArrayType(T.StringType())),
-        T.StructField("temps", T.ArrayType(T.DoubleType())),
-        T.StructField("hums", T.ArrayType(T.DoubleType())),
-        T.StructField("precs", T.ArrayType(T.DoubleType())),
-        T.StructField("rains", T.ArrayType(T.DoubleType())),
-        T.StructField("gusts", T.ArrayType(T.DoubleType())),
-    ]
-)
-_VALUES = ("temperature_2m", "relative_humidity_2m", "precipitation", "rain", "wind_gusts_10m")
-
-
-def _day_rows(feed: DataFrame) -> DataFrame:
-    instant = parse_instant("date")
-    rows = feed.withWatermark("arrived_at", "0 seconds").withColumns(
-        {"city": city_from_path("file_only"), "date": day_of(instant)}
-    )
-    close = F.timestamp_seconds(F.unix_date("date").cast("long") * 86400 + (24 + LATENESS_HOURS) * 3600)
-    # The arrival test refers to the event-time column, so it stays above the watermark
-    # and clock ticks still advance it before being dropped here.
-    on_time = F.col("arrived_at") <= close
-    keep = F.col("feed_seq").isNotNull() & F.col("city").isNotNull() & (F.col("city") != "") & F.col("date").isNotNull()
-    # Pandas turns nulls into NaN, so nulls travel as flags beside the values.
-    flags = [F.col(v).isNull().alias(f"null_{v}") for v in _VALUES]
-    return rows.where(on_time & keep).select(
-        "city", "date", "arrived_at", content_key().alias("content_key"), *_VALUES, *flags
+_MICROS = 1_000_000
+
+
+def _day_readings(feed: DataFrame) -> DataFrame:
+    """Feed rows that arrived in time for their city's day, with the moment it closes and 128 bits for their content."""
+    text = content_key()
+    closes = (F.unix_date("date").cast("long") * 24 + 24 + LATENESS_HOURS) * 3600 * _MICROS
+    rows = feed.where(F.col("feed_seq").isNotNull()).withColumns({"key": F.xxhash64(text), "check": F.xxhash64(F.lit("check"), text)})
+    dated = rows.withColumns({"city": city_from_path("file_only"), "date": day_of(parse_instant("date"))}).withColumn("closes", closes)
+    return dated.where((F.col("city") != "") & F.col("date").isNotNull() & (F.unix_micros("arrived_at") <= F.col("closes")))
+
+
+def day_totals(readings: DataFrame) -> DataFrame:
+    """One row per city and day over readings of distinct content."""
+    return readings.dropDuplicates(["city", "date", "key", "check"]).groupBy("city", "date").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.avg("temperature_2m").alias("temperature_2m"),
+        F.avg("relative_humidity_2m").alias("relative_humidity_2m"),
+        F.sum("precipitation").alias("precipitation"),
+        F.sum("rain").alias("rain"),
+        F.max("wind_gusts_10m").alias("wind_gusts_10m"),
     )
 
 
-def _reduce(values: list, how: str) -> float | None:
-    """Mean, sum or maximum of the non-null values; NaN propagates, as in Spark."""
-    present = [float(v) for v in values if v is not None]
-    if not present:
-        return None
-    if how == "mean":
-        return sum(present) / len(present)
-    if how == "sum":
-        return sum(present)
-    return float("nan") if any(v != v for v in present) else max(present)
-
-
-_REDUCERS = ("mean", "mean", "sum", "sum", "max")
-
-
-def _rollup_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State per city-day: the distinct readings seen so far; emitted once when the day closes."""
-    city, date = key
-    if state.hasTimedOut:
-        keys, *columns = state.get
-        row = {"city": city, "date": date, "n_readings": len(keys)}
-        for name, how, values in zip(_VALUES, _REDUCERS, columns):
-            row[name] = _reduce(values, how)
-        state.remove()
-        return iter([pd.DataFrame([row])])
-    if state.exists:
-        keys, *columns = (list(x) for x in state.get)
-    else:
-        keys, columns = [], [[] for _ in _VALUES]
-    seen = set(keys)
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            if rec["content_key"] in seen:
-                continue
-            seen.add(rec["content_key"])
-            keys.append(rec["content_key"])
-            for store, name in zip(columns, _VALUES):
-                store.append(None if rec[f"null_{name}"] else float(rec[name]))
-    state.update((keys, *columns))
-    close_ms = int(pd.Timestamp(date).value // 10**6) + (24 + LATENESS_HOURS) * 3600 * 1000
-    state.setTimeoutTimestamp(close_ms)
-    return iter([])
-
-
-def daily_feed_rollup(feed: DataFrame) -> DataFrame:
-    """Streaming daily roll-up of the feed per city, each day emitted once it has closed."""
-    return _day_rows(feed).groupBy("city", "date").applyInPandasWithState(
-        _rollup_group,
-        outputStructType=ROLLUP_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+def rollup_feed(feed: DataFrame, checkpoint: str, path: str, trigger: str = "available_now") -> StreamingQuery:
+    """Write each city-day of the feed once, when the latest arrival has passed its lateness allowance.
 
+    Readings wait under the checkpoint folder, one folder per date, until their day
+    closes; only the dates that a batch closes are read again, and the folders
+    of closed dates can be deleted at any time. Files must land in order of arrival.
+    """
+    spark = feed.sparkSession
+    waiting, clocks = f"{checkpoint}/_day_readings", f"{checkpoint}/_clocks"
 
-def rollup_feed(feed: DataFrame, checkpoint: str, path: str, trigger: str = "available_now") -> StreamingQuery:
-    """Write closed city-days of the feed to an append-only Parquet table."""
-    writer = (
-        daily_feed_rollup(feed).writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", checkpoint).option("path", path)
-    )
-    return _run(writer, trigger)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        columns = [field.split()[0] for field in _DAY_SCHEMA.split(", ")]
+        arrived = _day_readings(batch).withColumn("batch_id", F.lit(batch_id)).select(*columns)
+        arrived.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch_id").parquet(waiting)
+
+        before = spark.read.parquet(_batch_dir(clocks, batch_id - 1)).first()["clock"] if batch_id else 0
+        now = max(before, batch.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0)
+        # The dates follow from the closing times; naming them lets Spark skip the other folders.
+        last_date = F.date_from_unix_date(F.lit(now // _MICROS // 86400).cast("int"))
+        first_date = F.date_from_unix_date(F.lit(before // _MICROS // 86400 - 2 - LATENESS_HOURS // 24).cast("int"))
+        closing = (F.col("closes") >= before) & (F.col("closes") < now) & F.col("date").between(first_date, last_date)
+        held = spark.read.schema(_DAY_SCHEMA).parquet(waiting).where((F.col("batch_id") <= batch_id) & closing)
+        day_totals(held).write.mode("overwrite").parquet(_batch_dir(path, batch_id))
+        spark.createDataFrame([(now,)], "clock long").write.mode("overwrite").parquet(_batch_dir(clocks, batch_id))
+
+    return _run(feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
