@@ -44,14 +44,15 @@ def hourly_climatology(readings: DataFrame) -> DataFrame:
 def city_day_completeness(readings: DataFrame) -> DataFrame:
     """Readings, files and distinct UTC hours per city-day before roll-up.
 
-    Distinct files and hours are counted as set sizes: both sets are bounded
-    (24 hours, a city's files) and partially aggregated before the shuffle.
+    Rows are counted per file first, with the hours present as bits of one
+    number, so a city-day never gathers its file paths.
     """
-    rows = readable(readings)
-    out = rows.groupBy("city", F.col("day").alias("date")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.size(F.collect_set("file_only")).cast("long").alias("n_files"),
-        F.size(F.collect_set("hour")).cast("long").alias("n_hours"),
+    hours = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("hour").cast("int"))).alias("hours")
+    per_file = readable(readings).groupBy("city", F.col("day").alias("date"), "file_only").agg(F.count(F.lit(1)).alias("n"), hours)
+    out = per_file.groupBy("city", "date").agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_files"),
+        F.bit_count(F.bit_or("hours")).cast("long").alias("n_hours"),
     )
     return out.withColumn("complete", F.col("n_hours") == 24)
 
@@ -72,13 +73,15 @@ def missing_city_days(readings: DataFrame) -> DataFrame:
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """File and timestamp texts occurring more than once, and whether the repeats disagree.
 
-    Rows are hashed once on (file, timestamp text); both groupings then run
-    on that partitioning without another shuffle. Grouping treats null as
+    Measures travel as 128 bits of hash beside a mask of the missing ones, not
+    as full rows, and both groupings run on one partitioning. Null counts as
     equal to null and NaN as equal to NaN.
     """
-    rows = readings.where(F.col("file_only").isNotNull() & F.col("date").isNotNull())
-    rows = rows.repartition("file_only", "date")
-    full = rows.groupBy("file_only", "date", *MEASURES).agg(F.count(F.lit(1)).alias("n"))
+    missing = sum((F.when(F.col(m).isNull(), 1 << i).otherwise(0) for i, m in enumerate(MEASURES)), F.lit(0))
+    rows = readings.where(F.col("file_only").isNotNull() & F.col("date").isNotNull()).select(
+        "file_only", "date", missing.alias("missing"), F.xxhash64(*MEASURES).alias("key"), F.xxhash64(F.lit("check"), *MEASURES).alias("check")
+    )
+    full = rows.repartition("file_only", "date").groupBy("file_only", "date", "missing", "key", "check").agg(F.count(F.lit(1)).alias("n"))
     out = full.groupBy("file_only", "date").agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     )
@@ -202,10 +205,11 @@ def source_agreement(readings: DataFrame) -> DataFrame:
     n(n-1)/2 less the pairs within one file; the sum of absolute differences
     over pairs follows from sorted ranks (sum of x_k (2k - n - 1)), again less
     the within-file part; the largest difference across files follows from
-    each file's extremes against the best extreme of the other files.
+    each file's extremes against the best extreme of the other files. Cities
+    with a single file have no pairs and are left out before any shuffle.
     """
     t = F.col("temperature_2m")
-    rows = with_city(readings.where(F.col("file_only").isNotNull() & F.col("date").isNotNull())).select(
+    rows = with_city(readings.where(F.col("file_only").isNotNull() & F.col("date").isNotNull())).where("is_multi").select(
         "city", "date", "file_only", F.when(is_number(t), t).alias("x")
     )
     rows = rows.repartition("city", "date")
