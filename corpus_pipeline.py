@@ -8,28 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlens.llm import language, packing, quality, simhash
-from weatherlens.plans import scratch_path
+from weatherlens.plans import guarded_broadcast, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the rule ensemble does not reject; its labels come from the `labels` table."""
+    """Documents that the rule ensemble does not reject; its labels come from the `labels` table.
+
+    Null and empty texts are scored like any other.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     rules = quality.learn_quality(docs, labels.where(~quality.held_out()))
-    scored = docs.withColumn("quality_statistics", quality.statistics_column(F.col("text")))
-    return scored.where(rules.score(F.col("quality_statistics")) >= quality.LEAST_SCORE).select(*docs.columns)
+    scored = docs.select(F.struct("*").alias("doc"), quality.statistics_column(F.col("text")).alias("statistics"))
+    return scored.where(rules.score(F.col("statistics")) >= quality.LEAST_SCORE).select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised."""
+    """Documents whose language is recognised; those with a null text or no letter go."""
     model = language.train(language.training_sample(docs.where(~language.held_out())))
-    found = docs.withColumn("found_language", language.language_column(spark, model, F.col("text")))
-    return found.where("found_language.accepted").select(*docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), language.language_column(spark, model, F.col("text")).alias("language"))
+    return found.where("language.accepted").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of every group of near-duplicates.
+
+    Rows that repeat an id and its text become one. An id whose rows hold
+    different texts goes only if all of them are copies of other documents. Rows without an id stay.
+    """
+    is_copy = F.col("doc_id") != F.col("component_id")
+    found = simhash.near_duplicates(docs).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min(is_copy).alias("copy"))
+    marked = found.where("doc_id is not null and (copy or rows > 1)").checkpoint()
+    single = docs.join(guarded_broadcast(marked.select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(guarded_broadcast(marked.where("not copy").select("doc_id")), "doc_id", "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
