@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 import numpy as np
 import xxhash
@@ -126,6 +127,14 @@ def test_licence_texts_and_notices(spark):
     assert [(r["whole_text"], r["notices"]) for r in found.collect()] == [("MIT", []), (None, ["Apache-2.0"]), (None, []), (None, [])]
 
 
+def test_line_breaks_hide_no_licence(spark):
+    holders = ["Copyright (c) 2001 Somebody", "Copyright 2001, 2004 Somebody", "Copyright The Somebody Authors", "(c) Somebody 2001", "© Somebody"]
+    texts = {licence: text for licence, text in licences.TEXTS if text.startswith("Permission")}
+    wrapped = [(licence, holders[width % 5] + "\n\n" + "\n".join(textwrap.fill(part, width) for part in text.split("\n"))) for licence, text in texts.items() for width in range(20, 110)]
+    found = licences.scan_licences(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wrapped)], "doc_id long, text string"), licences.known_licences(spark))
+    assert [r["whole_text"] for r in found.orderBy("doc_id").collect()] == [licence for licence, _ in wrapped]
+
+
 def test_every_known_licence_has_a_mark(spark):
     texts = [text for _, text in licences.TEXTS] + [form.format(name) for _, names in licences.NAMES for name in names for form in licences.NOTICES]
     assert spark.createDataFrame([(t,) for t in texts], "text string").where(~F.rlike("text", F.lit(licences._MARK_PATTERN))).count() == 0

@@ -67,9 +67,16 @@ TEXTS = [("MIT", _GRANT), ("MIT", "MIT License\n" + _GRANT), ("MIT", "The MIT Li
 _MARK_PATTERN = "(?i)licen[sc]e|released under|distributed under|permission"
 
 
+# Lines that say who holds the rights: a mark, a year or its placeholder, or a name follows the word. Sentences that happen to break before "copyright" stay.
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n(©]*(?:©|(?i:\(c\))[ \t]*(?i:copyright)|(?i:\(c\))[^\n]*\b(?:19|20)\d\d|(?i:copyright)[ \t:,]*(?:©|(?i:\(c\))|[<\[{(]?(?:\d{4}|(?i:yyyy|year)))"
+    r"|Copyright[ \t]+(?:(?:by|the)[ \t]+)*(?!Licen[sc]e|Holder|Owner|Notice|Law|Act|Treaty)\p{Lu})[^\n]*$"
+)
+
+
 def canonical(text: Column) -> Column:
     """Lower-case words with single spaces: copyright lines dropped, punctuation gone, spellings made alike."""
-    kept = F.regexp_replace(text, r"(?im)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*$", " ")
+    kept = F.regexp_replace(text, _COPYRIGHT_LINE, " ")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     alike = reduce(lambda done, pair: F.regexp_replace(done, f" {pair[0]}(?= )", f" {pair[1]}" if pair[1] else ""), SPELLINGS, plain)
     return F.trim(alike)
