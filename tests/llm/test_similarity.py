@@ -135,6 +135,11 @@ def test_line_breaks_hide_no_licence(spark):
     assert [r["whole_text"] for r in found.orderBy("doc_id").collect()] == [licence for licence, _ in wrapped]
 
 
-def test_every_known_licence_has_a_mark(spark):
-    texts = [text for _, text in licences.TEXTS] + [form.format(name) for _, names in licences.NAMES for name in names for form in licences.NOTICES]
-    assert spark.createDataFrame([(t,) for t in texts], "text string").where(~F.rlike("text", F.lit(licences._MARK_PATTERN))).count() == 0
+def test_every_known_text_is_found_whatever_words_it_holds(spark):
+    added = [("Own-1", "Redistribution and use in source and binary forms are permitted."), ("Own-2", "Do as you like.")]
+    notices = [(licence, form.format(name)) for licence, names in licences.NAMES for name in names for form in licences.NOTICES]
+    texts = licences.TEXTS + notices + added
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = licences.scan_licences(docs, licences.known_licences(spark, added)).orderBy("doc_id").collect()
+    assert [r["whole_text"] for r in found] == [licence for licence, _ in texts]
+    assert [r["notices"] for r in found[len(licences.TEXTS) :]] == [[licence] for licence, _ in notices + added]

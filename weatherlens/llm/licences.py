@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherlens.plans import guarded_broadcast
+
 # Spellings taken as equal, as whole words after case and punctuation are gone: found, kept.
 SPELLINGS = [
     ("licence", "license"), ("licences", "licenses"), ("licenced", "licensed"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
@@ -63,23 +65,26 @@ _ISC = (
 # Whole licence texts: identifier, text. Titles and copyright lines may be absent.
 TEXTS = [("MIT", _GRANT), ("MIT", "MIT License\n" + _GRANT), ("MIT", "The MIT License (MIT)\n" + _GRANT), ("ISC", _ISC), ("ISC", "ISC License\n" + _ISC)]
 
-# Every known text holds one of these, so texts without them need no digest.
-_MARK_PATTERN = "(?i)licen[sc]e|released under|distributed under|permission"
-
-
 # Lines that say who holds the rights: a mark, a year or its placeholder, or a name follows the word. Sentences that happen to break before "copyright" stay.
 _COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\n(©]*(?:©|(?i:\(c\))[ \t]*(?i:copyright)|(?i:\(c\))[^\n]*\b(?:19|20)\d\d|(?i:copyright)[ \t:,]*(?:©|(?i:\(c\))|[<\[{(]?(?:\d{4}|(?i:yyyy|year)))"
     r"|Copyright[ \t]+(?:(?:by|the)[ \t]+)*(?!Licen[sc]e|Holder|Owner|Notice|Law|Act|Treaty)\p{Lu})[^\n]*$"
 )
 
+# Texts without any of the spellings, nearly all, need no replacement.
+_ANY_SPELLING = f" (?:{'|'.join(found for found, _ in SPELLINGS)}) "
+
 
 def canonical(text: Column) -> Column:
     """Lower-case words with single spaces: copyright lines dropped, punctuation gone, spellings made alike."""
     kept = F.regexp_replace(text, _COPYRIGHT_LINE, " ")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
-    alike = reduce(lambda done, pair: F.regexp_replace(done, f" {pair[0]}(?= )", f" {pair[1]}" if pair[1] else ""), SPELLINGS, plain)
-    return F.trim(alike)
+
+    def alike(words: Column) -> Column:
+        spelt = reduce(lambda done, pair: F.regexp_replace(done, f" {pair[0]}(?= )", f" {pair[1]}" if pair[1] else ""), SPELLINGS, words)
+        return F.trim(F.when(F.rlike(words, F.lit(_ANY_SPELLING)), spelt).otherwise(words))
+
+    return F.transform(F.array(plain), alike)[0]  # in an array, the words are worked out once for all uses
 
 
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -93,14 +98,15 @@ def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     """One row per id: `whole_text`, the licence that the entire text is, and `notices`, the licences that entire lines of it name.
 
     `whole_text` is null and `notices` empty where nothing is known, as for null
-    and empty texts. Rows that share an id are one document. `known` has
-    `digest` and `license` and is broadcast only if Spark finds it small.
+    and empty texts. Rows that share an id are one document. Every text
+    and line is looked up, whatever words it holds. `known` has `digest` and
+    `license` and is broadcast only if it is small.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    marked = rows.where(F.rlike("text", F.lit(_MARK_PATTERN)))
-    lines = F.transform(F.filter(F.split("text", r"\r?\n"), lambda line: F.rlike(line, F.lit(_MARK_PATTERN))), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("unit")))
-    units = marked.select("doc_id", F.explode(F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("unit"))), lines)).alias("u")).select("doc_id", "u.*")
-    found = units.select("doc_id", "whole", F.sha2(canonical(F.col("unit")), 256).alias("digest")).join(known, "digest")
+    lines = F.transform(F.split("text", r"\r?\n"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("unit")))
+    units = rows.select("doc_id", F.explode(F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("unit"))), lines)).alias("u")).select("doc_id", "u.*")
+    digest = F.coalesce(F.sha2(canonical(F.col("unit")), 256), F.lit(""))  # never null, or the join would work it out a second time to test that
+    found = units.select("doc_id", "whole", digest.alias("digest")).join(guarded_broadcast(known), "digest")
     return (
         rows.select("doc_id", F.lit(None).cast("boolean").alias("whole"), F.lit(None).cast("string").alias("license"))
         .unionByName(found.select("doc_id", "whole", "license"))
