@@ -135,6 +135,17 @@ def test_line_breaks_hide_no_licence(spark):
     assert [r["whole_text"] for r in found.orderBy("doc_id").collect()] == [licence for licence, _ in wrapped]
 
 
+def test_whole_licences_as_projects_copy_them(spark):
+    stored = dict(licences._stored_texts())
+    assert set(stored) == {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"}
+    bsd = "BSD 3-Clause License\n\nCopyright (c) 2001, Somebody\nAll rights reserved.\n\n" + stored["BSD-3-Clause"].replace("the University", "Some Body, Inc.").replace("3. ", "* ").replace("2. ", "* ").replace("1. ", "* ")
+    filled = stored["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2001 Somebody")
+    short = stored["GPL-3.0"].split("How to Apply These Terms")[0]
+    rows = [*stored.items(), ("BSD-3-Clause", bsd.replace("REGENTS", "COPYRIGHT HOLDERS", 1).replace("REGENTS", "COPYRIGHT HOLDER")), ("Apache-2.0", filled), ("GPL-3.0", short)]
+    found = licences.scan_licences(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string"), licences.known_licences(spark))
+    assert [r["whole_text"] for r in found.orderBy("doc_id").collect()] == [licence for licence, _ in rows]
+
+
 def test_every_known_text_is_found_whatever_words_it_holds(spark):
     added = [("Own-1", "Redistribution and use in source and binary forms are permitted."), ("Own-2", "Do as you like.")]
     notices = [(licence, form.format(name)) for licence, names in licences.NAMES for name in names for form in licences.NOTICES]

@@ -7,7 +7,9 @@ the scan is one hash join against a table of known digests.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ SPELLINGS = [
     ("copyright holder", "copyright owner"), ("copyright holders", "copyright owners"), ("merchantibility", "merchantability"),
     ("version 2 0", "2 0"), ("v2 0", "2 0"), ("version 3", "3 0"), ("version 3 0", "3 0"), ("v3", "3 0"), ("v3 0", "3 0"), ("version 4 0", "4 0"), ("version 2", "2 0"), ("v2", "2 0"),
     ("creative commons attribution", "cc by"), ("noncommercial", "nc"), ("international", ""), ("http", "https"),
+    ("neither the name of(?: [^ ]+){1,15}? nor the names of its contributors", "neither the name of the copyright owner nor the names of its contributors"),
+    ("51 franklin street fifth floor boston ma 02110 1301 usa", ""), ("59 temple place suite 330 boston ma 02111 1307 usa", ""),
 ]
 
 # Licences that notices name: identifier, names in use.
@@ -62,17 +66,40 @@ _ISC = (
     "IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, "
     "WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
 )
-# Whole licence texts: identifier, text. Titles and copyright lines may be absent.
-TEXTS = [("MIT", _GRANT), ("MIT", "MIT License\n" + _GRANT), ("MIT", "The MIT License (MIT)\n" + _GRANT), ("ISC", _ISC), ("ISC", "ISC License\n" + _ISC)]
+_TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"], "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "BSD 2-Clause \"Simplified\" License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "BSD 3-Clause \"New\" or \"Revised\" License", "BSD License"],
+}
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def _stored_texts() -> list[tuple[str, str]]:
+    """Identifier and text of every file in `licence_texts`, named by the identifier and, for a second wording, one more word."""
+    files = sorted((file for file in (resources.files(__package__) / "licence_texts").iterdir() if file.name.endswith(".txt")), key=lambda file: file.name)
+    return [(re.sub(r"(\.[a-z]+)?\.txt$", "", file.name), file.read_text(encoding="utf-8")) for file in files]
+
+
+def _forms(licence: str, text: str) -> list[tuple[str, str]]:
+    """The ways a text is copied: with or without a title, numbers before short conditions, and advice after the terms."""
+    bodies = [text, text[: text.index(_TERMS_END)], text[: text.index(_TERMS_END)] + _TERMS_END] if _TERMS_END in text else [text]
+    if licence.startswith("BSD"):
+        bodies.append(re.sub(r"(?m)^\s*\d\. ", "", text))
+    return [(licence, title + body) for body in bodies for title in ["", *(f"{name}\n" for name in _TITLES.get(licence, []))]]
+
+
+# Whole licence texts: identifier, text. Copyright lines may be absent. The AGPL and Creative Commons texts are not among them.
+TEXTS = [form for licence, text in [("MIT", _GRANT), ("ISC", _ISC), *_stored_texts()] for form in _forms(licence, text)]
 
 # Lines that say who holds the rights: a mark, a year or its placeholder, or a name follows the word. Sentences that happen to break before "copyright" stay.
 _COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\n(©]*(?:©|(?i:\(c\))[ \t]*(?i:copyright)|(?i:\(c\))[^\n]*\b(?:19|20)\d\d|(?i:copyright)[ \t:,]*(?:©|(?i:\(c\))|[<\[{(]?(?:\d{4}|(?i:yyyy|year)))"
     r"|Copyright[ \t]+(?:(?:by|the)[ \t]+)*(?!Licen[sc]e|Holder|Owner|Notice|Law|Act|Treaty)\p{Lu})[^\n]*$"
 )
-
+# These words add nothing to a licence beside them; on their own they are a notice.
+_RESERVED = r"(?<=[^ ])(?: all rights reserved)+(?= )|^(?: all rights reserved)++(?= [^ ])"
 # Texts without any of the spellings, nearly all, need no replacement.
-_ANY_SPELLING = f" (?:{'|'.join(found for found, _ in SPELLINGS)}) "
+_ANY_SPELLING = f" (?:all rights reserved|{'|'.join(found for found, _ in SPELLINGS)}) "
 
 
 def canonical(text: Column) -> Column:
@@ -82,7 +109,7 @@ def canonical(text: Column) -> Column:
 
     def alike(words: Column) -> Column:
         spelt = reduce(lambda done, pair: F.regexp_replace(done, f" {pair[0]}(?= )", f" {pair[1]}" if pair[1] else ""), SPELLINGS, words)
-        return F.trim(F.when(F.rlike(words, F.lit(_ANY_SPELLING)), spelt).otherwise(words))
+        return F.trim(F.when(F.rlike(words, F.lit(_ANY_SPELLING)), F.regexp_replace(spelt, _RESERVED, "")).otherwise(words))
 
     return F.transform(F.array(plain), alike)[0]  # in an array, the words are worked out once for all uses
 
