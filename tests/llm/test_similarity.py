@@ -146,6 +146,16 @@ def test_whole_licences_as_projects_copy_them(spark):
     assert [r["whole_text"] for r in found.orderBy("doc_id").collect()] == [licence for licence, _ in rows]
 
 
+def test_reserved_rights_are_a_notice(spark):
+    rows = [
+        (1, "Prose.\nAll rights reserved.\nMore prose."), (2, "Prose.\r\n© 2001 Somebody. ALL RIGHTS RESERVED\r\n"), (3, "Prose.\nCopyright (c) 2001 Somebody\nMore."),
+        (4, "All rights reserved."), (5, "Copyright 2001 Somebody. All rights reserved.\n\n" + licences.TEXTS[0][1]), (6, "Not all rights reserved here."),
+    ]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).orderBy("doc_id")
+    reserved = "All-rights-reserved"
+    assert [(r["whole_text"], r["notices"]) for r in found.collect()] == [(None, [reserved]), (None, [reserved]), (None, []), (reserved, [reserved]), ("MIT", [reserved]), (None, [])]
+
+
 def test_every_known_text_is_found_whatever_words_it_holds(spark):
     added = [("Own-1", "Redistribution and use in source and binary forms are permitted."), ("Own-2", "Do as you like.")]
     notices = [(licence, form.format(name)) for licence, names in licences.NAMES for name in names for form in licences.NOTICES]

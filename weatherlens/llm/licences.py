@@ -50,6 +50,9 @@ NOTICES = [
     "This project is licensed under the {}", "This software is released under the {}", "This file is licensed under the {}", "SPDX-License-Identifier: {}",
 ]
 
+# The notice that a text is not free to use: identifier, text.
+RESERVED = ("All-rights-reserved", "All rights reserved.")
+
 _GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
     "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
@@ -91,25 +94,25 @@ def _forms(licence: str, text: str) -> list[tuple[str, str]]:
 # Whole licence texts: identifier, text. Copyright lines may be absent. The AGPL and Creative Commons texts are not among them.
 TEXTS = [form for licence, text in [("MIT", _GRANT), ("ISC", _ISC), *_stored_texts()] for form in _forms(licence, text)]
 
-# Lines that say who holds the rights: a mark, a year or its placeholder, or a name follows the word. Sentences that happen to break before "copyright" stay.
+# Lines that say who holds the rights, up to a closing "all rights reserved": a mark, a year or its placeholder, or a name follows the word. Sentences that happen to break before "copyright" stay.
 _COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\n(©]*(?:©|(?i:\(c\))[ \t]*(?i:copyright)|(?i:\(c\))[^\n]*\b(?:19|20)\d\d|(?i:copyright)[ \t:,]*(?:©|(?i:\(c\))|[<\[{(]?(?:\d{4}|(?i:yyyy|year)))"
-    r"|Copyright[ \t]+(?:(?:by|the)[ \t]+)*(?!Licen[sc]e|Holder|Owner|Notice|Law|Act|Treaty)\p{Lu})[^\n]*$"
+    r"|Copyright[ \t]+(?:(?:by|the)[ \t]+)*(?!Licen[sc]e|Holder|Owner|Notice|Law|Act|Treaty)\p{Lu})[^\n]*?((?i:all rights reserved)[^\p{L}\n]*)?$"
 )
 # These words add nothing to a licence beside them; on their own they are a notice.
-_RESERVED = r"(?<=[^ ])(?: all rights reserved)+(?= )|^(?: all rights reserved)++(?= [^ ])"
+_RESERVED_BESIDE = r"(?<=[^ ])(?: all rights reserved)+(?= )|^(?: all rights reserved)++(?= [^ ])"
 # Texts without any of the spellings, nearly all, need no replacement.
 _ANY_SPELLING = f" (?:all rights reserved|{'|'.join(found for found, _ in SPELLINGS)}) "
 
 
 def canonical(text: Column) -> Column:
     """Lower-case words with single spaces: copyright lines dropped, punctuation gone, spellings made alike."""
-    kept = F.regexp_replace(text, _COPYRIGHT_LINE, " ")
+    kept = F.regexp_replace(text, _COPYRIGHT_LINE, " $1")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
 
     def alike(words: Column) -> Column:
         spelt = reduce(lambda done, pair: F.regexp_replace(done, f" {pair[0]}(?= )", f" {pair[1]}" if pair[1] else ""), SPELLINGS, words)
-        return F.trim(F.when(F.rlike(words, F.lit(_ANY_SPELLING)), F.regexp_replace(spelt, _RESERVED, "")).otherwise(words))
+        return F.trim(F.when(F.rlike(words, F.lit(_ANY_SPELLING)), F.regexp_replace(spelt, _RESERVED_BESIDE, "")).otherwise(words))
 
     return F.transform(F.array(plain), alike)[0]  # in an array, the words are worked out once for all uses
 
@@ -117,13 +120,14 @@ def canonical(text: Column) -> Column:
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """digest and license of every known text and notice, some hundred rows. `texts` adds (identifier, text) pairs to scan for."""
     notices = [(licence, form.format(name)) for licence, names in NAMES for name in names for form in NOTICES]
-    listed = spark.createDataFrame([*TEXTS, *notices, *(texts or [])], "license string, text string")
+    listed = spark.createDataFrame([*TEXTS, *notices, RESERVED, *(texts or [])], "license string, text string")
     return listed.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per id: `whole_text`, the licence that the entire text is, and `notices`, the licences that entire lines of it name.
 
+    Lines that reserve all rights count as notices of `All-rights-reserved`.
     `whole_text` is null and `notices` empty where nothing is known, as for null
     and empty texts. Rows that share an id are one document. Every text
     and line is looked up, whatever words it holds. `known` has `digest` and
