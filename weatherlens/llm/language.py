@@ -26,8 +26,12 @@ DIMENSIONS = 16
 TRAINING_DOCUMENTS = 3000
 TRAINING_WORDS = 40
 EPOCHS = 5
-# Share of rightly labelled short runs that may fall below the score at which a text is rejected.
+# Share of rightly labelled runs of any length that may fall below the score at which a text of that length is rejected.
 REJECTED_SHARE = 0.001
+# Numbers of n-grams from which a rejection score of its own holds, as longer texts give surer scores: a few words, a sentence, more.
+LENGTHS = (0, 120, 360)
+# Rightly labelled runs of a length that its own rejection score needs; the lowest of fewer would reject too many unseen texts.
+CALIBRATION_RUNS = 100
 UNKNOWN = "und"
 # Longer texts are added up in stretches of so many characters.
 STRETCH = 1 << 20
@@ -41,7 +45,11 @@ class Model(NamedTuple):
     logits: np.ndarray  # by bucket: what one n-gram adds for each language
     bias: np.ndarray
     sharpness: float
-    least_score: float
+    least_scores: tuple[float, ...]  # for each of LENGTHS
+
+    def least_score(self, size: int) -> float:
+        """The score below which a text of so many n-grams is rejected."""
+        return self.least_scores[int(np.searchsorted(LENGTHS, size, "right")) - 1]
 
 
 @lru_cache(maxsize=1)
@@ -90,7 +98,7 @@ def train(samples: list[tuple[str, str]], seed: int = 11) -> Model:
                 runs.append(found)
                 labels.append(languages.index(language))
     if not runs:
-        return Model(languages, np.zeros((BUCKETS, len(languages))), np.zeros(len(languages)), 1.0, 0.0)
+        return Model(languages, np.zeros((BUCKETS, len(languages))), np.zeros(len(languages)), 1.0, (0.0,) * len(LENGTHS))
     target, classes = np.array(labels), len(languages)
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     weights, bias = np.zeros((DIMENSIONS, classes)), np.zeros(classes)
@@ -115,22 +123,29 @@ def train(samples: list[tuple[str, str]], seed: int = 11) -> Model:
     own = np.arange(len(right))
     sharpness = min((0.25, 0.5, 1.0, 2.0, 4.0), key=lambda s: -np.log(softmax(s * raw)[own, right] + 1e-12).mean())
     scores = softmax(sharpness * raw)
-    correct = scores.max(axis=1)[scores.argmax(axis=1) == right]
-    least = min(0.5, float(np.quantile(correct, REJECTED_SHARE))) if len(correct) else 0.0  # a language with the majority is never rejected
-    return Model(languages, logits, bias, sharpness, least)
-
-
-def identify(model: Model, text: str | None) -> tuple[str, float]:
-    """Language and score of a whole text; (`und`, 0) if it is null or has no letter."""
+    sizes, correct = np.array([len(runs[i]) for i in kept_back]), scores.argmax(axis=1) == right
+    least = [0.0]
+    for start, end in zip(LENGTHS, (*LENGTHS[1:], np.inf), strict=True):
+        own_scores = scores.max(axis=1)[correct & (sizes >= start) & (sizes < end)]
+        if start and len(own_scores) < CALIBRATION_RUNS:
+            least.append(least[-1])
+            continue
+        found = float(np.quantile(own_scores, REJECTED_SHARE)) if len(own_scores) else 0.0
+        least.append(found if start else min(0.5, found))  # among a few words, a language with the majority is never rejected
+    return Model(languages, logits, bias, sharpness, tuple(least[1:]))
+
+
+def identify(model: Model, text: str | None) -> tuple[str, float, bool]:
+    """Language and score of a whole text, and whether the score is enough for its length; (`und`, 0, false) if it is null or has no letter."""
     counts = np.zeros(BUCKETS)
     for start in range(0, len(text or ""), STRETCH):
         counts += np.bincount(buckets(text[start : start + STRETCH]), minlength=BUCKETS)
     n = counts.sum()
     if not n or not model.languages:
-        return UNKNOWN, 0.0
+        return UNKNOWN, 0.0, False
     scores = softmax(model.sharpness * (counts @ model.logits / n + model.bias))
     best = int(scores.argmax())
-    return model.languages[best], float(scores[best])
+    return model.languages[best], float(scores[best]), bool(scores[best] >= model.least_score(n))
 
 
 def training_sample(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", size: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
@@ -154,16 +169,15 @@ def language_column(spark: SparkSession, model: Model, text: Column) -> Column:
     """A struct of `lang`, `score` and `accepted` for a text column.
 
     Texts that are null or have no letter are `und` with score 0. `accepted`
-    is false for them and where the score is under the calibrated least one.
+    is false for them and where the score is under the least one for the text's length.
     """
     shared = spark.sparkContext.broadcast(model)  # one megabyte, whatever the input
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found = [identify(shared.value, value.as_py()) for value in texts]
-            langs, scores = [lang for lang, _ in found], np.array([score for _, score in found], float)
-            accepted = (scores >= shared.value.least_score) & np.array([lang != UNKNOWN for lang in langs], bool)
-            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores), pa.array(accepted)], ["lang", "score", "accepted"])
+            langs, scores, accepted = ([row[i] for row in found] for i in range(3))
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())], ["lang", "score", "accepted"])
 
     return F.arrow_udf(run, "lang string, score double, accepted boolean")(text)
 
