@@ -55,6 +55,20 @@ def test_sensor_anomalies_catch_sentinels(spark, data_dir):
     assert flagged.count() < 0.01 * readings.count()
 
 
+def test_sensor_anomalies_use_the_deviation_of_all_readings(spark, sf001):
+    readings = reports.readings_of(spark, sf001)
+    rows = models.readable(readings).withColumn("month", F.month("day")).select("city", "month", "hour", "dew_point_2m").where("city is not null and month is not null and hour is not null").toPandas().dropna()
+
+    def middle(values):
+        return values.quantile(0.5, interpolation="lower")
+
+    keys = [rows[k] for k in ("city", "month", "hour")]
+    distance = (rows["dew_point_2m"] - rows["dew_point_2m"].groupby(keys).transform(middle)).abs()
+    z = distance / (models.MAD_TO_SIGMA * distance.groupby(keys).transform(middle)).clip(lower=0.1)
+    found = models.sensor_anomaly_model(readings, threshold=2.0).where("measure = 'dew_point_2m'").toPandas()["robust_z"]
+    assert len(found) > 100 and sorted(found.round(6)) == sorted(z[z > 2.0].round(6))
+
+
 def test_gap_filling_on_held_out_days(spark, data_dir, days):
     mapping = reports.mapping_of(spark, f"{data_dir}/sf0.1")
     sound = models.without_faults(days).where("temperature_2m is not null")
