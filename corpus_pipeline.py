@@ -33,14 +33,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """The document with the smallest id of every group of near-duplicates.
 
     Rows that repeat an id and its text become one. An id whose rows hold
-    different texts goes only if all of them are copies of other documents. Rows without an id stay.
+    different texts goes only if all of them are copies of other documents.
+    Rows without an id take one from their text, above 2^62 so that rows with an id of their own come first.
     """
+    key = "_".join(["key", *docs.columns])  # longer than any column's name, so no column has it
+    docs_by_key = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)))
     is_copy = F.col("doc_id") != F.col("component_id")
-    found = simhash.near_duplicates(docs).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min(is_copy).alias("copy"))
-    marked = found.where("doc_id is not null and (copy or rows > 1)").checkpoint()
-    single = docs.join(guarded_broadcast(marked.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(guarded_broadcast(marked.where("not copy").select("doc_id")), "doc_id", "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+    found = simhash.near_duplicates(docs_by_key, id_col=key).groupBy(F.col("doc_id").alias(key)).agg(F.count(F.lit(1)).alias("rows"), F.min(is_copy).alias("copy"))
+    marked = found.where("copy or rows > 1").checkpoint()
+    single = docs_by_key.join(guarded_broadcast(marked.select(key)), key, "left_anti")
+    repeated = docs_by_key.join(guarded_broadcast(marked.where("not copy").select(key)), key, "left_semi")
+    return single.unionByName(repeated.dropDuplicates([key, "text"])).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,14 @@ def test_filtering_stages_keep_columns_as_they_are(spark, workdir, stage):
     assert {tuple(row)[3:] for row in kept.collect()} == {("own", "own", "own")}
 
 
+def test_copies_without_an_id_leave_one_document(spark, workdir):
+    texts = [_text("en", i) for i in range(4)]
+    rows = [(None, texts[0], "en")] * 3 + [(None, texts[0].upper(), "en"), (None, texts[1], "en"), (7, texts[1], "en"), (None, texts[2], "en"), (8, texts[3], "en")]
+    _tables(spark, workdir, rows)
+    kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{workdir}/documents.parquet"), workdir).collect()
+    assert sorted((row["text"].lower(), row["doc_id"]) for row in kept) == sorted((text.lower(), i) for text, i in zip(texts, [None, 7, None, 8], strict=True))
+
+
 def test_empty_tables_give_no_sequences(spark, workdir):
     _tables(spark, workdir, [])
     assert corpus_pipeline.run(spark, workdir).count() == 0
