@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlens.llm import language, packing, quality, simhash
-from weatherlens.plans import guarded_broadcast, scratch_path
+from weatherlens.plans import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +41,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     is_copy = F.col("doc_id") != F.col("component_id")
     found = simhash.near_duplicates(docs_by_key, id_col=key).groupBy(F.col("doc_id").alias(key)).agg(F.count(F.lit(1)).alias("rows"), F.min(is_copy).alias("copy"))
     marked = found.where("copy or rows > 1").checkpoint()
-    single = docs_by_key.join(guarded_broadcast(marked.select(key)), key, "left_anti")
-    repeated = docs_by_key.join(guarded_broadcast(marked.where("not copy").select(key)), key, "left_semi")
+    # One kind of join at every size: the list of copies grows with the documents.
+    single = docs_by_key.join(marked.select(key).hint("merge"), key, "left_anti")
+    repeated = docs_by_key.join(marked.where("not copy").select(key).hint("merge"), key, "left_semi")
     return single.unionByName(repeated.dropDuplicates([key, "text"])).select(*docs.columns)
 
 
