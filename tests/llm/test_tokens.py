@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import json
 import os
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -38,6 +40,22 @@ def test_encoders_equal_the_library(name):
         assert codec.decode(encoder.encode(text)) == library.decode(ids, skip_special_tokens=False), text
 
 
+def test_other_special_tokens_are_found_and_unsupported_files_refused(tmp_path):
+    described = json.loads(Path(f"{TOKENIZERS}/byte_bpe_50k.json").read_text(encoding="utf-8"))
+    token, path = described["added_tokens"][0], tmp_path / "tokenizer.json"
+    token["content"] = "[MASK]"
+    path.write_text(json.dumps(described), encoding="utf-8")
+    library, text = load_tokenizer(str(path)), "a[MASK]b [MASK] <|endoftext|> [mask]"
+    assert np.frombuffer(TextEncoder(str(path)).encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    for setting in ("lstrip", "single_word", "normalized"):
+        path.write_text(json.dumps(described | {"added_tokens": [token | {setting: True}]}), encoding="utf-8")
+        with pytest.raises(ValueError, match="unsupported special tokens"):
+            TextEncoder(str(path))
+    path.write_text(json.dumps(described | {"pre_tokenizer": {"type": "Whitespace"}}), encoding="utf-8")
+    with pytest.raises(ValueError, match="unsupported way"):
+        TextEncoder(str(path))
+
+
 def test_checksum_and_damaged_records():
     assert crc32c(b"123456789") == 0xE3069283  # the published check value
     assert crc32c(bytes(32)) == 0x8A9136AA and crc32c(b"") == 0

@@ -156,7 +156,8 @@ def training_sample(docs: DataFrame, text_col: str = "text", lang_col: str = "la
             samples = []
             for text in batch.column(2):
                 words = text.as_py().split()
-                samples.append(" ".join(word[:_LONGEST_WORD] for word in words[:: max(1, len(words) // TRAINING_WORDS)][:TRAINING_WORDS]))
+                size = min(len(words), TRAINING_WORDS)
+                samples.append(" ".join(words[i * len(words) // size][:_LONGEST_WORD] for i in range(size)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(samples, pa.string())], ["lang", "order", "words"])
 
     labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).where("lang is not null")

@@ -22,6 +22,8 @@ from weatherlens.llm.samples import hashed_sample
 # Labelled documents that training reads at most.
 TRAINING_DOCUMENTS = 20_000
 TREES = 24
+# Labelled documents that each tree learns from, at most, drawn with replacement.
+TREE_DOCUMENTS = 2000
 DEPTH = 3
 CUTS = 24  # thresholds tried for each statistic
 PENALTY = 0.002
@@ -152,7 +154,7 @@ def fit_rules(x: np.ndarray, y: np.ndarray, seed: int = 5) -> RuleEnsemble:
         return RuleEnsemble([], 3.0 if not len(y) or y[0] else -3.0)
     rng, found = np.random.default_rng(seed), set()
     for _ in range(TREES):
-        rows = rng.choice(len(y), max(1, min(len(y), 4000) // 2 if len(y) > 400 else len(y)), replace=True)
+        rows = rng.choice(len(y), min(len(y), TREE_DOCUMENTS), replace=True)
         found |= grow_rules(x[rows], y[rows], rng)
     held = {applies(rule, x).tobytes(): rule for rule in sorted(found, key=lambda rule: (-len(rule), rule))}  # of rules that hold alike, the shortest
     rules = sorted(held.values())

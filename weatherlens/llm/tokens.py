@@ -70,6 +70,14 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _require_supported(path: str, described: dict, patterns: list[str]) -> None:
+    """Refuse tokenizers that don't split texts at spaces and by one pattern, or whose special tokens do more than stand for themselves."""
+    odd = [t["content"] for t in described["added_tokens"] if t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] or re.search(r"\s", t["content"])]
+    kinds = set(re.findall(r'"type": "(\w+)"', json.dumps(described["pre_tokenizer"])))
+    if odd or len(patterns) > 1 or not {"ByteLevel"} <= kinds <= {"ByteLevel", "Split", "Sequence"}:
+        raise ValueError(f"{path}: unsupported {'special tokens ' + ', '.join(odd) if odd else 'way of splitting texts'}")
+
+
 class TextEncoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids, as the tokenizers library does in one call.
 
@@ -83,9 +91,11 @@ class TextEncoder:
         self.tokenizer = load_tokenizer(path)
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.special_starts = {token[0] for token in self.special}
         text = json.dumps(described["normalizer"])
         self.lowers = "Lowercase" in text
         patterns = re.findall(r'"Regex": ("(?:[^"\\]|\\.)*")', json.dumps(described["pre_tokenizer"]))
+        _require_supported(path, described, patterns)
         self.pattern = regex.compile(json.loads(patterns[0]) if patterns else _BYTE_LEVEL_PATTERN)
         self.bytes = "".join(character for _, character in sorted(byte_alphabet().items()))
         model = self.tokenizer.model
@@ -109,7 +119,7 @@ class TextEncoder:
 
     def _encode_unit(self, unit: str) -> bytes:
         ids: list[bytes] = []
-        for part in self.special_split.split(unit) if "<" in unit and self.special_split else [unit]:
+        for part in [unit] if self.special_starts.isdisjoint(unit) else self.special_split.split(unit):
             if part in self.special:
                 ids.append(_packed([self.special[part]]))
             elif part:
