@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from compare import same_rows
+import pytest
+from compare import assert_matches, duck, same_rows
 from pyspark.sql import functions as F
 
-from weatherlens import publish, reports
+from weatherlens import dashboard, publish, register, reports, versions
 from weatherlens.operators.clean import with_city
 from weatherlens.operators.daily import build_daily
 from weatherlens.publish import feed_as_readings, query_state_daily, run_daily_job, upsert_feed
@@ -96,7 +97,7 @@ def test_new_file_gets_its_city_and_roots_may_differ_in_types(spark, workdir):
 
 
 def test_dashboard_from_the_published_table_equals_the_reports(spark, odd_dir):
-    stored = publish.published_dashboard(spark, odd_dir).collect()
+    stored = dashboard.published_dashboard(spark, odd_dir).collect()
     names = "solar_potential climate_trend rainfall_risk average_humidity temperature_anomaly ideal_travel_days precipitation_trend".split()
     assert {row["kpi"] for row in stored} == set(names)
     for name in names:
@@ -108,3 +109,81 @@ def test_dashboard_from_the_published_table_equals_the_reports(spark, odd_dir):
         ]
         got = [tuple(row)[1:] for row in stored if row["kpi"] == name]
         assert same_rows(got, want)[0], name
+
+
+def _same(one, other) -> bool:
+    rounded = [[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in table.dtypes] for table in (one, other)]
+    a, b = one.select(rounded[0]), other.select(rounded[1])
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_a_stopped_upsert_leaves_the_table_and_a_rerun_completes_it(spark, odd_dir, workdir, monkeypatch):
+    roots, mapping, name = [f"{odd_dir}/readings.parquet"], f"{odd_dir}/city_mapping.parquet", f"weather.w_{uuid.uuid4().hex[:8]}"
+    before = run_daily_job(spark, roots, mapping, f"{workdir}/daily", name)
+    feed = spark.read.parquet(f"{odd_dir}/reading_feed.parquet")
+    for step in ("write_daily", "publish_version"):
+        with monkeypatch.context() as stopped:
+            stopped.setattr(publish, step, lambda *args, **kwargs: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                upsert_feed(spark, name, roots, mapping, feed)
+        assert _same(spark.table(name), before)
+    states = upsert_feed(spark, name, roots, mapping, feed)
+    assert_matches(spark.table(name), duck(odd_dir), publish.UPSERT_FEED_INTO_DAILY_SQL)
+    assert_matches(publish.latest_changes(spark, name), duck(odd_dir), publish.CHANGED_BY_FEED_SQL)
+
+    # States without changes keep their files, and readers can go back to the version before.
+    (first,), version = versions.earlier_versions(spark, name), versions.current_version(spark, name)
+    old, new = (versions.partition_folders(spark, table) for table in (first, version))
+    assert {state for state in new if old.get(state) != new[state]} == set(states)
+    versions.show_version(spark, name, first)
+    assert _same(spark.table(name), before)
+
+
+def test_feed_then_batch_job_over_it_then_next_feed_equal_one_build(spark, odd_dir, workdir):
+    mapping, name = f"{odd_dir}/city_mapping.parquet", f"weather.x_{uuid.uuid4().hex[:8]}"
+    readings = read_observations(spark, f"{odd_dir}/readings.parquet")
+    feed = feed_as_readings(spark.read.parquet(f"{odd_dir}/reading_feed.parquet")).withColumn("half", F.abs(F.hash("date", "file_only")) % 2)
+    halves = [feed.where(F.col("half") == half).drop("half") for half in (0, 1)]
+    readings.write.parquet(f"{workdir}/readings")
+    run_daily_job(spark, [f"{workdir}/readings"], mapping, f"{workdir}/daily", name)
+    upsert_feed(spark, name, [f"{workdir}/readings"], mapping, halves[0])
+    halves[0].write.mode("append").parquet(f"{workdir}/readings")  # archived by the time of the next batch job
+    run_daily_job(spark, [f"{workdir}/readings"], mapping, f"{workdir}/daily", name)
+    upsert_feed(spark, name, [f"{workdir}/readings"], mapping, halves[1])
+    assert_matches(spark.table(name), duck(odd_dir), publish.UPSERT_FEED_INTO_DAILY_SQL)
+
+
+def test_indicators_follow_the_feed_state_by_state(spark, odd_dir, workdir):
+    roots, mapping, name = [f"{odd_dir}/readings.parquet"], f"{odd_dir}/city_mapping.parquet", f"weather.y_{uuid.uuid4().hex[:8]}"
+    run_daily_job(spark, roots, mapping, f"{workdir}/daily", name)
+    every = dashboard.refresh_dashboard(spark, name, mapping, workdir, f"{name}_kpis")
+    assert dashboard.refresh_dashboard(spark, name, mapping, workdir, f"{name}_kpis") == []
+    feed = spark.read.parquet(f"{odd_dir}/reading_feed.parquet")
+    station = feed.where("file_only is not null").select(F.min("file_only")).first()[0]
+    changed = upsert_feed(spark, name, roots, mapping, feed.where(F.col("file_only") == station))
+    assert set(dashboard.refresh_dashboard(spark, name, mapping, workdir, f"{name}_kpis")) == set(changed)
+    assert 0 < len(changed) < len(every)
+    dashboard.refresh_dashboard(spark, name, mapping, workdir, f"{name}_anew")
+    assert _same(spark.table(f"{name}_kpis"), spark.table(f"{name}_anew"))
+
+
+def test_register_grows_by_new_data_files_only(spark, odd_dir, workdir):
+    assert_matches(register.source_files(spark, odd_dir), duck(odd_dir), register.SOURCE_FILES_SQL)
+    name, schema = f"weather.z_{uuid.uuid4().hex[:8]}", "date string, file_only string"
+    for path in ("/a/Aro.csv", "/a/Aro_1.csv"):
+        spark.createDataFrame([("2020-01-01", path), ("junk", path)], schema).coalesce(1).write.mode("append").parquet(f"{workdir}/readings")
+        assert register.register_files(spark, name, workdir, [f"{workdir}/readings"]) == 1
+        assert register.register_files(spark, name, workdir, [f"{workdir}/readings"]) == 0
+    assert [(r["city"], r["kind"], r["n_rows"]) for r in register.registered_files(spark, name).collect()] == [("Aro", "multi", 2)] * 2
+
+
+def test_small_states_share_no_more_files_than_needed(spark, odd_dir, workdir):
+    table = run_daily_job(spark, [f"{odd_dir}/readings.parquet"], f"{odd_dir}/city_mapping.parquet", f"{workdir}/daily", f"weather.f_{uuid.uuid4().hex[:8]}")
+    assert len(table.inputFiles()) == table.select("state").distinct().count()
+
+
+def test_state_days_come_in_order(spark, odd_dir, workdir):
+    name = f"weather.o_{uuid.uuid4().hex[:8]}"
+    run_daily_job(spark, [f"{odd_dir}/readings.parquet"], f"{odd_dir}/city_mapping.parquet", f"{workdir}/daily", name)
+    found = [(r["date"], r["city"]) for r in query_state_daily(spark, name, None, "2010-01-01", "2030-12-31").collect()]
+    assert len(found) > 10 and found == sorted(found)

@@ -1,9 +1,8 @@
 """Publishing the daily table: the batch job, ad hoc queries and feed upserts.
 
-The published table is Parquet partitioned by state, registered in the
-session catalog. Every write goes to a folder that is either replaced whole
-(the batch job) or replaced one state partition at a time (the upsert), so a
-run that stops part way is repaired by running it again.
+The published table is Parquet partitioned by state. Every job writes a new version
+of it (see `weatherlens.versions`), and readers move to that version once it is complete:
+a run that stops part way changes nothing, and running it again completes the change.
 """
 
 from __future__ import annotations
@@ -11,21 +10,18 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from weatherlens.operators import kpi
 from weatherlens.operators.clean import with_city
-from weatherlens.operators.daily import build_daily
+from weatherlens.operators.daily import build_daily, order_daily
 from weatherlens.operators.daily_sql import BUILD_DAILY_WEATHER_SQL, DAILY_WEATHER_SQL
 from weatherlens.plans import guarded_broadcast, scratch_path
-from weatherlens.schema import DAILY_COLUMNS, READINGS_SCHEMA
-from weatherlens.sources import query, read_city_mapping, read_observations, register_table, write_daily
+from weatherlens.schema import DAILY_COLUMNS, DAILY_MEASURES, DAILY_SCHEMA, READINGS_SCHEMA
+from weatherlens.sources import query, read_city_mapping, read_observations, write_daily
 from weatherlens.sources.sinks import read_daily_table
+from weatherlens.versions import current_version, partition_folders, properties, publish_version
 
 log = logging.getLogger(__name__)
 
@@ -41,14 +37,16 @@ def run_daily_job(
     """The whole batch job: read readings and the city list, build, write, register.
 
     `reading_roots` are Parquet folders read as one table; `mapping_path` is
-    the city list (headed CSV, or Parquet). The output is replaced whole, so a
-    rerun after a stopped run yields the same table. Returns the registered
+    the city list (headed CSV, or Parquet). Each run makes a version of its own in a new folder under
+    `output_path`. It holds what the readings hold: feed readings folded in earlier are
+    in it if they are among the readings by then, and count once. Returns the published
     table with its columns in published order.
     """
     readings = read_observations(spark, *reading_roots)
     mapping = read_city_mapping(spark, mapping_path)
-    write_daily(build_daily(readings, mapping, **options), output_path)
-    register_table(spark, table, output_path)
+    folder = f"{output_path.rstrip('/')}/build-{uuid.uuid4().hex[:12]}"
+    write_daily(build_daily(readings, mapping, **options), f"{folder}/days")
+    publish_version(spark, table, DAILY_SCHEMA, "state", f"{folder}/days", notes={"folder": folder})
     return read_daily_table(spark, table)
 
 
@@ -76,7 +74,7 @@ def query_state_daily(
     out = query(
         spark, sql, state=state, start_date=dt.date.fromisoformat(start_date), end_date=dt.date.fromisoformat(end_date)
     )
-    return out.select(*DAILY_COLUMNS)
+    return order_daily(out.select(*DAILY_COLUMNS))
 
 
 def feed_as_readings(feed: DataFrame) -> DataFrame:
@@ -84,25 +82,26 @@ def feed_as_readings(feed: DataFrame) -> DataFrame:
     return feed.select([F.col(f.name).cast(f.dataType) for f in READINGS_SCHEMA.fields]).dropDuplicates()
 
 
-def remember_feed(spark: SparkSession, store: str, fresh: DataFrame) -> DataFrame:
-    """Add feed readings to the table's feed store and return all that it holds.
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """City-days that `after` adds to `before` or holds with other measures: city, date, change and changed_measures.
 
-    Readings the store has already are not added again, so a later feed builds on
-    the earlier ones and a repeated feed changes nothing.
+    Values differ if only one is null or NaN, or if they are over a millionth
+    apart. A city listed in several states has one row for each date; a null date is a date of its own.
     """
-    try:
-        known = spark.read.schema(READINGS_SCHEMA).parquet(store)
-        fresh = fresh.exceptAll(known.distinct())
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-    fresh.write.mode("append").parquet(store)
-    return spark.read.schema(READINGS_SCHEMA).parquet(store)
+    keys = ("city", "date")
+    old = before.select(*keys, F.struct(*DAILY_MEASURES).alias("old")).dropDuplicates(keys)
+    new = after.select(*keys, F.struct(*DAILY_MEASURES).alias("new")).dropDuplicates(keys)
+    joined = new.alias("n").join(old.alias("o"), (F.col("n.city") == F.col("o.city")) & F.col("n.date").eqNullSafe(F.col("o.date")), "left")
 
+    def differs(name: str) -> Column:
+        x, y = F.col(f"old.{name}"), F.col(f"new.{name}")
+        both = x.isNotNull() & y.isNotNull()
+        return (x.isNull() != y.isNull()) | (both & ((F.isnan(x) != F.isnan(y)) | (~F.isnan(x) & ~F.isnan(y) & (F.abs(x - y) > 1e-6))))
 
-def _rounded(daily: DataFrame) -> DataFrame:
-    """Daily rows with measures cut to six decimals, for comparison."""
-    return daily.select([F.round(name, 6).alias(name) if kind == "double" else F.col(name) for name, kind in daily.dtypes])
+    names = F.array_compact(F.array(*[F.when(differs(name), name) for name in sorted(DAILY_MEASURES)]))
+    added = F.col("old").isNull()
+    found = joined.select("n.city", "n.date", F.when(added, "added").otherwise("changed").alias("change"), F.when(~added, names).alias("changed_measures"))
+    return found.where("change = 'added' or size(changed_measures) > 0")
 
 
 def upsert_feed(
@@ -113,104 +112,55 @@ def upsert_feed(
     feed: DataFrame,
     **options,
 ) -> list[str | None]:
-    """Fold feed readings into the published table, rewriting only changed states.
+    """Fold feed readings into the published table as a new version that rewrites only changed states.
 
-    The cities the feed touches are rebuilt from all their readings plus the
+    The cities of new feed readings are rebuilt from all their readings plus the
     feed (a new station file can turn a single-file city into a multi-file
     one, which changes every day of it), so the table equals the batch job
-    over readings and feed. Rebuilt rows are compared with the stored rows of
-    those cities; only states with a differing row are rewritten, each with
-    its untouched cities' rows kept. Running it again with the same feed
-    changes nothing, and feeds folded in earlier stay in: their readings are
-    kept beside the table, in `<table folder>_feed`. Returns the states rewritten.
+    over readings and feed. Only states with a changed city-day are
+    written anew, each with its other cities' rows; the others keep their folders.
+
+    Every version knows the feed readings folded in since the last batch job, so
+    running the job again with the same feed changes nothing and later feeds build on earlier ones.
+    The changes are kept as a table, which `latest_changes` reads. Returns the states rewritten.
     """
-    path = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
-    readings = read_observations(spark, *reading_roots)
-    mapping = read_city_mapping(spark, mapping_path)
-    fresh = remember_feed(spark, f"{path.rstrip('/')}_feed", feed_as_readings(feed))
-
-    touched = guarded_broadcast(with_city(feed.where(F.col("file_only").isNotNull())).select("city").distinct())
-    fresh = with_city(fresh).join(touched, "city", "left_semi").select(*readings.columns)
-    base = with_city(readings).join(touched, "city", "left_semi").select(*readings.columns)
-    # The rebuilt city-days are written once to the shared scratch folder: both the
-    # comparison and the rewrite read them from there instead of recomputing them.
-    staging = scratch_path(spark, f"upsert-{uuid.uuid4().hex[:8]}")
-    build_daily(base.unionByName(fresh), mapping, **options).write.mode("overwrite").parquet(f"{staging}/rebuilt")
-    rebuilt = spark.read.parquet(f"{staging}/rebuilt").select(*DAILY_COLUMNS)
-
-    stored = spark.table(table).select(*DAILY_COLUMNS)
-    stored_touched = stored.join(touched, "city", "left_semi")
-    # Means of disagreeing files may differ in the last bits from run to run; that is no change.
-    steady, steady_stored = _rounded(rebuilt), _rounded(stored_touched)
-    changed = steady.exceptAll(steady_stored).unionByName(steady_stored.exceptAll(steady))
-    states = [r["state"] for r in changed.select("state").distinct().collect()]
-    if not states:
-        log.info("feed changes no city-day")
+    notes = properties(spark, current_version(spark, table))
+    given = feed_as_readings(feed)
+    known = spark.read.schema(READINGS_SCHEMA).parquet(notes["feed"]) if notes.get("feed") else given.limit(0)
+    folder = f"{notes['folder']}/feed-{uuid.uuid4().hex[:12]}"
+    given.exceptAll(known).write.parquet(f"{folder}/new")
+    fresh = spark.read.schema(READINGS_SCHEMA).parquet(f"{folder}/new")
+    if fresh.isEmpty():
+        log.info("the feed holds nothing new")
         return []
-
-    state_set = F.col("state").isin([s for s in states if s is not None])
-    if None in states:
-        state_set = state_set | F.col("state").isNull()
-    kept = stored.where(state_set).join(touched, "city", "left_anti")
-    replacement = kept.unionByName(rebuilt.where(state_set))
-
-    # Stage the new partitions first: the table cannot be read while it is overwritten.
-    replacement.write.mode("overwrite").parquet(f"{staging}/replacement")
-    staged = spark.read.parquet(f"{staging}/replacement").select(*DAILY_COLUMNS)
-    write_daily(staged, path, dynamic=True)
-    register_table(spark, table, path)
+    known.unionByName(fresh).write.parquet(f"{folder}/readings")
+
+    readings, mapping = read_observations(spark, *reading_roots), read_city_mapping(spark, mapping_path)
+    touched = guarded_broadcast(with_city(fresh.where(F.col("file_only").isNotNull())).select("city").distinct())
+    every = readings.unionByName(spark.read.schema(READINGS_SCHEMA).parquet(f"{folder}/readings"))
+    own = with_city(every).join(touched, "city", "left_semi").select(*readings.columns)
+    build_daily(own, mapping, **options).write.parquet(f"{folder}/rebuilt")
+    rebuilt = spark.read.parquet(f"{folder}/rebuilt").select(*DAILY_COLUMNS)
+    stored = read_daily_table(spark, table)
+    changed_days(stored.join(touched, "city", "left_semi"), rebuilt).write.parquet(f"{folder}/changes")
+
+    cities = guarded_broadcast(spark.read.parquet(f"{folder}/changes").select("city").distinct())
+    states = [row["state"] or None for row in rebuilt.join(cities, "city", "left_semi").select("state").distinct().collect()]
+    in_states = F.coalesce("state", F.lit("")).isin([state or "" for state in states])
+    replaced = stored.where(in_states).join(touched, "city", "left_anti").unionByName(rebuilt.where(in_states))
+    write_daily(replaced, f"{folder}/days")
+    kept = {state: place for state, place in partition_folders(spark, current_version(spark, table)).items() if state not in states}
+    stored_notes = {"folder": notes["folder"], "feed": f"{folder}/readings", "changes": f"{folder}/changes"}
+    publish_version(spark, table, DAILY_SCHEMA, "state", f"{folder}/days", kept, stored_notes)
     return states
 
 
-def published_days(daily: DataFrame, *keys: str) -> DataFrame:
-    """Rows of the published table with a date, once per `keys` and date: a city listed twice must not count twice."""
-    named = daily.withColumn("state", F.when(F.col("state") != "", F.col("state")))
-    return named.where(F.col("date").isNotNull()).dropDuplicates([*keys, "date"])
-
-
-def dashboard_kpis(daily: DataFrame) -> DataFrame:
-    """The dashboard's seven indicators as one long table, computed from the published daily table.
-
-    One row per indicator row and numeric column: kpi, measure, the indicator's keys (null
-    where it has none of that name), the value as a double, and a label for the wet or dry class of a year.
-    """
-    days, all_days = published_days(daily, "state", "city"), published_days(daily, "city")
-    tables = {
-        "solar_potential": kpi.solar_potential(days),
-        "climate_trend": kpi.climate_trend(all_days),
-        "rainfall_risk": kpi.rainfall_risk(days),
-        "average_humidity": kpi.average_humidity(all_days),
-        "temperature_anomaly": kpi.temperature_anomaly(days),
-        "ideal_travel_days": kpi.ideal_travel_days(days),
-        "precipitation_trend": kpi.precipitation_trend(days),
-    }
-    keys = {"state": "string", "city": "string", "year": "int", "month": "int", "date": "date"}
-    parts = []
-    for name, table in tables.items():
-        measures = [f.name for f in table.schema.fields if isinstance(f.dataType, NumericType) and f.name not in keys]
-        values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]))
-        own = [(F.col(key) if key in table.columns else F.lit(None)).cast(kind).alias(key) for key, kind in keys.items()]
-        label = F.col("year_class") if "year_class" in table.columns else F.lit(None)
-        parts.append(table.select(F.lit(name).alias("kpi"), *own, label.cast("string").alias("label"), values.alias("m")))
-    return reduce(DataFrame.unionByName, parts).select("kpi", "m.measure", *keys, "m.value", "label")
-
-
-def publish_dashboard(spark: SparkSession, daily_table: str, path: str, table: str) -> DataFrame:
-    """Write the dashboard's indicators as `table`, one partition each, replacing the earlier ones.
-
-    Every refresh takes a new `path`; readers see the old figures until the catalog
-    entry changes.
-    """
-    dashboard_kpis(read_daily_table(spark, daily_table)).repartition("kpi").write.partitionBy("kpi").parquet(path)
-    register_table(spark, table, path)
-    return spark.table(table).select("kpi", "measure", "state", "city", "year", "month", "date", "value", "label")
-
-
-def published_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the daily table for a folder of tables, then the dashboard's indicators from it."""
-    name = f"weather.daily_{uuid.uuid4().hex[:12]}"
-    run_daily_job(spark, [f"{root}/readings.parquet"], f"{root}/city_mapping.parquet", scratch_path(spark, "daily-weather"), name)
-    return publish_dashboard(spark, name, scratch_path(spark, "dashboard"), f"{name}_kpis")
+def latest_changes(spark: SparkSession, table: str) -> DataFrame:
+    """The city-days that the published table's current version added or changed, as `changed_days` lists them."""
+    place = properties(spark, current_version(spark, table)).get("changes")
+    if place is None:
+        raise ValueError(f"{table} comes from a batch job, which lists no changes")
+    return spark.read.parquet(place)
 
 
 def published_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -228,6 +178,14 @@ def state_daily_report(spark: SparkSession, root: str) -> DataFrame:
     return query_state_daily(spark, name)
 
 
+def changed_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the daily table for a folder of tables, fold in its feed as a new version, and list what that changed."""
+    name, roots, mapping = f"weather.daily_{uuid.uuid4().hex[:12]}", [f"{root}/readings.parquet"], f"{root}/city_mapping.parquet"
+    run_daily_job(spark, roots, mapping, scratch_path(spark, "daily-weather"), name)
+    upsert_feed(spark, name, roots, mapping, spark.read.parquet(f"{root}/reading_feed.parquet"))
+    return latest_changes(spark, name)
+
+
 def upserted_daily(spark: SparkSession, root: str) -> DataFrame:
     """Publish the daily table for a folder of tables, fold in its feed, and return the table."""
     out = scratch_path(spark, "daily-weather")
@@ -251,3 +209,12 @@ UPSERT_FEED_INTO_DAILY_SQL = BUILD_DAILY_WEATHER_SQL.replace(
     "FROM (SELECT * FROM readings UNION ALL SELECT DISTINCT * EXCLUDE (feed_seq, arrived_at) FROM reading_feed)"
     " WHERE file_only IS NOT NULL",
 )
+
+# Reference SQL for DuckDB: city-days that the feed adds to the batch table or changes in it.
+CHANGED_BY_FEED_SQL = f"""WITH old AS (SELECT DISTINCT ON (city, date) * FROM ({BUILD_DAILY_WEATHER_SQL})),
+new AS (SELECT DISTINCT ON (city, date) * FROM ({UPSERT_FEED_INTO_DAILY_SQL})),
+j AS (SELECT n.city, n.date, o.city IS NULL AS added, list_filter([{", ".join(
+    f"CASE WHEN n.{m} IS NULL <> (o.{m} IS NULL) OR isnan(n.{m}) <> isnan(o.{m}) OR (NOT isnan(n.{m}) AND abs(n.{m} - o.{m}) > 1e-6) THEN '{m}' END" for m in sorted(DAILY_MEASURES)
+)}], lambda x: x IS NOT NULL) AS names FROM new n LEFT JOIN old o ON n.city = o.city AND n.date IS NOT DISTINCT FROM o.date)
+SELECT city, date, CASE WHEN added THEN 'added' ELSE 'changed' END AS change, CASE WHEN NOT added THEN names END AS changed_measures
+FROM j WHERE added OR len(names) > 0"""

@@ -20,16 +20,14 @@ def write_daily(
 ) -> None:
     """Write the daily table as Parquet partitioned by state.
 
-    Rows are clustered by state with a range-free hash exchange on
-    (state, city), so one hot state spreads over many tasks and files instead
-    of one, and sorted by city and date within each task so readers can skip
-    row groups on those columns. With `dynamic`, an overwrite replaces only
+    Rows are rebalanced by state: small states share tasks, a large one is
+    split over several, and every file has about the session's advisory
+    partition size. Within a task rows are sorted by city and date, so readers
+    can skip row groups on those columns. With `dynamic`, an overwrite replaces only
     the states present in `daily`; otherwise it replaces the whole output.
     """
-    spark = daily.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     out = (
-        daily.repartition(n, "state", "city")
+        daily.hint("rebalance", "state")
         .sortWithinPartitions("state", "city", "date")
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
