@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from weatherlens.schema import MEASURES
+from weatherlens.sources import read_observations
 from weatherlens.sources.csv_ingest import header_report, ingest_city_csv, quarantined_lines, read_csv_lines
 
 
@@ -27,7 +28,7 @@ def test_ingest_by_header(spark, workdir):
     reordered = ["wind_gusts_10m", "date", "temperature_2m", "Rain", "mystery"]
     _write(f"{workdir}/pune_1.csv", ",".join(reordered) + "\n" + "9.5,2021-05-05 05:00:00, 31.25 ,0.4,x\n")
     paths = [f"{workdir}/Old Town.csv", f"{workdir}/pune_1.csv"]
-    out = ingest_city_csv(spark, paths, f"{workdir}/rows", f"{workdir}/bad", f"{workdir}/report")
+    out = ingest_city_csv(spark, paths, f"{workdir}/stored")
     rows = {(r["line_number"], os.path.basename(r["file_only"])): r for r in out.collect()}
     assert set(rows) == {(2, "Old%20Town.csv"), (5, "Old%20Town.csv"), (2, "pune_1.csv")}
     first = rows[(2, "Old%20Town.csv")]
@@ -43,4 +44,23 @@ def test_ingest_by_header(spark, workdir):
     assert set(report) == {"pune_1.csv"}
     assert report["pune_1.csv"]["unknown"] == ["mystery"]
     assert "snowfall" in report["pune_1.csv"]["missing"]
-    assert spark.read.parquet(f"{workdir}/bad").where(F.col("reason") == "field_count").count() == 1
+    stored = spark.read.parquet(f"{workdir}/stored/lines")
+    assert [tuple(r) for r in stored.where("reason <> 'ok'").select("line_number", "line").collect()] == [(6, "2020-01-01 02:00:00,3\r")]
+    assert read_observations(spark, f"{workdir}/stored/lines/reason=ok").count() == 3
+
+
+def test_many_tasks_number_the_lines_of_one_file(spark, workdir):
+    sizes = {"a.csv": 20_000, "b.csv": 1, "c.csv": 7000}
+    for name, n in sizes.items():
+        _write(f"{workdir}/{name}", "\n".join(f"{name} {i}" + "é" * (i % 7) for i in range(1, n + 1)) + "\n" * (name != "b.csv"))
+    _write(f"{workdir}/empty.csv", "")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        text = spark.read.text(f"{workdir}/a.csv")
+        assert text.rdd.getNumPartitions() > 10
+        lines = read_csv_lines(spark, *[f"{workdir}/{name}" for name in [*sizes, "empty.csv"]])
+        assert lines.count() == sum(sizes.values())
+        assert lines.where(F.regexp_extract("line", r"\.csv (\d+)", 1).cast("long") != F.col("line_number")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from weatherlens.functions import city_from_path
 from weatherlens.schema import FEED_SCHEMA
-from weatherlens.sources import read_feed_stream
-from weatherlens.streaming.feed import append_feed, read_batches, rollup_feed
+from weatherlens.sources import read_feed, read_feed_stream, read_observations
+from weatherlens.streaming.feed import append_feed, current_table, monitor_arrivals, read_batches, rollup_feed, upsert_latest
+from weatherlens.streaming.thresholds import follow_thresholds, start_thresholds, thresholds
 
 
 def _arrive(spark, folder, rows, at=dt.datetime(2024, 12, 1)):
@@ -39,3 +44,46 @@ def test_a_day_closes_once_with_what_arrived_in_time(spark, workdir):
         closed.append([(r["date"], r["n_readings"], r["temperature_2m"]) for r in read_batches(spark, out).collect()])
     day = (dt.date(2024, 12, 1), 3, 30.0)
     assert closed == [[], [], [day], [day]]
+
+
+def test_copies_are_known_by_day(spark, workdir):
+    landing, out, checkpoint = f"{workdir}/landing", f"{workdir}/out", f"{workdir}/checkpoint"
+    for rows in ([(1, 10.0)], [(2, 10.0), (3, 11.0)]):
+        _arrive(spark, landing, rows)
+        append_feed(read_feed_stream(spark, landing, 1), checkpoint, readings_path=out).awaitTermination()
+    notes = spark.read.parquet(f"{checkpoint}/_feed_days")
+    assert sorted((str(r["day"]), r["batch_id"]) for r in notes.collect()) == [("2024-12-01", 0), ("2024-12-01", 1)]
+
+
+def test_latest_alerts_and_arrivals_go_on_after_a_stop(spark, workdir):
+    landing, start = f"{workdir}/landing", dt.datetime(2024, 12, 1, 0, 30)
+    arrivals = [(start, [(1, 10.0), (2, 36.0)]), (start + dt.timedelta(hours=1), [(3, 36.0), (4, 40.0)]), (start + dt.timedelta(days=1), [(None, None)])]
+    for at, rows in arrivals:  # each run ends, and the next one resumes from its checkpoint
+        _arrive(spark, landing, rows, at)
+        upsert_latest(read_feed_stream(spark, landing, 1), f"{workdir}/c1", f"{workdir}/latest").awaitTermination()
+        append_feed(read_feed_stream(spark, landing, 1), f"{workdir}/c2", alerts_path=f"{workdir}/alerts").awaitTermination()
+        monitor_arrivals(read_feed_stream(spark, landing, 1), f"{workdir}/c3", f"{workdir}/arrivals").awaitTermination()
+    assert [(r["city"], r["feed_seq"], r["temperature_2m"]) for r in current_table(spark, f"{workdir}/latest").collect()] == [("Aro", 4, 40.0)]
+    assert sorted((r["feed_seq"], r["kind"], r["value"]) for r in read_batches(spark, f"{workdir}/alerts").collect()) == [(2, "heat", 36.0), (4, "heat", 40.0)]
+    assert [r["n_rows"] for r in spark.read.parquet(f"{workdir}/arrivals").orderBy("window_start").collect()] == [2, 2]
+
+
+def test_thresholds_follow_the_feed_within_their_rank_error(spark, odd_dir, workdir):
+    readings, feed = read_observations(spark, f"{odd_dir}/readings.parquet"), read_feed(spark, f"{odd_dir}/reading_feed.parquet")
+    middle = feed.approxQuantile("feed_seq", [0.5], 0.01)[0]
+    start_thresholds(readings, f"{workdir}/table")
+    for part in (feed.where(F.col("feed_seq") <= middle), feed.where(F.col("feed_seq") > middle), feed.limit(20)):  # the last are copies
+        part.coalesce(1).write.mode("append").parquet(f"{workdir}/landing")
+        follow_thresholds(read_feed_stream(spark, f"{workdir}/landing", 1), f"{workdir}/checkpoint", f"{workdir}/table", f"{workdir}/beyond").awaitTermination()
+    every = readings.unionByName(feed.drop("feed_seq", "arrived_at").distinct()).where("file_only is not null and temperature_2m is not null and not isnan(temperature_2m)")
+    values = every.groupBy(city_from_path("file_only").alias("city")).agg(F.collect_list("temperature_2m").alias("t")).where("city <> ''").collect()
+    found = {r["city"]: r for r in thresholds(current_table(spark, f"{workdir}/table")).collect()}
+    assert found.keys() == {r["city"] for r in values}
+    for row in values:
+        t, own = np.sort(row["t"]), found[row["city"]]
+        assert own["n_values"] == len(t)
+        for q, threshold in ((0.05, own["low_threshold"]), (0.95, own["high_threshold"])):
+            first, last = np.searchsorted(t, threshold, "left") + 1, np.searchsorted(t, threshold, "right")
+            wanted = np.ceil(q * len(t))
+            assert first <= last and first - 0.01 * len(t) - 1 <= wanted <= last + 0.01 * len(t) + 1
+    assert read_batches(spark, f"{workdir}/beyond").where("temperature_2m between low_threshold and high_threshold").count() == 0

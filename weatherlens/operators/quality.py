@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from weatherlens.functions import day_of, hour_of, is_number, parse_instant
 from weatherlens.operators.clean import clean_mapping, with_city
@@ -317,19 +318,55 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     return with_reason(readings).where(F.col("reason").isNotNull()).select(*cols, "reason")
 
 
-def split_readings(readings: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean rows and quarantined rows (with reason) as Parquet; return row counts per reason.
+def split_readings(readings: DataFrame, path: str) -> DataFrame:
+    """Write all readings in one pass, with a folder for each outcome; return row counts per reason.
 
-    Each row has a reason or none, so the two outputs together are exactly the input.
+    Clean rows are in `<path>/reason=ok`, which the daily job can read; the other folders hold
+    the quarantined rows. Together they are exactly the input. Counting reads file footers only.
     """
     cols = [f.name for f in READINGS_SCHEMA.fields]
-    tagged = with_reason(readings)
-    tagged.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(clean_path)
-    tagged.where(F.col("reason").isNotNull()).select(*cols, "reason").write.mode("overwrite").parquet(quarantine_path)
-    spark = readings.sparkSession
-    clean = spark.read.parquet(clean_path).select(F.lit("ok").alias("reason"))
-    bad = spark.read.parquet(quarantine_path).select("reason")
-    return clean.unionByName(bad).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    tagged = with_reason(readings).select(*cols, F.coalesce("reason", F.lit("ok")).alias("reason"))
+    tagged.write.mode("overwrite").partitionBy("reason").parquet(path)
+    return readings.sparkSession.read.schema(tagged.schema).parquet(path).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def quarantined_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows, with their reason, that `split_readings` stored under `path`."""
+    schema = StructType([*READINGS_SCHEMA.fields, StructField("reason", StringType())])
+    return spark.read.schema(schema).parquet(path).where("reason <> 'ok'")
+
+
+def with_repairs(quarantined: DataFrame) -> DataFrame:
+    """Quarantined readings with every certain repair made, `repaired` (the columns changed, sorted) and what is still wrong as `reason`.
+
+    A path gets its extension in lower case. `DD/MM/YYYY HH:MM` and an hour of 24 become plain
+    timestamps, if that day and time exist. Temperatures and humidities out of range, and NaN in any measure, become null.
+    """
+    text = F.col("date")
+    slashed = F.regexp_replace(text, r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2})$", "$3-$2-$1 $4:00")
+    midnight = F.concat(F.date_add(F.substring(text, 1, 10).try_cast("date"), 1).cast("string"), F.lit(" 00:00:00"))
+    spelt = F.when(text.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"), slashed).when(text.rlike(r"^\d{4}-\d{2}-\d{2} 24:00:00$"), midnight)
+    new = {"date": F.when(parse_instant(spelt).isNotNull(), spelt).otherwise(text), "file_only": F.regexp_replace("file_only", r"(?i)\.csv$", ".csv")}
+    limits = {"temperature_2m": TEMPERATURE_LIMITS, "relative_humidity_2m": HUMIDITY_LIMITS}
+    for m in MEASURES:
+        low, high = limits.get(m, (float("-inf"), float("inf")))
+        new[m] = F.when(~F.isnan(m) & F.col(m).between(low, high), F.col(m))
+    names = F.array_compact(F.array(*[F.when(~F.col(name).eqNullSafe(new[name]), name) for name in sorted(new)]))
+    return with_reason(quarantined.drop("reason").withColumn("repaired", names).withColumns(new))
+
+
+def store_repairs(quarantined: DataFrame, path: str) -> DataFrame:
+    """Store quarantined readings anew and return the repaired ones, with the columns changed.
+
+    `<path>/repaired` holds rows that pass every check after repair, as readings that the daily job can read.
+    `<path>/quarantine` holds the others unchanged, with their reason. Running it again replaces both.
+    """
+    cols = [f.name for f in READINGS_SCHEMA.fields]
+    before = F.struct(*cols, "reason").alias("before")
+    both = with_repairs(quarantined.withColumn("before", before))
+    both.where("reason is null").select(*cols, "repaired").write.mode("overwrite").parquet(f"{path}/repaired")
+    both.where("reason is not null").select("before.*").write.mode("overwrite").parquet(f"{path}/quarantine")
+    return quarantined.sparkSession.read.parquet(f"{path}/repaired")
 
 
 def approx_top_cities_by_readings(readings: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherlens.operators import climate, daily, kpi, quality, reconcile
+from weatherlens.operators import climate, daily, kpi, patterns, quality, reconcile
 from weatherlens.operators.clean import clean_mapping
 from weatherlens.plans import scratch_path
 from weatherlens.sources import read_city_mapping, read_observations
@@ -265,10 +265,29 @@ def gap_fill_hourly_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_readings(spark: SparkSession, root: str) -> DataFrame:
     """Split the readings into stored clean rows and quarantined rows, log the counts per reason, and return the quarantined ones."""
-    clean, quarantine = scratch_path(spark, "clean-readings"), scratch_path(spark, "quarantined-readings")
-    counts = quality.split_readings(readings_of(spark, root), clean, quarantine)
+    stored = scratch_path(spark, "checked-readings")
+    counts = quality.split_readings(readings_of(spark, root), stored)
     log.info("readings per reason: %s", {row["reason"]: row["n_rows"] for row in counts.collect()})
-    return spark.read.parquet(quarantine)
+    return quality.quarantined_readings(spark, stored)
+
+
+def repair_quarantined_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Check and store the readings, repair what can be repaired for certain, and return the repaired readings."""
+    stored = scratch_path(spark, "checked-readings")
+    quality.split_readings(readings_of(spark, root), stored)
+    return quality.store_repairs(quality.quarantined_readings(spark, stored), scratch_path(spark, "repaired-readings"))
+
+
+def seasonal_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.seasonal_cycle(_days(spark, root))
+
+
+def temperature_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.temperature_breaks(_days(spark, root))
+
+
+def drought_index(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.drought_index(_days(spark, root))
 
 
 def approx_top_cities_by_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -283,8 +302,7 @@ def ingest_city_csv(spark: SparkSession, root: str) -> DataFrame:
     """Store the raw CSV lines of `csv_lines.parquet` as typed readings, with malformed lines and faulty headers beside them."""
     from weatherlens.sources.csv_ingest import store_lines
 
-    stored = scratch_path(spark, "ingested")
-    return store_lines(spark.read.parquet(f"{root}/csv_lines.parquet"), f"{stored}/readings", f"{stored}/quarantine", f"{stored}/headers")
+    return store_lines(spark.read.parquet(f"{root}/csv_lines.parquet"), scratch_path(spark, "ingested"))
 
 
 def nearby_city_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -8,32 +8,41 @@ path, line number and reason; headers with missing or unknown names are
 reported per file.
 
 All of it is built from Spark's array and string functions over a table of
-(file_path, line_number, line). `read_csv_lines` makes that table from files:
-each file is read whole and split into numbered lines, so line numbers are
-exact; one file is one task, and files are bounded in size.
+(file_path, line_number, line). `read_csv_lines` makes that table from files.
+Many tasks read one large file, each a block of it; a line's number is its place in
+its block plus the lines of all blocks before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weatherlens.functions import DECIMAL_TEXT
-from weatherlens.plans import guarded_broadcast
+from weatherlens.plans import guarded_broadcast, scratch_path
 from weatherlens.schema import MEASURES, READINGS_SCHEMA
 
 # Names a header may carry: the timestamp and the measures.
 CSV_COLUMNS = ("date", *MEASURES)
+# Outcome of a line that gives a reading.
+GOOD = "ok"
 
 
 def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """Raw lines of CSV files: (file_path, line_number, line), numbered from 1."""
-    whole = spark.read.text(list(paths), wholetext=True)
-    body = F.regexp_replace("value", "\n$", "")
-    return whole.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.posexplode(F.split(body, "\n")).alias("pos", "line"),
-    ).select("file_path", (F.col("pos") + 1).cast("long").alias("line_number"), "line")
+    """Raw lines of CSV files: (file_path, line_number, line), numbered from 1.
+
+    The text is read once and kept in the shared scratch folder, so that lines are
+    counted and numbered over the same blocks.
+    """
+    text = spark.read.option("lineSep", "\n").text(list(paths))
+    block = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block")]
+    staged = scratch_path(spark, "csv-lines")
+    text.select(*block, F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")).write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    blocks = lines.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = blocks.select("file_path", "block", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(guarded_broadcast(shifts), ["file_path", "block"]).select("file_path", (F.col("place") + F.col("shift")).alias("line_number"), "line")
 
 
 def _clean(line: Column) -> Column:
@@ -53,8 +62,11 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def header_report(lines: DataFrame) -> DataFrame:
     """Files whose header lacks a readings column or names an unknown one."""
+    return _header_faults(_headers(lines))
+
+
+def _header_faults(heads: DataFrame) -> DataFrame:
     known = F.array(*[F.lit(c) for c in CSV_COLUMNS])
-    heads = _headers(lines)
     missing = F.filter(known, lambda c: ~F.array_contains(F.col("names"), c))
     unknown = F.filter(F.col("names"), lambda c: ~F.array_contains(known, c))
     return heads.select("file_path", missing.alias("missing"), unknown.alias("unknown")).where(
@@ -62,52 +74,50 @@ def header_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    heads = guarded_broadcast(_headers(lines))
-    data = lines.where(F.col("line_number") > 1).withColumn("text", _clean(F.col("line")))
-    data = data.join(heads, "file_path", "left")
-    keep = (F.col("text") != "") & (F.col("header_line").isNull() | (F.col("text") != F.col("header_line")))
-    return data.where(keep).withColumn("fields", F.split("text", ",", -1))
+def _parsed_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """Every data line as a typed reading, with its text and `reason`: 'ok', or why it gives no reading."""
+    data = lines.where(F.col("line_number") > 1).withColumn("text", _clean(F.col("line"))).join(heads, "file_path", "left")
+    data = data.where((F.col("text") != "") & (F.col("header_line").isNull() | (F.col("text") != F.col("header_line"))))
+    data = data.withColumn("fields", F.split("text", ",", -1))
+    reason = F.when(F.col("names").isNull(), "no_header").when(F.size("fields") != F.size("names"), "field_count").otherwise(GOOD)
+
+    def field(name: str, kind: str) -> Column:
+        place = F.array_position(F.col("names"), name)
+        raw = F.when(place > 0, _unquote(F.get(F.col("fields"), (place - 1).cast("int"))))
+        return (raw if kind == "string" else F.when(raw.rlike(DECIMAL_TEXT), F.trim(raw).cast("double"))).alias(name)
+
+    typed = [field(f.name, f.dataType.simpleString()) for f in READINGS_SCHEMA.fields if f.name != "file_only"]
+    return data.select(F.col("file_path").alias("file_only"), "line_number", *typed, "line", reason.alias("reason"))
 
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
     """Typed readings from raw lines, one row per well-formed data line."""
-    data = _data_lines(lines).where(
-        F.col("names").isNotNull() & (F.size("fields") == F.size("names"))
-    )
-    cols = [F.col("file_path").alias("file_only"), F.col("line_number")]
-    for field in READINGS_SCHEMA.fields:
-        if field.name == "file_only":
-            continue
-        idx = F.array_position(F.col("names"), field.name)
-        raw = F.when(idx > 0, _unquote(F.element_at(F.col("fields"), idx.cast("int"))))
-        if field.name == "date":
-            cols.append(raw.alias("date"))
-        else:
-            cols.append(F.when(raw.rlike(DECIMAL_TEXT), F.trim(raw).cast("double")).alias(field.name))
-    return data.select(*cols)
+    return _parsed_lines(lines, guarded_broadcast(_headers(lines))).where(F.col("reason") == GOOD).drop("line", "reason")
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Data lines that give no row, with path, line number, text and reason."""
-    data = _data_lines(lines)
-    reason = F.when(F.col("names").isNull(), "no_header").when(
-        F.size("fields") != F.size("names"), "field_count"
-    )
-    return data.select("file_path", "line_number", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    found = _parsed_lines(lines, guarded_broadcast(_headers(lines)))
+    return found.where(F.col("reason") != GOOD).select(F.col("file_only").alias("file_path"), "line_number", "line", "reason")
 
 
-def store_lines(lines: DataFrame, output_path: str, quarantine_path: str, report_path: str) -> DataFrame:
-    """Write readings, quarantined lines and the header report of raw CSV lines as Parquet; returns the written readings."""
-    ingest_lines(lines).write.mode("overwrite").parquet(output_path)
-    quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    header_report(lines).write.mode("overwrite").parquet(report_path)
-    return lines.sparkSession.read.parquet(output_path)
+def store_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Store what raw CSV lines hold, in one pass over them, and return the readings.
+
+    `<path>/lines` holds all data lines with a folder for each outcome: readings are in
+    `reason=ok`, which the daily job can read, and lines that give none keep their text and reason in the
+    others. `<path>/headers` lists files with missing or unknown columns.
+    """
+    heads = guarded_broadcast(_headers(lines))
+    _header_faults(heads).write.mode("overwrite").parquet(f"{path}/headers")
+    parsed = _parsed_lines(lines, heads)
+    parsed.withColumn("line", F.when(F.col("reason") != GOOD, F.col("line"))).write.mode("overwrite").partitionBy("reason").parquet(f"{path}/lines")
+    return lines.sparkSession.read.schema(parsed.schema).parquet(f"{path}/lines").where(F.col("reason") == GOOD).drop("line", "reason")
 
 
-def ingest_city_csv(spark: SparkSession, paths: list[str], output_path: str, quarantine_path: str, report_path: str) -> DataFrame:
-    """Read per-city CSV files by header and store what they hold, as `store_lines` does."""
-    return store_lines(read_csv_lines(spark, *paths), output_path, quarantine_path, report_path)
+def ingest_city_csv(spark: SparkSession, paths: list[str], path: str) -> DataFrame:
+    """Read per-city CSV files by header and store what they hold under `path`, as `store_lines` does."""
+    return store_lines(read_csv_lines(spark, *paths), path)
 
 
 def _measure_sql(name: str) -> str:

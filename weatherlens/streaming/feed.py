@@ -31,7 +31,7 @@ def content_key() -> Column:
     return F.to_json(F.struct(*parts))
 
 
-def _run(writer, trigger: str) -> StreamingQuery:
+def start(writer, trigger: str) -> StreamingQuery:
     if trigger == "available_now":
         writer = writer.trigger(availableNow=True)
     else:
@@ -39,26 +39,37 @@ def _run(writer, trigger: str) -> StreamingQuery:
     return writer.start()
 
 
-def _batch_dir(path: str, batch_id: int) -> str:
+def batch_dir(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
-def _unseen(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """The batch's feed rows, one per reading content, that no earlier batch has written.
+_NOTES = "key long, check long, day string, batch_id long"
+
+
+def unseen_readings(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """The batch's feed rows, one per reading content, that no earlier batch has noted.
 
     Of copies within the batch the one with the smallest feed_seq stays.
-    `key` and `check` together identify a content in 128 bits.
+    `key` and `check` together identify a content in 128 bits. Notes are stored by the reading's `day`, which copies
+    share, so only the days in the batch are read, however long the feed has run.
     """
-    text = F.col("content")
+    text, day = F.col("content"), F.coalesce(day_of(parse_instant("first.date")).cast("string"), F.lit("none"))
     rows = batch.withColumn("content", content_key()).groupBy("content").agg(F.min(F.struct(*FEED_COLUMNS)).alias("first"))
-    keyed = rows.select("first.*", F.xxhash64(text).alias("key"), F.xxhash64(F.lit("check"), text).alias("check"))
+    keyed = rows.select("first.*", F.xxhash64(text).alias("key"), F.xxhash64(F.lit("check"), text).alias("check"), day.alias("day"))
+    days = [row["day"] for row in keyed.select("day").distinct().collect()]
     try:
-        seen = batch.sparkSession.read.parquet(seen_path).where(F.col("batch_id") < batch_id)
+        seen = batch.sparkSession.read.schema(_NOTES).parquet(seen_path).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
     except AnalysisException as e:  # no batch committed yet
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return keyed
-    return keyed.join(seen, ["key", "check"], "left_anti")
+    return keyed.join(seen.drop("batch_id"), ["day", "key", "check"], "left_anti")
+
+
+def note_readings(new: DataFrame, seen_path: str, batch_id: int) -> None:
+    """Remember the batch's readings; a replayed batch replaces its own notes."""
+    notes = new.select("key", "check", "day", F.lit(batch_id).alias("batch_id"))
+    notes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(seen_path)
 
 
 ALERT_RULES = (
@@ -96,20 +107,20 @@ def append_feed(
     whatever order feed_seq comes. A replayed batch ignores its own note. Optionally the
     new rows' threshold alerts go to an append-only alerts table.
     """
-    seen = f"{checkpoint}/_feed_contents"
+    seen = f"{checkpoint}/_feed_days"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = _unseen(batch, seen, batch_id).cache()
+        new = unseen_readings(batch, seen, batch_id).cache()
         rows = new.select(*FEED_COLUMNS)
         if readings_path:
-            rows.write.mode("overwrite").parquet(_batch_dir(readings_path, batch_id))
+            rows.write.mode("overwrite").parquet(batch_dir(readings_path, batch_id))
         if alerts_path:
-            threshold_alerts(rows).write.mode("overwrite").parquet(_batch_dir(alerts_path, batch_id))
-        new.select("key", "check").write.mode("overwrite").parquet(_batch_dir(seen, batch_id))
+            threshold_alerts(rows).write.mode("overwrite").parquet(batch_dir(alerts_path, batch_id))
+        note_readings(new, seen, batch_id)
         new.unpersist()
 
     writer = feed.where(F.col("feed_seq").isNotNull()).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _run(writer, trigger)
+    return start(writer, trigger)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -148,7 +159,7 @@ def upsert_latest(feed: DataFrame, checkpoint: str, table_path: str, trigger: st
         best.select("city", "r.*").write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
 
     writer = latest_by_city(feed).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _run(writer, trigger)
+    return start(writer, trigger)
 
 
 def current_table(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
@@ -193,7 +204,7 @@ def monitor_arrivals(feed: DataFrame, checkpoint: str, path: str, trigger: str =
         arrival_monitor(feed).writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", checkpoint).option("path", path)
     )
-    return _run(writer, trigger)
+    return start(writer, trigger)
 
 
 # A city's day takes readings that arrive up to this long after it ends.
@@ -241,14 +252,14 @@ def rollup_feed(feed: DataFrame, checkpoint: str, path: str, trigger: str = "ava
         arrived = _day_readings(batch).withColumn("batch_id", F.lit(batch_id)).select(*columns)
         arrived.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch_id").parquet(waiting)
 
-        before = spark.read.parquet(_batch_dir(clocks, batch_id - 1)).first()["clock"] if batch_id else 0
+        before = spark.read.parquet(batch_dir(clocks, batch_id - 1)).first()["clock"] if batch_id else 0
         now = max(before, batch.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0)
         # The dates follow from the closing times; naming them lets Spark skip the other folders.
         last_date = F.date_from_unix_date(F.lit(now // _MICROS // 86400).cast("int"))
         first_date = F.date_from_unix_date(F.lit(before // _MICROS // 86400 - 2 - LATENESS_HOURS // 24).cast("int"))
         closing = (F.col("closes") >= before) & (F.col("closes") < now) & F.col("date").between(first_date, last_date)
         held = spark.read.schema(_DAY_SCHEMA).parquet(waiting).where((F.col("batch_id") <= batch_id) & closing)
-        day_totals(held).write.mode("overwrite").parquet(_batch_dir(path, batch_id))
-        spark.createDataFrame([(now,)], "clock long").write.mode("overwrite").parquet(_batch_dir(clocks, batch_id))
+        day_totals(held).write.mode("overwrite").parquet(batch_dir(path, batch_id))
+        spark.createDataFrame([(now,)], "clock long").write.mode("overwrite").parquet(batch_dir(clocks, batch_id))
 
-    return _run(feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
+    return start(feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
