@@ -164,3 +164,20 @@ def test_every_known_text_is_found_whatever_words_it_holds(spark):
     found = licences.scan_licences(docs, licences.known_licences(spark, added)).orderBy("doc_id").collect()
     assert [r["whole_text"] for r in found] == [licence for licence, _ in texts]
     assert [r["notices"] for r in found[len(licences.TEXTS) :]] == [[licence] for licence, _ in notices + added]
+
+
+def test_usual_headers_expressions_and_texts_within_others(spark):
+    stored, mit = dict(licences._stored_texts()), licences.TEXTS[0][1]
+    apache = textwrap.fill("".join(licences._APACHE_HEADER[:1]).format("Licensed under"), 70) + "\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\n" + textwrap.fill(licences._APACHE_HEADER[2], 70)
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    readme = "# Tool\n\nIt does\nthings.\n\n## License\n\nCopyright (c) 2001 Somebody\n\n" + "\n\n".join(textwrap.fill(part, 72) for part in mit.split("\n"))
+    cases = [
+        ("#!/bin/sh\n#\n" + textwrap.indent("Copyright 2001 Somebody\n\n" + apache, "# ", lambda line: True) + "\n#\necho", ["Apache-2.0"], []),
+        ("/*\r\n * Tool\r\n *\r\n" + textwrap.indent(gpl, " * ").replace("\n", "\r\n") + "\r\n */\r\nint x;", ["GPL-3.0"], []),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later\nint x;", ["GPL-3.0"], []), ("/* SPDX-License-Identifier: (MIT OR Apache-2.0) */\nint x;", ["Apache-2.0", "MIT"], []),
+        ("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0", ["GPL-2.0"], []), (readme, [], ["MIT"]),
+        ("Foo\n\n" + stored["BSD-3-Clause"] + "\n\nBar", [], ["BSD-3-Clause"]), ("Foo\n\n" + stored["BSD-2-Clause"], [], ["BSD-2-Clause"]), ("Terms:\n\n" + stored["GPL-3.0"].split("How to Apply")[0], [], ["GPL-3.0"]),
+        ("The MIT license lets you copy software.\n\nPermission is hereby granted, it says,\nfree of charge.\n\nSPDX lists licences.", [], []), (readme[: len(readme) // 2], [], []),
+    ]
+    found = licences.scan_licences(spark.createDataFrame([(i, case[0]) for i, case in enumerate(cases)], "doc_id long, text string"), licences.known_licences(spark)).orderBy("doc_id").collect()
+    assert [(r["notices"], r["contained"]) for r in found] == [case[1:] for case in cases]
