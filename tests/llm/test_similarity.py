@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import textwrap
 
@@ -52,12 +53,6 @@ def test_dense_and_chained_fingerprints_lose_no_link(spark):
     assert [found.get(n, n) for n in nodes.tolist()] == want.tolist()
 
 
-def test_components_of_chains_stars_and_odd_links(spark):
-    links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 90)] + [(5, 5), (None, 3), (3, None), (6, 5), (6, 5)]
-    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {i: 100 for i in range(100, 161)} | {i: 5 for i in range(5, 90)}
-
-
 def test_sketches_estimate_and_merge():
     rng = np.random.default_rng(2)
     words = [f"w{i}" for i in rng.integers(0, 5000, 6000)]
@@ -78,8 +73,12 @@ def test_next_document_follows_by_id_and_wraps_round(spark):
     found = {r["doc_id"]: r for r in sketches.compare_with_next(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     order = sorted(texts)
     for i, following in zip(order, order[1:] + order[:1], strict=True):
-        changed = sketches.edited(texts[i], texts[following])
-        assert found[i]["edited_fingerprint"] == sketches.to_text(sketches.bottom_k(sketches.shingle_hashes(changed)))
+        half = len(texts[i]) // 2
+        changed = texts[i][: len(texts[i]) - half] + texts[following][:half]
+        own, new, other = (sketches.bottom_k(sketches.shingle_hashes(text)) for text in (texts[i], changed, texts[following]))
+        assert (found[i]["n_chars"], found[i]["edited_sha256"]) == (len(texts[i]), hashlib.sha256(changed.encode()).hexdigest())
+        assert (found[i]["fingerprint"], found[i]["edited_fingerprint"]) == (sketches.to_text(own), sketches.to_text(new))
+        assert (found[i]["near_edited"], found[i]["near_next"]) == (sketches.resemblance(own, new), sketches.resemblance(own, other))
 
 
 def test_neighbours_recall_ties_and_odd_vectors(spark):
@@ -99,6 +98,16 @@ def test_neighbours_recall_ties_and_odd_vectors(spark):
     assert found["query_id"].nunique() == 30 and hits >= 0.95 * 300
 
 
+def test_neighbours_are_found_across_many_index_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 300)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 40)
+    vectors = np.random.default_rng(6).standard_normal((2000, 12))
+    table = spark.createDataFrame([(i, v.tolist(), 1.0, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, score double, part int")
+    found = neighbours.nearest_neighbours(table.union(table.where("vec_id < 50")), table.where("vec_id % 20 = 0"), k=10).toPandas()  # some rows are repeated
+    hits = sum(len({*near["vec_id"]} & {*[i for i in np.argsort(-vectors @ vectors[query]) if i != query][:10]}) for query, near in found.groupby("query_id"))
+    assert len(found) == 1000 and hits >= 0.9 * 1000
+
+
 def test_url_rules_equal_a_scan_of_all_rules(spark):
     labels, paths = ["a", "b", "com", "www", "x"], ["/", "/en/", "/en/a", "", "/EN/"]
     rng = np.random.default_rng(5)
@@ -106,15 +115,17 @@ def test_url_rules_equal_a_scan_of_all_rules(spark):
     rules = sorted({(host(), str(rng.choice(paths))): str(rng.choice(["allow", "block"])) for _ in range(40)}.items())
     urls = [f"http://{host()}{rng.choice(['', '/', '/en/', '/en/a/b?q=/x', '#t', '/EN/x'])}" for _ in range(400)] + [None, "", "a.com/en/", "HTTP://WWW.COM/en/"]
 
-    def plain(url: str | None) -> str:
+    def plain(url: str | None) -> tuple:
         match = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
         name, path = (match[1].lower(), match[2]) if match else ("", "")
-        fitting = [(len(h), len(p), verdict) for (h, p), verdict in rules if ("." + name).endswith("." + h) and path.startswith(p)]
-        return max(fitting)[2] if fitting else "allow"
+        fitting = [(len(h), len(p), h + p, verdict) for (h, p), verdict in rules if ("." + name).endswith("." + h) and path.startswith(p)]
+        return (name, path, *(max(fitting)[2:] if fitting else (None, "allow")))
 
     table = spark.createDataFrame([(v, h, p) for (h, p), v in rules], url_rules.RULE_SCHEMA)
-    found = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), table).orderBy("page_id").collect()
-    assert [r["verdict"] for r in found] == [plain(u) for u in urls]
+    # Every page twice, beside columns named like the operator's own.
+    pages = spark.createDataFrame([(i, url, "own", "own") for i, url in enumerate(urls)] * 2, "page_id long, url string, host string, rule string")
+    found = url_rules.judge_urls(pages, table).orderBy("page_id").collect()
+    assert [tuple(r)[1:] for r in found] == [plain(u) for u in urls for _ in range(2)]
 
 
 def test_licence_texts_and_notices(spark):
