@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from weatherlens.operators.daily import build_daily
+from weatherlens.operators.reconcile import merged_hourly_readings
 from weatherlens.sources import read_city_mapping, read_observations
 
 
@@ -22,3 +23,8 @@ def test_daily_plan(spark, odd_dir):
     assert "rangepartitioning" not in plan.lower()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line or "ReadSchema" in line]
     assert scans and not any("pressure_msl" in line or "surface_pressure" in line for line in scans)
+
+
+def test_merging_files_needs_no_sort(spark, odd_dir):
+    plan = _plan(merged_hourly_readings(read_observations(spark, f"{odd_dir}/readings.parquet")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherlens.functions import day_of, exact_avg, is_number, parse_instant, zero_if_missing
-from weatherlens.operators.clean import with_city
+from weatherlens.operators.clean import file_cities, with_city
 from weatherlens.operators.daily_sql import CITY_FROM_PATH_SQL, INSTANT_SQL
+from weatherlens.plans import guarded_broadcast
 from weatherlens.schema import DAILY_MEASURES
 
 
@@ -32,15 +33,18 @@ def merged_hourly_readings(readings: DataFrame) -> DataFrame:
 
     Null and NaN snow depth become 0 first. Means skip nulls and propagate NaN
     (exact for short decimals); `file_only` is the least path of the group.
-    Two spellings of one instant stay apart, as does the null date.
+    Two spellings of one instant stay apart, as does the null date. Files take part by
+    their number within the city: hash aggregation keeps numbers, but not texts.
     """
-    obs = with_city(readings.where(F.col("file_only").isNotNull()).select("date", "file_only", *DAILY_MEASURES))
-    obs = obs.where(F.col("is_multi")).withColumn("snow_depth", zero_if_missing("snow_depth"))
-    return obs.groupBy("city", "date").agg(
+    number = F.row_number().over(Window.partitionBy("city").orderBy("file_only"))
+    files = guarded_broadcast(file_cities(readings).where("is_multi").select("file_only", "city", number.alias("file_no")))
+    obs = readings.select("date", "file_only", *DAILY_MEASURES).join(files, "file_only").withColumn("snow_depth", zero_if_missing("snow_depth"))
+    merged = obs.groupBy("city", "date").agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[exact_avg(m).alias(m) for m in DAILY_MEASURES],
-        F.min("file_only").alias("file_only"),
+        F.min("file_no").alias("file_no"),
     )
+    return merged.join(files, ["city", "file_no"]).select("city", "date", "n_rows", *DAILY_MEASURES, "file_only")
 
 
 def _greatest_gap(files: Column, measure: str) -> Column:

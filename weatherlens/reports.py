@@ -311,6 +311,12 @@ def nearby_city_pairs(spark: SparkSession, root: str) -> DataFrame:
     return spatial.nearby_city_pairs(mapping_of(spark, root))
 
 
+def monthly_weather_grid(spark: SparkSession, root: str) -> DataFrame:
+    from weatherlens.operators import spatial
+
+    return spatial.monthly_weather_grid(daily_weather_unique_mapping(spark, root))
+
+
 def similar_climate_cities(spark: SparkSession, root: str) -> DataFrame:
     from weatherlens.operators import spatial
 
