@@ -7,6 +7,7 @@ import re
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -100,7 +101,6 @@ def test_neighbours_recall_ties_and_odd_vectors(spark):
 
 def test_neighbours_are_found_across_many_index_parts(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "PART_ROWS", 300)
-    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 40)
     vectors = np.random.default_rng(6).standard_normal((2000, 12))
     table = spark.createDataFrame([(i, v.tolist(), 1.0, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, score double, part int")
     found = neighbours.nearest_neighbours(table.union(table.where("vec_id < 50")), table.where("vec_id % 20 = 0"), k=10).toPandas()  # some rows are repeated
@@ -108,6 +108,30 @@ def test_neighbours_are_found_across_many_index_parts(spark, monkeypatch):
     assert len(found) == 1000 and hits >= 0.9 * 1000
 
 
+def test_queries_visit_only_parts_that_may_hold_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 100)
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((40, 24))
+    vectors = np.repeat(centres / np.linalg.norm(centres, axis=1, keepdims=True), 50, axis=0) + rng.normal(0, 0.01, (2000, 24))
+    vectors[:700] = vectors[0]  # a third of all rows are copies
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    queries = table.where("vec_id % 20 = 0")
+    found = neighbours.nearest_neighbours(table, queries, k=10).toPandas()
+    hits = 0
+    for query, near in found.groupby("query_id"):
+        scores = np.round(vectors @ vectors[query], 9)
+        hits += len({*near["vec_id"]} & {*[i for i in np.lexsort((np.arange(2000), -scores)) if i != query][:10]})
+    assert len(found) == 1000 and hits >= 0.9 * 1000
+
+    longest = np.linalg.norm(vectors, axis=1).max() * (1 + 1e-9)
+    cells = neighbours.Cells(table.withColumnRenamed("embedding", "vector"), 2000, longest)
+    assert cells.pieces.sum() >= 20 and cells.pieces.max() >= 7
+    own = vectors[700::20]
+    least = np.sort(own @ vectors.T, axis=1)[:, -11]
+    visited = [len(parts) for parts in cells.open_parts(pa.array(own.tolist()), least)]
+    assert np.mean(visited) < cells.pieces.sum() / 3
+
+
 def test_url_rules_equal_a_scan_of_all_rules(spark):
     labels, paths = ["a", "b", "com", "www", "x"], ["/", "/en/", "/en/a", "", "/EN/"]
     rng = np.random.default_rng(5)
