@@ -30,7 +30,7 @@ from weatherlens.llm.vectors import matrix
 NEIGHBOURS = 20
 DIMENSIONS = 8  # even, so that the chi-square tail has a closed form
 MISS_CHANCE = 0.02  # chance at which an unseen nearer vector is given up
-LEAF_ROWS = 128
+LEAF_ROWS = 512
 PART_ROWS = 8192  # vectors that a task indexes at once
 # The top of the tree is split at the medians of a sample; larger cells are dealt in pieces.
 MOST_CELLS = 4096
