@@ -153,6 +153,29 @@ def test_feed_then_batch_job_over_it_then_next_feed_equal_one_build(spark, odd_d
     assert_matches(spark.table(name), duck(odd_dir), publish.UPSERT_FEED_INTO_DAILY_SQL)
 
 
+def test_only_days_with_new_readings_are_rebuilt_unless_a_second_file_comes(spark, workdir):
+    """Readings made up for the test; Aro has two files from the start, Bel gets its second one from the feed."""
+    schema = "date string, file_only string, temperature_2m double, precipitation double"
+    stamps = [f"2020-01-0{day} 0{hour}:00:00" for day in (1, 2, 3) for hour in (0, 0, 1)] + ["junk"]
+    files = ("/a/Aro.csv", "/a/Aro_1.csv", "/a/Bel.csv", "/a/Cyr.csv")
+    spark.createDataFrame([(at, file, float(i), 1.0) for i, file in enumerate(files) for at in stamps], schema).write.parquet(f"{workdir}/readings")
+    spark.createDataFrame([("aro", "X"), ("bel", "X"), ("cyr", "Y")], "city string, state string").selectExpr("*", *[f"cast(null as string) {c}" for c in ("district", "latitude", "longitude", "region", "population")]).write.parquet(f"{workdir}/cities")
+    roots, mapping, name = [f"{workdir}/readings"], f"{workdir}/cities", f"weather.d_{uuid.uuid4().hex[:8]}"
+    run_daily_job(spark, roots, mapping, f"{workdir}/daily", name)
+    feeds = [
+        ([("2020-01-02 00:00:00", "/live/Aro_7.csv", 50.0, 3.0), ("2020-01-03 05:00:00", "/live/Bel_7.csv", 60.0, 0.0)], {("Aro", 2), ("Bel", 1), ("Bel", 2), ("Bel", 3), ("Bel", None)}),
+        ([("2020-01-01 07:00:00", "/live/Bel_7.csv", 70.0, 9.0), ("NaT", "/live/Aro_7.csv", 1.0, 1.0), ("2020-01-04 00:00:00", "/live/Dor_7.csv", 5.0, 5.0)], {("Bel", 1), ("Aro", None), ("Dor", 4)}),
+    ]
+    for number, (rows, days) in enumerate(feeds):
+        feed = read_observations(spark, *roots).limit(0).unionByName(spark.createDataFrame(rows, schema), allowMissingColumns=True)
+        upsert_feed(spark, name, roots, mapping, feed)
+        rebuilt = spark.read.parquet(versions.properties(spark, versions.current_version(spark, name))["changes"].replace("/changes", "/rebuilt"))
+        assert {(r["city"], r["date"] and r["date"].day) for r in rebuilt.collect()} == days
+        feed.write.parquet(f"{workdir}/feed{number}")
+    whole = build_daily(read_observations(spark, *roots, f"{workdir}/feed0", f"{workdir}/feed1"), read_city_mapping(spark, mapping))
+    assert _same(spark.table(name).select(*DAILY_COLUMNS), whole)
+
+
 def test_indicators_follow_the_feed_state_by_state(spark, odd_dir, workdir):
     roots, mapping, name = [f"{odd_dir}/readings.parquet"], f"{odd_dir}/city_mapping.parquet", f"weather.y_{uuid.uuid4().hex[:8]}"
     run_daily_job(spark, roots, mapping, f"{workdir}/daily", name)

@@ -186,6 +186,11 @@ def build_daily(
     daily = daily_measures(
         readings, offset_seconds=offset_seconds, depth_as_level=depth_as_level, circular_wind=circular_wind
     )
+    return daily_table(daily, mapping, on_ambiguous)
+
+
+def daily_table(daily: DataFrame, mapping: DataFrame, on_ambiguous: str = "keep") -> DataFrame:
+    """The published columns from daily measures and the raw city list."""
     joined = with_geography(daily, clean_mapping(mapping), on_ambiguous)
     return joined.withColumn("season", season_of("month")).select(*DAILY_COLUMNS)
 

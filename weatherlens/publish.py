@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlens.operators.clean import with_city
-from weatherlens.operators.daily import build_daily, order_daily
+from weatherlens.operators.clean import file_cities
+from weatherlens.operators.daily import build_daily, daily_rollup, daily_table, order_daily, prepare_readings
 from weatherlens.operators.daily_sql import BUILD_DAILY_WEATHER_SQL, DAILY_WEATHER_SQL
 from weatherlens.plans import guarded_broadcast, scratch_path
 from weatherlens.schema import DAILY_COLUMNS, DAILY_MEASURES, DAILY_SCHEMA, READINGS_SCHEMA
@@ -104,21 +104,30 @@ def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     return found.where("change = 'added' or size(changed_measures) > 0")
 
 
+def _became_multi(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cities that have several source files in `after`, but had fewer than two in `before`."""
+    several = [file_cities(readings).where("is_multi").select("city").distinct() for readings in (after, before)]
+    return several[0].join(several[1], "city", "left_anti")
+
+
 def upsert_feed(
     spark: SparkSession,
     table: str,
     reading_roots: list[str] | tuple[str, ...],
     mapping_path: str,
     feed: DataFrame,
-    **options,
+    *,
+    offset_seconds: int = 0,
+    on_ambiguous: str = "keep",
+    **rollup,
 ) -> list[str | None]:
     """Fold feed readings into the published table as a new version that rewrites only changed states.
 
-    The cities of new feed readings are rebuilt from all their readings plus the
-    feed (a new station file can turn a single-file city into a multi-file
-    one, which changes every day of it), so the table equals the batch job
-    over readings and feed. Only states with a changed city-day are
-    written anew, each with its other cities' rows; the others keep their folders.
+    The city-days of new feed readings are rebuilt from all their readings. So is the whole
+    history of a city that gets its second source file with them, since days of cities
+    with several files are merged differently. The table then equals the batch job
+    over readings and feed, if readings, city list and options are those of the last batch job.
+    Only states with a changed city-day are written anew; the others keep their folders.
 
     Every version knows the feed readings folded in since the last batch job, so
     running the job again with the same feed changes nothing and later feeds build on earlier ones.
@@ -136,18 +145,29 @@ def upsert_feed(
     known.unionByName(fresh).write.parquet(f"{folder}/readings")
 
     readings, mapping = read_observations(spark, *reading_roots), read_city_mapping(spark, mapping_path)
-    touched = guarded_broadcast(with_city(fresh.where(F.col("file_only").isNotNull())).select("city").distinct())
     every = readings.unionByName(spark.read.schema(READINGS_SCHEMA).parquet(f"{folder}/readings"))
-    own = with_city(every).join(touched, "city", "left_semi").select(*readings.columns)
-    build_daily(own, mapping, **options).write.parquet(f"{folder}/rebuilt")
+    whole = guarded_broadcast(_became_multi(readings.unionByName(known), every).withColumn("whole", F.lit(True)))
+
+    def in_slots(rows: DataFrame, date: str) -> DataFrame:
+        """`slot` is the day, or null for every row of a city that is rebuilt as a whole."""
+        return rows.join(whole, "city", "left").withColumn("slot", F.when(F.col("whole").isNull(), F.col(date))).drop("whole")
+
+    touched = guarded_broadcast(in_slots(prepare_readings(fresh, offset_seconds), "day").select("city", "slot").distinct())
+
+    def pick(rows: DataFrame, date: str, how: str) -> DataFrame:
+        same = (F.col("rows.city") == F.col("touched.city")) & F.col("rows.slot").eqNullSafe(F.col("touched.slot"))
+        return in_slots(rows, date).alias("rows").join(touched.alias("touched"), same, how).select("rows.*").drop("slot")
+
+    own = pick(prepare_readings(every, offset_seconds), "day", "left_semi")
+    daily_table(daily_rollup(own, **rollup), mapping, on_ambiguous).write.parquet(f"{folder}/rebuilt")
     rebuilt = spark.read.parquet(f"{folder}/rebuilt").select(*DAILY_COLUMNS)
     stored = read_daily_table(spark, table)
-    changed_days(stored.join(touched, "city", "left_semi"), rebuilt).write.parquet(f"{folder}/changes")
+    changed_days(pick(stored, "date", "left_semi"), rebuilt).write.parquet(f"{folder}/changes")
 
     cities = guarded_broadcast(spark.read.parquet(f"{folder}/changes").select("city").distinct())
     states = [row["state"] or None for row in rebuilt.join(cities, "city", "left_semi").select("state").distinct().collect()]
     in_states = F.coalesce("state", F.lit("")).isin([state or "" for state in states])
-    replaced = stored.where(in_states).join(touched, "city", "left_anti").unionByName(rebuilt.where(in_states))
+    replaced = pick(stored.where(in_states), "date", "left_anti").select(*DAILY_COLUMNS).unionByName(rebuilt.where(in_states))
     write_daily(replaced, f"{folder}/days")
     kept = {state: place for state, place in partition_folders(spark, current_version(spark, table)).items() if state not in states}
     stored_notes = {"folder": notes["folder"], "feed": f"{folder}/readings", "changes": f"{folder}/changes"}
