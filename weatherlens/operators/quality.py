@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from weatherlens.functions import day_of, hour_of, is_number, parse_instant
 from weatherlens.operators.clean import clean_mapping, with_city
 from weatherlens.operators.daily_sql import CITY_FROM_PATH_SQL, DAILY_WEATHER_SQL, INSTANT_SQL, city_key_sql
-from weatherlens.plans import guarded_broadcast
+from weatherlens.plans import guarded_broadcast, shared_dir
 from weatherlens.schema import MEASURES, READINGS_SCHEMA
 
 
@@ -346,13 +346,16 @@ def with_repairs(quarantined: DataFrame) -> DataFrame:
     slashed = F.regexp_replace(text, r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2})$", "$3-$2-$1 $4:00")
     midnight = F.concat(F.date_add(F.substring(text, 1, 10).try_cast("date"), 1).cast("string"), F.lit(" 00:00:00"))
     spelt = F.when(text.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"), slashed).when(text.rlike(r"^\d{4}-\d{2}-\d{2} 24:00:00$"), midnight)
-    new = {"date": F.when(parse_instant(spelt).isNotNull(), spelt).otherwise(text), "file_only": F.regexp_replace("file_only", r"(?i)\.csv$", ".csv")}
+    # Each step is a column of its own: nested into one another, the expressions would outgrow compiled code.
+    new = {"date": F.when(parse_instant("spelt").isNotNull(), F.col("spelt")).otherwise(text), "file_only": F.regexp_replace("file_only", r"(?i)\.csv$", ".csv")}
     limits = {"temperature_2m": TEMPERATURE_LIMITS, "relative_humidity_2m": HUMIDITY_LIMITS}
     for m in MEASURES:
         low, high = limits.get(m, (float("-inf"), float("inf")))
         new[m] = F.when(~F.isnan(m) & F.col(m).between(low, high), F.col(m))
-    names = F.array_compact(F.array(*[F.when(~F.col(name).eqNullSafe(new[name]), name) for name in sorted(new)]))
-    return with_reason(quarantined.drop("reason").withColumn("repaired", names).withColumns(new))
+    mended = quarantined.drop("reason").withColumn("spelt", spelt).withColumns({f"new_{name}": value for name, value in new.items()})
+    names = F.array_compact(F.array(*[F.when(~F.col(name).eqNullSafe(F.col(f"new_{name}")), name) for name in sorted(new)]))
+    replaced = mended.withColumn("repaired", names).withColumns({name: F.col(f"new_{name}") for name in new})
+    return with_reason(replaced.drop("spelt", *[f"new_{name}" for name in new]))
 
 
 def store_repairs(quarantined: DataFrame, path: str) -> DataFrame:
@@ -363,7 +366,8 @@ def store_repairs(quarantined: DataFrame, path: str) -> DataFrame:
     """
     cols = [f.name for f in READINGS_SCHEMA.fields]
     before = F.struct(*cols, "reason").alias("before")
-    both = with_repairs(quarantined.withColumn("before", before))
+    shared_dir(quarantined.sparkSession)
+    both = with_repairs(quarantined.withColumn("before", before)).checkpoint()  # repaired and checked once for both writes
     both.where("reason is null").select(*cols, "repaired").write.mode("overwrite").parquet(f"{path}/repaired")
     both.where("reason is not null").select("before.*").write.mode("overwrite").parquet(f"{path}/quarantine")
     return quarantined.sparkSession.read.parquet(f"{path}/repaired")
