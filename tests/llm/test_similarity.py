@@ -152,6 +152,15 @@ def test_url_rules_equal_a_scan_of_all_rules(spark):
     assert [tuple(r)[1:] for r in found] == [plain(u) for u in urls for _ in range(2)]
 
 
+def test_a_host_may_have_any_number_of_path_rules(spark):
+    rules = [("allow", "a.com", "/")] + [("block", "a.com", f"/{i}/") for i in range(3000)] + [("allow", "a.com", "/7/open/")]
+    urls = ["http://a.com/7/x", "http://w.a.com/7/open/", "http://a.com/3000/", "http://a.com/2999/" + "x" * 30_000, "http://b.com/7/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_rules.judge_urls(pages, spark.createDataFrame(rules, url_rules.RULE_SCHEMA)).orderBy("page_id").collect()
+    assert [r["rule"] for r in found] == ["a.com/7/", "a.com/7/open/", "a.com/", "a.com/2999/", None]
+    assert [r["verdict"] for r in found] == ["block", "allow", "allow", "block", "allow"]
+
+
 def test_licence_texts_and_notices(spark):
     mit = licences.TEXTS[0][1]
     rows = [
