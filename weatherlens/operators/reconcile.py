@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weatherlens.functions import day_of, exact_avg, is_number, parse_instant, zero_if_missing
@@ -28,16 +28,23 @@ def city_file_profile(readings: DataFrame) -> DataFrame:
     return prof.withColumn("kind", kind)
 
 
+def _merged_files(readings: DataFrame) -> DataFrame:
+    """Source files of multi-file cities: file_only, city and file_no, the file's place among the city's files.
+
+    Aggregations compare files by number: hash aggregation keeps numbers, but not texts.
+    """
+    number = F.row_number().over(Window.partitionBy("city").orderBy("file_only"))
+    return guarded_broadcast(file_cities(readings).where("is_multi").select("file_only", "city", number.alias("file_no")))
+
+
 def merged_hourly_readings(readings: DataFrame) -> DataFrame:
     """One averaged reading per multi-file city and exact timestamp text.
 
     Null and NaN snow depth become 0 first. Means skip nulls and propagate NaN
     (exact for short decimals); `file_only` is the least path of the group.
-    Two spellings of one instant stay apart, as does the null date. Files take part by
-    their number within the city: hash aggregation keeps numbers, but not texts.
+    Two spellings of one instant stay apart, as does the null date.
     """
-    number = F.row_number().over(Window.partitionBy("city").orderBy("file_only"))
-    files = guarded_broadcast(file_cities(readings).where("is_multi").select("file_only", "city", number.alias("file_no")))
+    files = _merged_files(readings)
     obs = readings.select("date", "file_only", *DAILY_MEASURES).join(files, "file_only").withColumn("snow_depth", zero_if_missing("snow_depth"))
     merged = obs.groupBy("city", "date").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -47,38 +54,37 @@ def merged_hourly_readings(readings: DataFrame) -> DataFrame:
     return merged.join(files, ["city", "file_no"]).select("city", "date", "n_rows", *DAILY_MEASURES, "file_only")
 
 
-def _greatest_gap(files: Column, measure: str) -> Column:
-    """Greatest difference between values of two different files; `files` holds each file's highest and lowest values.
+def _gap_to_extremes(measure: str, stamp: WindowSpec) -> Column:
+    """How far a file's values lie from the timestamp's highest and lowest value, where those are another file's.
 
-    It involves the file with the highest value or the one with the lowest, each against all others.
+    The greatest difference between two files always involves one of these two values.
     """
-    numbered = F.transform(files, lambda file, i: F.struct(file["high"][measure].alias("high"), file["low"][measure].alias("low"), i.alias("i")))
-    known = F.filter(numbered, lambda file: file["high"].isNotNull())
-    top = F.array_max(F.transform(known, lambda file: F.struct(file["high"].alias("value"), file["i"].alias("i"))))
-    bottom = F.array_min(F.transform(known, lambda file: F.struct(file["low"].alias("value"), file["i"].alias("i"))))
-    below = top["value"] - F.array_min(F.transform(F.filter(known, lambda file: file["i"] != top["i"]), lambda file: file["low"]))
-    above = F.array_max(F.transform(F.filter(known, lambda file: file["i"] != bottom["i"]), lambda file: file["high"])) - bottom["value"]
+    high, low = F.col(f"high_{measure}"), F.col(f"low_{measure}")
+    top = F.max(F.when(high.isNotNull(), F.struct(high.alias("value"), "file_no"))).over(stamp)
+    bottom = F.min(F.when(low.isNotNull(), F.struct(low.alias("value"), "file_no"))).over(stamp)
+    below = F.when(top["file_no"] != F.col("file_no"), top["value"] - low)
+    above = F.when(bottom["file_no"] != F.col("file_no"), high - bottom["value"])
     return F.greatest(below, above)
 
 
 def city_day_reconciliation(readings: DataFrame) -> DataFrame:
     """Audit of the merge of overlapping files: per multi-file city and day, timestamps merged and how far files disagreed.
 
-    Readings are first reduced to each file's range per timestamp, so a
-    timestamp gathers one small entry per file that reports it.
+    Readings are first reduced to each file's range per timestamp. A window
+    over the timestamp then compares every file with its extremes, so any
+    number of files can report one timestamp.
     """
-    obs = with_city(readings.where(F.col("file_only").isNotNull()).select("date", "file_only", *DAILY_MEASURES)).where("is_multi")
+    obs = readings.select("date", "file_only", *DAILY_MEASURES).join(_merged_files(readings), "file_only")
     obs = obs.withColumn("snow_depth", zero_if_missing("snow_depth")).withColumn("day", day_of(parse_instant("date"))).where("day is not null")
     known = {m: F.when(is_number(m), F.col(m)) for m in DAILY_MEASURES}
-    per_file = obs.groupBy("city", "day", "date", "file_only").agg(
+    per_file = obs.groupBy("city", "day", "date", "file_no").agg(
         F.count(F.lit(1)).alias("n"), *[F.max(x).alias(f"high_{m}") for m, x in known.items()], *[F.min(x).alias(f"low_{m}") for m, x in known.items()]
     )
-    sides = [F.struct(*[F.col(f"{side}_{m}").alias(m) for m in DAILY_MEASURES]).alias(side) for side in ("high", "low")]
-    stamps = per_file.groupBy("city", "day", "date").agg(F.sum("n").alias("n"), F.collect_list(F.struct(*sides)).alias("files"))
-    shared = F.size("files") > 1
-    gaps = stamps.select("city", "day", "n", shared.alias("shared"), *[F.when(shared, _greatest_gap(F.col("files"), m)).alias(m) for m in DAILY_MEASURES])
-    return gaps.groupBy("city", F.col("day").alias("date")).agg(
-        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_timestamps"), F.count_if(F.col("n") > 1).alias("merged_timestamps"), F.count_if("shared").alias("shared_timestamps"),
+    stamp = Window.partitionBy("city", "day", "date")
+    gaps = per_file.select("city", "day", "date", "n", *[_gap_to_extremes(m, stamp).alias(m) for m in DAILY_MEASURES])
+    stamps = gaps.groupBy("city", "day", "date").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"), *[F.max(m).alias(m) for m in DAILY_MEASURES])
+    return stamps.groupBy("city", F.col("day").alias("date")).agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_timestamps"), F.count_if(F.col("n") > 1).alias("merged_timestamps"), F.count_if(F.col("files") > 1).alias("shared_timestamps"),
         *[F.max(m).alias(f"{m}_diff") for m in DAILY_MEASURES],
     )
 
