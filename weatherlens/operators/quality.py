@@ -549,6 +549,24 @@ VALIDATE_READINGS_SQL = f"""SELECT * FROM (
       THEN 'nan_value' END AS reason
   FROM readings) WHERE reason IS NOT NULL"""
 
+# What each column becomes by repair; the others stay.
+_REPAIRED_SQL = {
+    "date": "CASE WHEN try_cast(spelt AS TIMESTAMP) IS NOT NULL THEN spelt ELSE date END",
+    "file_only": "regexp_replace(file_only, '\\.csv$', '.csv', 'i')",
+    "temperature_2m": "CASE WHEN temperature_2m BETWEEN -60 AND 60 THEN temperature_2m END",
+    "relative_humidity_2m": "CASE WHEN relative_humidity_2m BETWEEN 0 AND 100 THEN relative_humidity_2m END",
+} | {m: f"CASE WHEN NOT isnan({m}) THEN {m} END" for m in MEASURES if m not in ("temperature_2m", "relative_humidity_2m")}
+
+# The repaired rows take the place of `readings` for the second validation.
+REPAIR_QUARANTINED_READINGS_SQL = f"""WITH bad AS ({VALIDATE_READINGS_SQL}),
+spelt AS (SELECT * EXCLUDE (reason), CASE
+    WHEN regexp_full_match(date, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}') THEN concat(date[7:10], '-', date[4:5], '-', date[1:2], date[11:], ':00')
+    WHEN regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}} 24:00:00') THEN strftime(try_cast(date[1:10] AS DATE) + 1, '%Y-%m-%d 00:00:00') END AS spelt FROM bad),
+readings AS MATERIALIZED (SELECT * EXCLUDE (spelt) REPLACE ({", ".join(f"{new} AS {name}" for name, new in _REPAIRED_SQL.items())}),
+  list_filter([{", ".join(f"CASE WHEN {name} IS DISTINCT FROM {_REPAIRED_SQL[name]} THEN '{name}' END" for name in sorted(_REPAIRED_SQL))}], lambda x: x IS NOT NULL) AS repaired,
+  row_number() OVER () AS id FROM spelt)
+SELECT * EXCLUDE (id) FROM readings WHERE id NOT IN (SELECT id FROM ({VALIDATE_READINGS_SQL}))"""
+
 WIND_ROSE_SQL = f"""WITH obs AS (
   SELECT {CITY_FROM_PATH_SQL} AS city, file_only, date, wind_direction_10m AS d, wind_speed_10m AS s
   FROM readings WHERE file_only IS NOT NULL),
