@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weatherlens.functions import city_from_path
 from weatherlens.schema import FEED_SCHEMA
 from weatherlens.sources import read_feed, read_feed_stream, read_observations
-from weatherlens.streaming.feed import append_feed, current_table, monitor_arrivals, read_batches, rollup_feed, upsert_latest
+from weatherlens.streaming.feed import append_feed, current_table, monitor_arrivals, note_readings, read_batches, rollup_feed, unseen_readings, upsert_latest
 from weatherlens.streaming.thresholds import follow_thresholds, start_thresholds, thresholds
 
 
@@ -87,3 +87,17 @@ def test_thresholds_follow_the_feed_within_their_rank_error(spark, odd_dir, work
             wanted = np.ceil(q * len(t))
             assert first <= last and first - 0.01 * len(t) - 1 <= wanted <= last + 0.01 * len(t) + 1
     assert read_batches(spark, f"{workdir}/beyond").where("temperature_2m between low_threshold and high_threshold").count() == 0
+
+
+def _many_readings(spark):
+    """Feed rows made up for the test: 200 temperatures on each of two days."""
+    at = F.lit(dt.datetime(2024, 12, 3)).alias("arrived_at")
+    made = {"feed_seq": F.col("id"), "date": F.concat(F.lit("2024-12-0"), F.col("id") % 2 + 1, F.lit(" 00:00:00")), "temperature_2m": F.col("id") / 10, "file_only": F.concat(F.lit("/live/Aro_"), F.col("id") % 2, F.lit(".csv"))}
+    return spark.range(400).select(*[at if f.name == "arrived_at" else made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields])
+
+
+def test_a_batch_notes_each_day_in_one_file(spark, workdir):
+    new = unseen_readings(_many_readings(spark), f"{workdir}/notes", 0).repartition(8)
+    note_readings(new, f"{workdir}/notes", 0)
+    notes = spark.read.parquet(f"{workdir}/notes")
+    assert notes.count() == 400 and len(notes.inputFiles()) == 2

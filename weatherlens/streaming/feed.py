@@ -67,8 +67,11 @@ def unseen_readings(batch: DataFrame, seen_path: str, batch_id: int) -> DataFram
 
 
 def note_readings(new: DataFrame, seen_path: str, batch_id: int) -> None:
-    """Remember the batch's readings; a replayed batch replaces its own notes."""
-    notes = new.select("key", "check", "day", F.lit(batch_id).alias("batch_id"))
+    """Remember the batch's readings; a replayed batch replaces its own notes.
+
+    A day's notes are gathered before they are written, so a batch makes a file for each of its days, not for each day and task.
+    """
+    notes = new.select("key", "check", "day", F.lit(batch_id).alias("batch_id")).hint("rebalance", "day")
     notes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(seen_path)
 
 
