@@ -101,3 +101,15 @@ def test_a_batch_notes_each_day_in_one_file(spark, workdir):
     note_readings(new, f"{workdir}/notes", 0)
     notes = spark.read.parquet(f"{workdir}/notes")
     assert notes.count() == 400 and len(notes.inputFiles()) == 2
+
+
+def test_readings_are_shuffled_once_to_find_copies(spark, workdir):
+    feed = _many_readings(spark)
+    note_readings(unseen_readings(feed.limit(100), f"{workdir}/notes", 0), f"{workdir}/notes", 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = unseen_readings(feed, f"{workdir}/notes", 1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2  # the readings and the notes

@@ -53,10 +53,10 @@ def unseen_readings(batch: DataFrame, seen_path: str, batch_id: int) -> DataFram
     `key` and `check` together identify a content in 128 bits. Notes are stored by the reading's `day`, which copies
     share, so only the days in the batch are read, however long the feed has run.
     """
-    text, day = F.col("content"), F.coalesce(day_of(parse_instant("first.date")).cast("string"), F.lit("none"))
-    rows = batch.withColumn("content", content_key()).groupBy("content").agg(F.min(F.struct(*FEED_COLUMNS)).alias("first"))
-    keyed = rows.select("first.*", F.xxhash64(text).alias("key"), F.xxhash64(F.lit("check"), text).alias("check"), day.alias("day"))
-    days = [row["day"] for row in keyed.select("day").distinct().collect()]
+    text, day = content_key(), F.coalesce(day_of(parse_instant("date")).cast("string"), F.lit("none"))
+    hashed = batch.select(day.alias("day"), F.xxhash64(text).alias("key"), F.xxhash64(F.lit("check"), text).alias("check"), F.struct(*FEED_COLUMNS).alias("row"))
+    keyed = hashed.groupBy("day", "key", "check").agg(F.min("row").alias("first")).select("first.*", "key", "check", "day")
+    days = [row["day"] for row in batch.select(day.alias("day")).distinct().collect()]
     try:
         seen = batch.sparkSession.read.schema(_NOTES).parquet(seen_path).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
     except AnalysisException as e:  # no batch committed yet
