@@ -11,7 +11,7 @@ from weatherlens.functions import city_from_path
 from weatherlens.schema import FEED_SCHEMA
 from weatherlens.sources import read_feed, read_feed_stream, read_observations
 from weatherlens.streaming.feed import append_feed, current_table, monitor_arrivals, note_readings, read_batches, rollup_feed, unseen_readings, upsert_latest
-from weatherlens.streaming.thresholds import follow_thresholds, start_thresholds, thresholds
+from weatherlens.streaming.thresholds import city_sketches, follow_thresholds, start_thresholds, thresholds
 
 
 def _arrive(spark, folder, rows, at=dt.datetime(2024, 12, 1)):
@@ -113,3 +113,8 @@ def test_readings_are_shuffled_once_to_find_copies(spark, workdir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.count("Exchange hashpartitioning") == 2  # the readings and the notes
+
+
+def test_a_citys_name_is_read_once_per_file(spark):
+    plan = city_sketches(_many_readings(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "initcap" in plan and "initcap" not in plan.rsplit("Aggregate", 1)[1]

@@ -20,13 +20,22 @@ SKETCH_SIZE = 1600
 
 
 def _temperatures(readings: DataFrame) -> DataFrame:
-    rows = readings.where(F.col("file_only").isNotNull() & is_number("temperature_2m")).withColumn("city", city_from_path("file_only"))
-    return rows.where("city <> ''")
+    return readings.where(F.col("file_only").isNotNull() & is_number("temperature_2m"))
+
+
+def _merged(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("city").agg(F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
 
 
 def city_sketches(readings: DataFrame) -> DataFrame:
-    """city, n_values and sketch of its temperatures."""
-    return _temperatures(readings).groupBy("city").agg(F.count(F.lit(1)).alias("n_values"), F.kll_sketch_agg_double("temperature_2m", SKETCH_SIZE).alias("sketch"))
+    """city, n_values and sketch of its temperatures.
+
+    Each source file is summed up first, so the city is read from a path once per file and not once per reading.
+    """
+    summed = F.kll_sketch_agg_double("temperature_2m", SKETCH_SIZE).alias("sketch")
+    files = _temperatures(readings).groupBy("file_only").agg(F.count(F.lit(1)).alias("n_values"), summed)
+    # A test of the city alone would be moved in front of the sum and run for every reading.
+    return _merged(files.withColumn("city", city_from_path("file_only")).where("if(city <> '', n_values, 0) > 0"))
 
 
 def thresholds(sketches: DataFrame) -> DataFrame:
@@ -53,9 +62,9 @@ def follow_thresholds(feed: DataFrame, checkpoint: str, table_path: str, extreme
         added, before = city_sketches(new), current_table(spark, table_path, before=batch_id)
         every = added if before is None else before.unionByName(added)
         version = f"{table_path}/version={batch_id}"
-        every.groupBy("city").agg(F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")).write.mode("overwrite").parquet(version)
+        _merged(every).write.mode("overwrite").parquet(version)
         limits = guarded_broadcast(thresholds(spark.read.parquet(version)).drop("n_values"))
-        beyond = _temperatures(new).join(limits, "city").where("temperature_2m < low_threshold or temperature_2m > high_threshold")
+        beyond = _temperatures(new).withColumn("city", city_from_path("file_only")).join(limits, "city").where("temperature_2m < low_threshold or temperature_2m > high_threshold")
         beyond.select("city", *FEED_COLUMNS, "low_threshold", "high_threshold").write.mode("overwrite").parquet(batch_dir(extremes_path, batch_id))
         note_readings(new, seen, batch_id)
         new.unpersist()
