@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from weatherlens.operators.daily import build_daily
+from weatherlens import reports
+from weatherlens.operators.daily import build_daily, city_days
+from weatherlens.operators.models import without_faults
 from weatherlens.operators.reconcile import merged_hourly_readings
 from weatherlens.sources import read_city_mapping, read_observations
 
@@ -28,3 +30,13 @@ def test_daily_plan(spark, odd_dir):
 def test_merging_files_needs_no_sort(spark, odd_dir):
     plan = _plan(merged_hourly_readings(read_observations(spark, f"{odd_dir}/readings.parquet")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def _planned(df) -> str:
+    """The plan before it runs."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeats_are_found_by_one_sort(spark, odd_dir):
+    plan = _planned(reports.duplicate_readings(spark, odd_dir))
+    assert plan.count("Window [") == 1 and plan.index("Aggregate") < plan.index("Window [")  # groups hold repeated texts only
