@@ -40,3 +40,7 @@ def _planned(df) -> str:
 def test_repeats_are_found_by_one_sort(spark, odd_dir):
     plan = _planned(reports.duplicate_readings(spark, odd_dir))
     assert plan.count("Window [") == 1 and plan.index("Aggregate") < plan.index("Window [")  # groups hold repeated texts only
+
+
+def test_gaps_are_filled_in_one_order(spark, odd_dir):
+    assert _planned(reports.gap_fill_hourly_temperature(spark, odd_dir)).count("Sort [") == 1
