@@ -44,3 +44,7 @@ def test_repeats_are_found_by_one_sort(spark, odd_dir):
 
 def test_gaps_are_filled_in_one_order(spark, odd_dir):
     assert _planned(reports.gap_fill_hourly_temperature(spark, odd_dir)).count("Sort [") == 1
+
+
+def test_anomalies_read_the_readings_once(spark, odd_dir):
+    assert not [f for f in reports.sensor_anomaly_model(spark, odd_dir).inputFiles() if "readings.parquet" in f]
