@@ -48,3 +48,8 @@ def test_gaps_are_filled_in_one_order(spark, odd_dir):
 
 def test_anomalies_read_the_readings_once(spark, odd_dir):
     assert not [f for f in reports.sensor_anomaly_model(spark, odd_dir).inputFiles() if "readings.parquet" in f]
+
+
+def test_faults_are_removed_from_days_computed_once(spark, odd_dir):
+    days = city_days(read_observations(spark, f"{odd_dir}/readings.parquet"), read_city_mapping(spark, f"{odd_dir}/city_mapping.parquet"))
+    assert not [f for f in without_faults(days).inputFiles() if "readings.parquet" in f]
