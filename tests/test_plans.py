@@ -53,3 +53,7 @@ def test_anomalies_read_the_readings_once(spark, odd_dir):
 def test_faults_are_removed_from_days_computed_once(spark, odd_dir):
     days = city_days(read_observations(spark, f"{odd_dir}/readings.parquet"), read_city_mapping(spark, f"{odd_dir}/city_mapping.parquet"))
     assert not [f for f in without_faults(days).inputFiles() if "readings.parquet" in f]
+
+
+def test_reconciliation_shuffles_readings_once(spark, odd_dir):
+    assert _planned(reports.city_day_reconciliation(spark, odd_dir)).count("Exchange hashpartitioning(city") == 1

@@ -28,7 +28,7 @@ def city_file_profile(readings: DataFrame) -> DataFrame:
     return prof.withColumn("kind", kind)
 
 
-def _merged_files(readings: DataFrame) -> DataFrame:
+def merged_files(readings: DataFrame) -> DataFrame:
     """Source files of multi-file cities: file_only, city and file_no, the file's place among the city's files.
 
     Aggregations compare files by number: hash aggregation keeps numbers, but not texts.
@@ -44,7 +44,7 @@ def merged_hourly_readings(readings: DataFrame) -> DataFrame:
     (exact for short decimals); `file_only` is the least path of the group.
     Two spellings of one instant stay apart, as does the null date.
     """
-    files = _merged_files(readings)
+    files = merged_files(readings)
     obs = readings.select("date", "file_only", *DAILY_MEASURES).join(files, "file_only").withColumn("snow_depth", zero_if_missing("snow_depth"))
     merged = obs.groupBy("city", "date").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -54,12 +54,11 @@ def merged_hourly_readings(readings: DataFrame) -> DataFrame:
     return merged.join(files, ["city", "file_no"]).select("city", "date", "n_rows", *DAILY_MEASURES, "file_only")
 
 
-def _gap_to_extremes(measure: str, stamp: WindowSpec) -> Column:
-    """How far a file's values lie from the timestamp's highest and lowest value, where those are another file's.
+def gap_to_extremes(high: Column, low: Column, stamp: WindowSpec) -> Column:
+    """How far a row's values lie from the timestamp's highest and lowest value, where those are another file's.
 
     The greatest difference between two files always involves one of these two values.
     """
-    high, low = F.col(f"high_{measure}"), F.col(f"low_{measure}")
     top = F.max(F.when(high.isNotNull(), F.struct(high.alias("value"), "file_no"))).over(stamp)
     bottom = F.min(F.when(low.isNotNull(), F.struct(low.alias("value"), "file_no"))).over(stamp)
     below = F.when(top["file_no"] != F.col("file_no"), top["value"] - low)
@@ -70,21 +69,19 @@ def _gap_to_extremes(measure: str, stamp: WindowSpec) -> Column:
 def city_day_reconciliation(readings: DataFrame) -> DataFrame:
     """Audit of the merge of overlapping files: per multi-file city and day, timestamps merged and how far files disagreed.
 
-    Readings are first reduced to each file's range per timestamp. A window
-    over the timestamp then compares every file with its extremes, so any
-    number of files can report one timestamp.
+    Readings are dealt out by city and day once, which serves every later step. A window over the
+    timestamp compares every reading with its extremes, so any number of files can report one timestamp.
     """
-    obs = readings.select("date", "file_only", *DAILY_MEASURES).join(_merged_files(readings), "file_only")
+    obs = readings.select("date", "file_only", *DAILY_MEASURES).join(merged_files(readings), "file_only")
     obs = obs.withColumn("snow_depth", zero_if_missing("snow_depth")).withColumn("day", day_of(parse_instant("date"))).where("day is not null")
-    known = {m: F.when(is_number(m), F.col(m)) for m in DAILY_MEASURES}
-    per_file = obs.groupBy("city", "day", "date", "file_no").agg(
-        F.count(F.lit(1)).alias("n"), *[F.max(x).alias(f"high_{m}") for m, x in known.items()], *[F.min(x).alias(f"low_{m}") for m, x in known.items()]
-    )
+    known = [F.when(is_number(m), F.col(m)).alias(m) for m in DAILY_MEASURES]
+    dealt = obs.select("city", "day", "date", "file_no", *known).repartition("city", "day")
     stamp = Window.partitionBy("city", "day", "date")
-    gaps = per_file.select("city", "day", "date", "n", *[_gap_to_extremes(m, stamp).alias(m) for m in DAILY_MEASURES])
-    stamps = gaps.groupBy("city", "day", "date").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"), *[F.max(m).alias(m) for m in DAILY_MEASURES])
+    gaps = dealt.select("city", "day", "date", "file_no", *[gap_to_extremes(F.col(m), F.col(m), stamp).alias(m) for m in DAILY_MEASURES])
+    several = F.min("file_no") != F.max("file_no")
+    stamps = gaps.groupBy("city", "day", "date").agg(F.count(F.lit(1)).alias("n"), several.alias("several"), *[F.max(m).alias(m) for m in DAILY_MEASURES])
     return stamps.groupBy("city", F.col("day").alias("date")).agg(
-        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_timestamps"), F.count_if(F.col("n") > 1).alias("merged_timestamps"), F.count_if(F.col("files") > 1).alias("shared_timestamps"),
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_timestamps"), F.count_if(F.col("n") > 1).alias("merged_timestamps"), F.count_if("several").alias("shared_timestamps"),
         *[F.max(m).alias(f"{m}_diff") for m in DAILY_MEASURES],
     )
 
