@@ -57,3 +57,7 @@ def test_faults_are_removed_from_days_computed_once(spark, odd_dir):
 
 def test_reconciliation_shuffles_readings_once(spark, odd_dir):
     assert _planned(reports.city_day_reconciliation(spark, odd_dir)).count("Exchange hashpartitioning(city") == 1
+
+
+def test_source_agreement_shuffles_readings_once(spark, odd_dir):
+    assert _planned(reports.source_agreement(spark, odd_dir)).count("REPARTITION_BY_COL") == 1
