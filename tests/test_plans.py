@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from weatherlens import reports
-from weatherlens.operators.daily import build_daily, city_days
+from weatherlens.operators.daily import build_daily, city_days, daily_measures
 from weatherlens.operators.models import without_faults
 from weatherlens.operators.reconcile import merged_hourly_readings
 from weatherlens.sources import read_city_mapping, read_observations
@@ -55,6 +55,13 @@ def test_faults_are_removed_from_days_computed_once(spark, odd_dir):
     assert not [f for f in without_faults(days).inputFiles() if "readings.parquet" in f]
 
 
+def test_readings_of_several_files_are_shuffled_once_and_before_they_are_summed(spark, odd_dir):
+    daily = daily_measures(read_observations(spark, f"{odd_dir}/readings.parquet"))
+    exchanges = [line for line in _planned(daily).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2  # readings of several files, and the sums of single ones
+    assert [("REPARTITION_BY_COL" in line) for line in exchanges].count(True) == 1
+
+
 def test_reconciliation_shuffles_readings_once(spark, odd_dir):
     assert _planned(reports.city_day_reconciliation(spark, odd_dir)).count("Exchange hashpartitioning(city") == 1
 
