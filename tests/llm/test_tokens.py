@@ -12,9 +12,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from weatherlens.llm import tokens
 from weatherlens.llm.bpe import Codec
 from weatherlens.llm.checksums import crc32c
-from weatherlens.llm.packing import pack_documents, plan_slots
+from weatherlens.llm.packing import Run, pack_documents, plan_slots, slot_table
 from weatherlens.llm.token_records import frame, read_documents, read_frames, read_token_records, write_token_records
 from weatherlens.llm.tokens import TextEncoder, load_tokenizer
 from weatherlens.plans import scratch_path
@@ -56,6 +57,25 @@ def test_other_special_tokens_are_found_and_unsupported_files_refused(tmp_path):
         TextEncoder(str(path))
 
 
+def test_full_memories_keep_frequent_words_and_hold_each_once(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_ENTRIES", 5)
+    worked_out = []
+    memory = tokens.Memory(lambda key: worked_out.append(key) or key.encode())
+    for i in range(100):
+        assert memory["often"] == b"often" and memory[f"once {i}"] == f"once {i}".encode()
+        assert len(memory) + len(memory.earlier) <= 10
+    assert worked_out.count("often") == 1
+    encoder = TextEncoder(f"{TOKENIZERS}/byte_bpe_50k.json")
+    encoder.encode("a river runs")
+    assert not encoder.pieces
+
+
+def test_slots_come_without_python_workers(spark):
+    slots = slot_table(spark, {7: [Run(0, 1, 0, 0), Run(1, 2, 5, 3)], 3: [Run(0, 4, 1, 7)]})
+    assert {row["length"]: [tuple(run) for run in row["runs"]] for row in slots.collect()} == {7: [(0, 1, 0, 0), (1, 2, 5, 3)], 3: [(0, 4, 1, 7)]}
+    assert "PythonRDD" not in slots._jdf.queryExecution().toRdd().toDebugString()
+
+
 def test_checksum_and_damaged_records():
     assert crc32c(b"123456789") == 0xE3069283  # the published check value
     assert crc32c(bytes(32)) == 0x8A9136AA and crc32c(b"") == 0

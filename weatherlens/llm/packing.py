@@ -30,7 +30,6 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long, task int, place long"
-SLOT_SCHEMA = "length long, runs array<struct<first_rank: long, each: long, sequence: long, offset: long>>"
 
 
 class Run(NamedTuple):
@@ -72,6 +71,13 @@ def plan_slots(counts: dict[int, int], capacity: int) -> dict[int, list[Run]]:
     return dict(slots)
 
 
+def slot_table(spark: SparkSession, slots: dict[int, list[Run]]) -> DataFrame:
+    """`length` and its `runs`, one row per length. An Arrow table needs no Python workers beside those that hold encoders."""
+    runs = pa.list_(pa.struct([(name, pa.int64()) for name in Run._fields]))
+    columns = [pa.array(list(slots), pa.int64()), pa.array([[run._asdict() for run in found] for found in slots.values()], runs)]
+    return spark.createDataFrame(pa.Table.from_arrays(columns, ["length", "runs"]))
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> DataFrame:
     """Encoded pieces of at most `capacity` tokens.
 
@@ -121,7 +127,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
     ranked = by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
 
     counts = {row["length"]: row["n"] for row in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}  # at most `capacity` rows
-    slots = spark.createDataFrame([(length, [tuple(run) for run in runs]) for length, runs in plan_slots(counts, capacity).items()], SLOT_SCHEMA)
+    slots = slot_table(spark, plan_slots(counts, capacity))
 
     rank = F.col("before") + F.col("place")
     run = F.element_at(F.filter("runs", lambda run: run["first_rank"] <= rank), -1)

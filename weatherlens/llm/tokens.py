@@ -19,8 +19,8 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-# Entries kept per worker process before a memory starts afresh, and the longest string kept.
-MEMORY_ENTRIES = 900_000
+# Entries that a memory of a worker process gathers before it lets go of those not met lately, and the longest string kept.
+MEMORY_ENTRIES = 300_000
 MEMORY_CHARS = 48
 
 # The characters that tokenizer patterns call white space. Python's split()
@@ -36,16 +36,24 @@ _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 
 class Memory(dict):
-    """Key to its result, worked out on first use."""
+    """Key to its result, worked out on first use.
+
+    A full memory becomes the `earlier` one, from which keys come back when they are met again. So frequent
+    keys stay, and at most twice `MEMORY_ENTRIES` are held.
+    """
 
     def __init__(self, work: Callable):
         super().__init__()
         self.work = work
+        self.earlier: dict = {}
 
     def __missing__(self, key: str):
-        found = self.work(key)
+        found = self.earlier.get(key)
+        if found is None:
+            found = self.work(key)
         if len(key) <= MEMORY_CHARS:
             if len(self) >= MEMORY_ENTRIES:
+                self.earlier = dict(self)
                 self.clear()
             self[key] = found
         return found
@@ -123,7 +131,9 @@ class TextEncoder:
             if part in self.special:
                 ids.append(_packed([self.special[part]]))
             elif part:
-                ids += map(self.pieces.__getitem__, self._split(part))
+                pieces = self._split(part)
+                # A unit of one piece is remembered as a unit, so the piece needs no entry of its own.
+                ids += map(self.pieces.__getitem__, pieces) if len(pieces) > 1 else [self.pieces.get(piece) or self.pieces.work(piece) for piece in pieces]
         return b"".join(ids)
 
     def encode(self, text: str | None) -> bytes:
