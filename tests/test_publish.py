@@ -176,6 +176,29 @@ def test_only_days_with_new_readings_are_rebuilt_unless_a_second_file_comes(spar
     assert _same(spark.table(name).select(*DAILY_COLUMNS), whole)
 
 
+def test_a_feed_with_many_late_days_does_not_shuffle_all_readings(spark, workdir, caplog):
+    """Readings made up for the test: a city with two files gets late readings for each of 600 days and one without a date."""
+    fields = ("cast(date_add(date'2020-01-01', cast(id as int)) as string) date", "cast(id % 7 as double) temperature_2m")
+    rows = spark.range(700).selectExpr(*fields)
+    both = rows.withColumn("file_only", F.explode(F.array(F.lit("/a/Aro.csv"), F.lit("/a/Aro_1.csv"))))
+    both.write.parquet(f"{workdir}/readings")
+    spark.createDataFrame([("aro", "X")], "city string, state string").write.parquet(f"{workdir}/cities")
+    roots, mapping, name = [f"{workdir}/readings"], f"{workdir}/cities", f"weather.l_{uuid.uuid4().hex[:8]}"
+    run_daily_job(spark, roots, mapping, f"{workdir}/daily", name)
+    late = spark.range(601).selectExpr("if(id < 600, cast(date_add(date'2020-01-01', cast(id as int)) as string), 'junk') date", "9.5D temperature_2m", "'/live/Aro_7.csv' file_only")
+    late.write.parquet(f"{workdir}/late")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        with caplog.at_level("INFO", "weatherlens.plans"):
+            upsert_feed(spark, name, roots, mapping, read_observations(spark, f"{workdir}/late"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "broadcasting" in caplog.text and "exceeds" not in caplog.text
+    whole = build_daily(read_observations(spark, *roots, f"{workdir}/late"), read_city_mapping(spark, mapping))
+    assert whole.count() == 701 and _same(spark.table(name).select(*DAILY_COLUMNS), whole)
+
+
 def test_indicators_follow_the_feed_state_by_state(spark, odd_dir, workdir):
     roots, mapping, name = [f"{odd_dir}/readings.parquet"], f"{odd_dir}/city_mapping.parquet", f"weather.y_{uuid.uuid4().hex[:8]}"
     run_daily_job(spark, roots, mapping, f"{workdir}/daily", name)

@@ -37,12 +37,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 def measured_bytes(df: DataFrame) -> int:
     """Size of a small frame: one aggregate job over its rows.
 
-    Strings are charged by length, other columns by a fixed overhead.
+    Strings are charged by length, lists of dates by their dates, other columns by a fixed overhead.
     """
-    strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     total_len = F.lit(0)
-    for name in strings:
-        total_len = total_len + F.coalesce(F.length(name), F.lit(0))
+    for name, kind in df.dtypes:
+        if kind == "string":
+            total_len = total_len + F.coalesce(F.length(name), F.lit(0))
+        elif kind == "array<date>":
+            total_len = total_len + 8 * F.coalesce(F.array_size(name), F.lit(0))
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(total_len).alias("chars")).first()
     n, chars = row["n"], row["chars"] or 0
     width = 8 * len(df.columns)

@@ -110,6 +110,19 @@ def _became_multi(before: DataFrame, after: DataFrame) -> DataFrame:
     return several[0].join(several[1], "city", "left_anti")
 
 
+def _touched_days(fresh: DataFrame, whole: DataFrame) -> DataFrame:
+    """What new readings touch, one row per city: its `days`, whether some are `undated`, and whether all its days count (`whole`).
+
+    A day in a list takes a few bytes, so the days of large feeds can still be broadcast, which
+    spares the join with them a shuffle of all readings.
+    """
+    return fresh.join(whole, "city", "left").groupBy("city").agg(
+        F.collect_set(F.when(F.col("whole").isNull(), F.col("day"))).alias("days"),
+        F.bool_or(F.col("day").isNull()).alias("undated"),
+        F.bool_or(F.col("whole").isNotNull()).alias("whole"),
+    )
+
+
 def upsert_feed(
     spark: SparkSession,
     table: str,
@@ -147,16 +160,13 @@ def upsert_feed(
     readings, mapping = read_observations(spark, *reading_roots), read_city_mapping(spark, mapping_path)
     every = readings.unionByName(spark.read.schema(READINGS_SCHEMA).parquet(f"{folder}/readings"))
     whole = guarded_broadcast(_became_multi(readings.unionByName(known), every).withColumn("whole", F.lit(True)))
-
-    def in_slots(rows: DataFrame, date: str) -> DataFrame:
-        """`slot` is the day, or null for every row of a city that is rebuilt as a whole."""
-        return rows.join(whole, "city", "left").withColumn("slot", F.when(F.col("whole").isNull(), F.col(date))).drop("whole")
-
-    touched = guarded_broadcast(in_slots(prepare_readings(fresh, offset_seconds), "day").select("city", "slot").distinct())
+    touched = guarded_broadcast(_touched_days(prepare_readings(fresh, offset_seconds), whole))
 
     def pick(rows: DataFrame, date: str, how: str) -> DataFrame:
-        same = (F.col("rows.city") == F.col("touched.city")) & F.col("rows.slot").eqNullSafe(F.col("touched.slot"))
-        return in_slots(rows, date).alias("rows").join(touched.alias("touched"), same, how).select("rows.*").drop("slot")
+        day = F.col(f"rows.{date}")
+        dated = F.when(day.isNull(), F.col("touched.undated")).otherwise(F.array_contains("touched.days", day))
+        same = (F.col("rows.city") == F.col("touched.city")) & (F.col("touched.whole") | dated)
+        return rows.alias("rows").join(touched.alias("touched"), same, how)
 
     own = pick(prepare_readings(every, offset_seconds), "day", "left_semi")
     daily_table(daily_rollup(own, **rollup), mapping, on_ambiguous).write.parquet(f"{folder}/rebuilt")
